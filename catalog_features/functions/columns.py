@@ -72,5 +72,5 @@ def as_double(text: Column | str) -> Column:
     Surrounding white space is ignored.  Anything that is not a plain
     decimal number ('$12.99', '12,50', 'N/A', '', 'NaN') gives NULL.
     """
-    trimmed = F.trim(_col(text))
+    trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))

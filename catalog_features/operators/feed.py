@@ -12,16 +12,16 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     """Per asin: versions (valid lines) and the newest record (largest
     received_at, then largest line_id).
 
-    The winner is picked by a hash aggregation over narrow columns (safe on
-    hot keys thanks to partial aggregation) and its record is fetched by a
-    join on the unique line_id.
+    One aggregation carries the whole winning record, so the feed is read
+    once; partial aggregation keeps one candidate per key and input
+    partition, which also absorbs products updated very often.
     """
+    record = F.struct(F.col("line_id").alias("latest_line_id"), "received_at", *RECORD_COLUMNS)
     winners = valid.groupBy("asin").agg(
         F.count(F.lit(1)).alias("versions"),
-        F.max_by("line_id", F.struct("received_at", "line_id")).alias("latest_line_id"))
-    records = valid.select(F.col("line_id").alias("latest_line_id"), "received_at", *RECORD_COLUMNS)
-    return winners.join(records, "latest_line_id").select(
-        "asin", "versions", "latest_line_id", "received_at", *RECORD_COLUMNS)
+        F.max_by(record, F.struct("received_at", "line_id")).alias("w"))
+    return winners.select("asin", "versions", "w.latest_line_id", "w.received_at",
+                          *[f"w.{c}" for c in RECORD_COLUMNS])
 
 
 UPSERT_COLUMNS = ["asin", "title", "price", "brand", "categories", "salesRank", "related",
@@ -29,23 +29,27 @@ UPSERT_COLUMNS = ["asin", "title", "price", "brand", "categories", "salesRank",
 
 
 def upsert(products: DataFrame, latest: DataFrame) -> DataFrame:
-    """Replace every catalogue row of a product with a newest feed record.
+    """Replace every catalogue row of a product with its newest feed record.
 
     Products without a feed record keep all their rows (updated_at NULL).
     A replaced product keeps imUrl and description of one of its catalogue
     rows (the smallest pair, so the choice is deterministic); a new product
     has NULL for both.  Applying the same feed to the result changes nothing.
+
+    One full outer join on the key splits the catalogue into kept rows and
+    rows to replace; only the latter are grouped.
     """
-    keys = latest.select("asin")
-    unchanged = (products.join(keys, "asin", "left_anti")
+    feed_side = latest.select("asin", F.struct(*RECORD_COLUMNS, "received_at").alias("new"))
+    joined = products.join(feed_side, "asin", "full")
+    unchanged = (joined.where(F.col("new").isNull())
                  .withColumn("updated_at", F.lit(None).cast("timestamp"))
                  .select(*UPSERT_COLUMNS))
-    extras = (products.join(keys, "asin", "left_semi")
-              .groupBy("asin")
-              .agg(F.min(F.struct("imUrl", "description")).alias("x")))
-    replaced = (latest.join(extras, "asin", "left")
-                .select("asin", *RECORD_COLUMNS,
-                        F.col("x.imUrl").alias("imUrl"),
-                        F.col("x.description").alias("description"),
-                        F.col("received_at").alias("updated_at")))
+    replaced = (joined.where(F.col("new").isNotNull())
+                .groupBy("asin")
+                .agg(F.first("new").alias("new"),
+                     F.min(F.struct("imUrl", "description")).alias("old"))
+                .select("asin", *[F.col(f"new.{c}").alias(c) for c in RECORD_COLUMNS],
+                        F.col("old.imUrl").alias("imUrl"),
+                        F.col("old.description").alias("description"),
+                        F.col("new.received_at").alias("updated_at")))
     return unchanged.unionByName(replaced)

@@ -29,23 +29,30 @@ def approx_lower_median(col: Column | str, accuracy: int = DEFAULT_ACCURACY) ->
     return F.when((value == float("inf")) & has_nan & ~has_inf, F.lit(float("nan"))).otherwise(value)
 
 
-def exact_lower_median(df: DataFrame, col: str, group: list[str] | None = None) -> DataFrame:
-    """Exact lower median per group (or overall): n_prices and median_price.
+def exact_lower_median(df: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
+    """Exact lower median: one row (n_prices, median_price), no row for n = 0.
 
-    Values are first reduced to (value, multiplicity) with a distributed
-    aggregation, so the cumulative count only runs over distinct values.
+    Values are reduced to (value, multiplicity), range-partitioned in
+    ascending order (NaN last) and counted cumulatively inside each
+    partition; a per-partition total (one row per partition) supplies each
+    partition's offset.  No task ever sees more than one range of values.
     """
-    group = group or []
-    values = df.where(F.col(col).isNotNull()).groupBy(*group, col).agg(F.count(F.lit(1)).alias("m"))
-    w_run = Window.partitionBy(*group).orderBy(F.col(col).asc()).rowsBetween(
+    spark = df.sparkSession
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("m"))
+    ranged = (values.repartitionByRange(partitions, F.col(col).asc())
+              .withColumn("pid", F.spark_partition_id()))
+    totals = ranged.groupBy("pid").agg(F.sum("m").alias("pm"))
+    # One row per partition.
+    offsets = totals.select(
+        "pid",
+        F.coalesce(F.sum("pm").over(Window.orderBy("pid").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
+        F.sum("pm").over(Window.partitionBy()).alias("n"))
+    running = Window.partitionBy("pid").orderBy(F.col(col).asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*group)
-    ranked = values.select(
-        *group, col,
-        F.sum("m").over(w_run).alias("upto"),
-        (F.sum("m").over(w_run) - F.col("m")).alias("before"),
-        F.sum("m").over(w_all).alias("n"),
-    )
+    ranked = (ranged.join(F.broadcast(offsets), "pid")
+              .withColumn("upto", F.col("offset") + F.sum("m").over(running)))
     target = F.ceil(F.col("n") / 2)
-    hit = ranked.where((F.col("before") < target) & (F.col("upto") >= target))
-    return hit.select(*group, F.col("n").alias("n_prices"), F.col(col).alias("median_price"))
+    hit = ranked.where((F.col("upto") - F.col("m") < target) & (F.col("upto") >= target))
+    return hit.select(F.col("n").alias("n_prices"), F.col(col).alias("median_price"))

@@ -52,7 +52,8 @@ def normalise(value, digits: int = 6):
     if isinstance(value, datetime.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, dict):
-        return tuple((normalise(k), normalise(v)) for k, v in value.items())
+        # Collected maps lose their stored order; compare them as sets of entries.
+        return tuple(sorted(((normalise(k), normalise(v)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v) for v in value)
     if hasattr(value, "asDict"):

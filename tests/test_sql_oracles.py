@@ -13,6 +13,7 @@ import pytest
 
 from catalog_features.plans import audit, encoding, feed, features, models, reports, text
 from catalog_features.sources import tables
+from catalog_features.streaming import feed as feed_stream
 from catalog_features.streaming import reviews as review_streams
 
 from .conftest import rows_of
@@ -60,6 +61,10 @@ CASES = {
     "rating_baseline_rmse": (models.rating_baseline_rmse, models.RATING_BASELINE_RMSE_SQL),
     "feed_price_parse": (feed.feed_price_parse, feed.FEED_PRICE_PARSE_SQL),
     "feed_reject_reasons": (feed.feed_reject_reasons, feed.FEED_REJECT_REASONS_SQL),
+    "catalog_json_ingest": (feed.catalog_json_ingest, feed.CATALOG_JSON_INGEST_SQL),
+    "catalog_feed_stream_ingest": (feed_stream.catalog_feed_stream_ingest, feed.CATALOG_JSON_INGEST_SQL),
+    "feed_latest_versions": (feed.feed_latest_versions, feed.FEED_LATEST_VERSIONS_SQL),
+    "catalog_feed_upsert": (feed.catalog_feed_upsert, feed.CATALOG_FEED_UPSERT_SQL),
     "rating_stats_stream": (review_streams.rating_stats_stream, features.REVIEW_RATING_STATS_SQL),
     "review_daily_counts_stream": (review_streams.review_daily_counts_stream,
                                    review_streams.REVIEW_DAILY_COUNTS_SQL),

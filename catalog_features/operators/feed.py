@@ -33,8 +33,9 @@ def upsert(products: DataFrame, latest: DataFrame) -> DataFrame:
 
     Products without a feed record keep all their rows (updated_at NULL).
     A replaced product keeps imUrl and description of one of its catalogue
-    rows (the smallest pair, so the choice is deterministic); a new product
-    has NULL for both.  Applying the same feed to the result changes nothing.
+    rows: a row with an image address first, then the smallest address,
+    then a row with a description, then the smallest description, so the
+    choice is deterministic.  A new product has NULL for both.  Applying the same feed to the result changes nothing.
 
     One full outer join on the key splits the catalogue into kept rows and
     rows to replace; only the latter are grouped.
@@ -47,7 +48,9 @@ def upsert(products: DataFrame, latest: DataFrame) -> DataFrame:
     replaced = (joined.where(F.col("new").isNotNull())
                 .groupBy("asin")
                 .agg(F.first("new").alias("new"),
-                     F.min(F.struct("imUrl", "description")).alias("old"))
+                     F.min(F.struct(F.col("imUrl").isNull().alias("no_url"), "imUrl",
+                                    F.col("description").isNull().alias("no_text"),
+                                    "description")).alias("old"))
                 .select("asin", *[F.col(f"new.{c}").alias(c) for c in RECORD_COLUMNS],
                         F.col("old.imUrl").alias("imUrl"),
                         F.col("old.description").alias("description"),

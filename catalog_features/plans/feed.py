@@ -91,7 +91,8 @@ FROM ranked WHERE rn = 1
 CATALOG_FEED_UPSERT_SQL = f"""
 WITH latest AS ({FEED_LATEST_VERSIONS_SQL}),
 old AS (
-  SELECT asin, min({{'imUrl': imUrl, 'description': description}}) AS x
+  SELECT asin, min({{'no_url': imUrl IS NULL, 'imUrl': imUrl, 'no_text': description IS NULL,
+                     'description': description}}) AS x
   FROM product_meta WHERE asin IN (SELECT asin FROM latest) GROUP BY asin)
 SELECT asin, title, price, brand, categories, salesRank, related, imUrl, description,
        CAST(NULL AS TIMESTAMPTZ) AS updated_at

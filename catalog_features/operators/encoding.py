@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 COMPONENTS = 15
+# The index has K + 1 small rows; up to this many it is broadcast, so a
+# category holding a large share of the rows never lands in one join task.
+MAX_BROADCAST_CATEGORIES = 1_000_000
 
 
 def category_index(categories: DataFrame, col: str = "category") -> DataFrame:
@@ -49,6 +52,8 @@ class CategoryEncoding:
     def transform(self, rows: DataFrame, col: str = "category") -> DataFrame:
         """Add category_index and one_hot (array of K doubles)."""
         idx = self.index.select(F.col(col).alias("_cat"), "category_index")
+        if self.k < MAX_BROADCAST_CATEGORIES:
+            idx = F.broadcast(idx)
         joined = rows.join(idx, rows[col].eqNullSafe(idx["_cat"]), "left").drop("_cat")
         k = self.k
         if k == 0:

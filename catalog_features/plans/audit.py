@@ -266,7 +266,8 @@ FROM g
 
 def review_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the reviews with exact repeated rows removed."""
-    return sinks.save_result(tables.reviews(spark, data_dir).dropDuplicates(), "review_dedup")
+    return sinks.save_result(tables.reviews(spark, data_dir).dropDuplicates(), "review_dedup",
+                             source=data_dir)
 
 
 REVIEW_DEDUP_SQL = "SELECT DISTINCT * FROM reviews"

@@ -95,4 +95,5 @@ def category_pca_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """count_total and the mean one-hot and mean PCA vectors."""
     _, _, projected = _projected(spark, data_dir)
-    return sinks.save_result(encoding.mean_vectors(projected), "category_encoding_report")
+    return sinks.save_result(encoding.mean_vectors(projected), "category_encoding_report",
+                             source=data_dir)

@@ -122,7 +122,7 @@ DISTINCT_PRODUCT_KEYS_SQL = "SELECT DISTINCT asin FROM product_meta"
 def processed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return asin, imputed title and primary category."""
     rows = catalog.processed_catalog(tables.products(spark, data_dir))
-    return sinks.save_result(rows, "processed_catalog")
+    return sinks.save_result(rows, "processed_catalog", source=data_dir)
 
 
 PROCESSED_CATALOG_SQL = """
@@ -164,7 +164,7 @@ def feature_rows(products: DataFrame, reviews: DataFrame) -> DataFrame:
 def product_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the wide feature table."""
     rows = feature_rows(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
-    return sinks.save_result(rows, "product_feature_table")
+    return sinks.save_result(rows, "product_feature_table", source=data_dir)
 
 
 PRODUCT_FEATURE_TABLE_SQL = """

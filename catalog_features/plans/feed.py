@@ -108,13 +108,13 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.parse_lines(tables.feed_lines(spark, data_dir))
 
 
-def ingest(lines: DataFrame, name: str = "catalog_feed") -> DataFrame:
+def ingest(lines: DataFrame, name: str = "catalog_feed", source: str | None = None) -> DataFrame:
     """Write valid records and quarantined lines as two tables; every line
     lands in exactly one of them.  Returns a reader of the valid table."""
     parsed = feed.parse_lines(lines).persist()
     try:
-        valid = sinks.save_result(feed.valid_records(parsed), f"{name}/records")
-        sinks.save_result(feed.quarantined(parsed), f"{name}/quarantine")
+        valid = sinks.save_result(feed.valid_records(parsed), f"{name}/records", source=source)
+        sinks.save_result(feed.quarantined(parsed), f"{name}/quarantine", source=source)
     finally:
         parsed.unpersist()
     return valid
@@ -122,7 +122,7 @@ def ingest(lines: DataFrame, name: str = "catalog_feed") -> DataFrame:
 
 def catalog_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed catalogue records of all valid feed lines (rejects quarantined)."""
-    return ingest(tables.feed_lines(spark, data_dir))
+    return ingest(tables.feed_lines(spark, data_dir), source=data_dir)
 
 
 def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +174,6 @@ def catalog_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     latest = sinks.save_result(
         feed_ops.latest_versions(feed.valid_records(_parsed(spark, data_dir))),
-        "catalog_feed_upsert/latest_versions")
+        "catalog_feed_upsert/latest_versions", source=data_dir)
     merged = feed_ops.upsert(tables.products(spark, data_dir), latest)
-    return sinks.save_result(merged, "catalog_feed_upsert/catalogue")
+    return sinks.save_result(merged, "catalog_feed_upsert/catalogue", source=data_dir)

@@ -58,7 +58,8 @@ def rating_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of a depth-5 tree trained on all training rows."""
     scored = _depth5(spark, data_dir)
-    return sinks.save_result(scored.agg(M.rmse(scored).alias("test_rmse")), "rating_model_report")
+    return sinks.save_result(scored.agg(M.rmse(scored).alias("test_rmse")), "rating_model_report",
+                             source=data_dir)
 
 
 def rating_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def depth_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.lit(by_depth[d]).cast("double").alias(f"valid_rmse_depth_{d}") for d in M.DEPTHS],
         F.lit(best).cast("int").alias("best_depth"),
     )
-    return sinks.save_result(report, "depth_tuning_report")
+    return sinks.save_result(report, "depth_tuning_report", source=data_dir)
 
 
 REVIEW_SPLIT_SEED = 7

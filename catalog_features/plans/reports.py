@@ -23,7 +23,7 @@ def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile meanRating and countRating over all product rows."""
     rows = rating_table(spark, data_dir)
     report = P.profile(rows, [P.row_count(), *P.moments("meanRating"), *P.moments("countRating")])
-    return sinks.save_result(report, "rating_report")
+    return sinks.save_result(report, "rating_report", source=data_dir)
 
 
 RATING_REPORT_SQL = """
@@ -50,7 +50,7 @@ def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
         P.null_count("category"), P.distinct_count("category"),
         P.null_count("bestSalesCategory"), P.distinct_count("bestSalesCategory"),
     ])
-    return sinks.save_result(report, "catalog_report")
+    return sinks.save_result(report, "catalog_report", source=data_dir)
 
 
 CATALOG_FLAT_SQL = """
@@ -78,7 +78,7 @@ def related_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = related.related_stats(tables.products(spark, data_dir).select("asin", "price", "related"))
     report = P.profile(rows, [P.row_count(), *P.moments("meanPriceAlsoViewed"),
                               *P.moments("countAlsoViewed")])
-    return sinks.save_result(report, "related_price_report")
+    return sinks.save_result(report, "related_price_report", source=data_dir)
 
 
 def related_stats_sql(relation: str = "also_viewed") -> str:
@@ -119,7 +119,7 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *P.moments("medianImputedPrice"),
         P.value_count("unknownImputedTitle", "unknown", "numUnknowns_unknownImputedTitle"),
     ])
-    return sinks.save_result(report, "imputation_report")
+    return sinks.save_result(report, "imputation_report", source=data_dir)
 
 
 # Exact lower median; equal to the approximate fill below 10,000 prices.

@@ -44,7 +44,7 @@ def _fit(spark: SparkSession, data_dir: str):
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit (once) and save the 16-dimensional vector of every vocabulary word."""
     _, model = _fit(spark, data_dir)
-    return sinks.save_result(text.word_vectors(spark, model), "word_vectors")
+    return sinks.save_result(text.word_vectors(spark, model), "word_vectors", source=data_dir)
 
 
 def title_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +81,4 @@ def word_embedding_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                r["similarity"].alias("similarity"))),
                       F.array().cast("array<struct<word:string,similarity:double>>"),
                   ).alias("synonyms")))
-    return sinks.save_result(report, "word_embedding_report")
+    return sinks.save_result(report, "word_embedding_report", source=data_dir)

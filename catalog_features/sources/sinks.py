@@ -7,6 +7,7 @@ whole plan a second time and the lineage is cut at the write.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,13 @@ from pyspark.sql import DataFrame
 from ..session import result_root
 
 
-def result_path(spark, name: str, root: str | None = None) -> str:
-    return posixpath.join(root or result_root(spark), name)
+def result_path(spark, name: str, root: str | None = None, source: str | None = None) -> str:
+    """``<root>/<name>``, or ``<root>/<name>/src=<hash>`` for a result of
+    one input, so results of different inputs never overwrite each other."""
+    path = posixpath.join(root or result_root(spark), name)
+    if source:
+        path = posixpath.join(path, "src=" + hashlib.sha1(source.encode()).hexdigest()[:12])
+    return path
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -28,9 +34,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def save_result(df: DataFrame, name: str, root: str | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` as the named result and return a reader of it."""
+                fmt: str = "parquet", source: str | None = None) -> DataFrame:
+    """Write ``df`` as the named result (of input ``source``) and return a
+    reader of it."""
     spark = df.sparkSession
-    path = result_path(spark, name, root)
+    path = result_path(spark, name, root, source)
     write_table(df, path, fmt)
     return spark.read.format(fmt).load(path)

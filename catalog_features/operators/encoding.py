@@ -25,9 +25,7 @@ COMPONENTS = 15
 MAX_BROADCAST_CATEGORIES = 1_000_000
 
 
-def category_index(categories: DataFrame, col: str = "category") -> DataFrame:
-    """category_index, category, rows: one row per distinct non-NULL
-    category plus the NULL row at index K (rows possibly 0)."""
+def _index_with_k(categories: DataFrame, col: str) -> tuple[DataFrame, int]:
     counts = categories.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
     known = counts.where(F.col(col).isNotNull())
     # One row per distinct category: the ranking window sees K rows.
@@ -40,7 +38,13 @@ def category_index(categories: DataFrame, col: str = "category") -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")
     ).select(F.lit(k).cast("int").alias("category_index"),
              F.lit(None).cast("string").alias(col), "rows")
-    return ranked.unionByName(missing)
+    return ranked.unionByName(missing), k
+
+
+def category_index(categories: DataFrame, col: str = "category") -> DataFrame:
+    """category_index, category, rows: one row per distinct non-NULL
+    category plus the NULL row at index K (rows possibly 0)."""
+    return _index_with_k(categories, col)[0]
 
 
 @dataclass
@@ -80,8 +84,7 @@ class CategoryEncoding:
 
 
 def fit_encoding(categories: DataFrame, col: str = "category") -> CategoryEncoding:
-    index = category_index(categories, col)
-    k = index.where(F.col(col).isNotNull()).count()
+    index, k = _index_with_k(categories, col)
     return CategoryEncoding(index=index, k=k)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import related_count, related_ids
+from ..functions.columns import primary_category, related_count
 from ..operators import audit, catalog, quantiles, ratings, related
 from ..sources import sinks, tables
 from .reports import CATALOG_FLAT_SQL, related_stats_sql
@@ -56,7 +56,7 @@ RATING_HISTOGRAM_SQL = "SELECT overall, count(*)::BIGINT AS review_rows FROM rev
 def category_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating statistics of product rows grouped by primary category."""
     products = tables.products(spark, data_dir).select(
-        "asin", catalog.primary_category("categories").alias("category"))
+        "asin", primary_category("categories").alias("category"))
     rated = ratings.with_ratings(products, tables.reviews(spark, data_dir))
     return ratings.category_rating_stats(rated)
 
@@ -91,7 +91,7 @@ FROM ({CATALOG_FLAT_SQL}) WHERE bestSalesCategory IS NOT NULL GROUP BY bestSales
 def category_price_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per primary category: priced rows, mean price, approximate lower median."""
     rows = tables.products(spark, data_dir).select(
-        catalog.primary_category("categories").alias("category"), "price")
+        primary_category("categories").alias("category"), "price")
     return rows.groupBy("category").agg(
         F.count("price").alias("priced"),
         F.avg("price").alias("mean_price"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import impute_text, primary_category, related_count, related_ids
 from ..operators import catalog, impute, ratings, related
 from ..sources import sinks, tables
 from .reports import CATALOG_FLAT_SQL, IMPUTED_SQL, related_stats_sql
@@ -143,13 +144,13 @@ def feature_rows(products: DataFrame, reviews: DataFrame) -> DataFrame:
     entry = F.get(F.map_entries("salesRank"), 0)
     base = products.select(
         "asin",
-        catalog.primary_category("categories").alias("category"),
+        primary_category("categories").alias("category"),
         entry.getField("key").alias("bestSalesCategory"),
         entry.getField("value").alias("bestSalesRank"),
-        related.related_count(related.related_ids("related", "also_viewed")).alias("countAlsoViewed"),
+        related_count(related_ids("related", "also_viewed")).alias("countAlsoViewed"),
         F.coalesce("price", F.lit(mean_fill).cast("double")).alias("meanImputedPrice"),
         F.coalesce("price", F.lit(median_fill).cast("double")).alias("medianImputedPrice"),
-        catalog.impute_text("title").alias("unknownImputedTitle"),
+        impute_text("title").alias("unknownImputedTitle"),
     )
     stats = ratings.rating_stats(reviews.select("asin", "overall")).drop("review_rows")
     means = related.mean_related_price(products.select("asin", "price", "related")) \

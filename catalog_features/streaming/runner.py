@@ -19,13 +19,21 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     return posixpath.join(result_root(spark), "streams", f"{job}-{key}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing under ``path`` as a stream.
@@ -62,12 +70,9 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All batches written to ``table`` (empty when none has been written)."""
-    try:
+    if _has_batches(spark, table):
         return spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema.add("batch_id", "int"))
+    return spark.createDataFrame([], StructType(schema.fields).add("batch_id", "int"))
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalog_features.sources import tables
 
-# Seven products: A has repeated, unknown and unpriced links; B has an empty
+# A made-up catalogue for the tests.  Seven products: A has repeated, unknown and unpriced links; B has an empty
 # title; C a zero price and empty nested values; D the literal title
 # 'unknown', no price and links of another relation only; E a blank title
 # and an empty first category; F nothing but a title; G a self-link.

@@ -24,6 +24,7 @@ def test_holdout_is_stable_and_complete(spark, data_root):
 
 
 def test_tree_leaves_predict_training_means(spark):
+    # Made-up examples: the label is a step function of the first feature plus noise.
     rows = [(float(i % 4), 1.0 + (i % 4) + (0.5 if i % 3 == 0 else 0.0)) for i in range(200)]
     df = spark.createDataFrame([(i, [x, 0.0], y, "train") for i, (x, y) in enumerate(rows)],
                                "example_id long, features array<double>, overall double, split string")

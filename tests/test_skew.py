@@ -37,6 +37,7 @@ def skew_conf(spark):
 
 
 def skewed_catalogue(spark, n=300, seed=5):
+    """Made-up products and reviews for the test, with one hot product."""
     rng = random.Random(seed)
     products, reviews = [], []
     for i in range(n):

@@ -36,6 +36,7 @@ def test_nearest_words_equal_brute_force(spark, data_root):
 
 
 def test_word_vectors_cover_the_vocabulary(spark, scratch_dir):
+    # Made-up titles for the test.
     titles = ["red steel pan", "red steel pot", "blue steel pan", "red pan", "steel pan red"] * 3
     products = spark.createDataFrame([(f"P{i}", t) for i, t in enumerate(titles)],
                                      "asin string, title string")
@@ -53,6 +54,7 @@ def test_word_vectors_cover_the_vocabulary(spark, scratch_dir):
 
 
 def test_empty_vocabulary_gives_no_vectors(spark):
+    # A made-up title whose words are all too rare for the vocabulary.
     products = spark.createDataFrame([("P1", "one off title")], "asin string, title string")
     tokens = text.title_tokens(products)
     assert text.fit_word_vectors(tokens.select("tokens"), reuse=False) is None

@@ -33,23 +33,24 @@ def _review_source(spark: SparkSession, data_dir: str, max_files: int | None) ->
 
 
 def _upsert_stream(spark: SparkSession, job: str, source: str, aggregated: DataFrame,
-                   keys: list[str], schema: T.StructType, once: bool) -> DataFrame:
+                   keys: list[str], schema: T.StructType, once: bool,
+                   compact_every: int = 50) -> DataFrame:
     """Run a keyed streaming aggregation in update mode.
 
     Each micro-batch writes the keys it changed (with their full current
-    values) as one batch folder; the result table is the newest value of
-    every key.  The aggregation state lives in the checkpoint.
+    values); the result table is the newest value of every key, compacted
+    every ``compact_every`` batches.  The aggregation state lives in the
+    checkpoint.
     """
     root = runner.stream_root(spark, job, source)
-    updates = posixpath.join(root, "updates")
-    writer = (aggregated.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: runner.write_batch(df, updates, batch_id)))
+    table = runner.KeyedUpdates(root, keys, schema, compact_every)
+    writer = aggregated.writeStream.outputMode("update").foreachBatch(table.write)
     runner.run(writer, posixpath.join(root, "checkpoint"), once=once)
-    return runner.latest_per_key(runner.read_batches(spark, updates, schema), keys)
+    return table.current(spark)
 
 
 def rating_stats_stream(spark: SparkSession, data_dir: str, max_files: int | None = 1,
-                        once: bool = True) -> DataFrame:
+                        once: bool = True, compact_every: int = 50) -> DataFrame:
     """Per product key: meanRating, countRating, review_rows, kept current
     as reviews stream in.  Every row counts once, however late; the state
     is one row per product key, so no watermark is needed to bound it."""
@@ -58,7 +59,8 @@ def rating_stats_stream(spark: SparkSession, data_dir: str, max_files: int | Non
         F.avg("overall").alias("meanRating"),
         F.count("overall").alias("countRating"),
         F.count(F.lit(1)).alias("review_rows"))
-    return _upsert_stream(spark, "rating_stats", source, agg, ["asin"], STATS_SCHEMA, once)
+    return _upsert_stream(spark, "rating_stats", source, agg, ["asin"], STATS_SCHEMA, once,
+                          compact_every)
 
 
 def review_day(unix_seconds: F.Column) -> F.Column:
@@ -67,7 +69,8 @@ def review_day(unix_seconds: F.Column) -> F.Column:
 
 
 def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: int | None = 1,
-                               once: bool = True, allowed_lateness: str | None = None) -> DataFrame:
+                               once: bool = True, allowed_lateness: str | None = None,
+                               compact_every: int = 50) -> DataFrame:
     """Per review day: rows, ratings and mean rating, updated as late rows
     arrive.
 
@@ -87,7 +90,7 @@ def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: in
         F.count("overall").alias("ratings"),
         F.avg("overall").alias("mean_rating"))
     return _upsert_stream(spark, "review_daily_counts", source, agg, ["review_date"],
-                          DAILY_SCHEMA, once)
+                          DAILY_SCHEMA, once, compact_every)
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:

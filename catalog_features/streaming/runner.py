@@ -75,6 +75,55 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], StructType(schema.fields).add("batch_id", "int"))
 
 
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Batch ids of ``table`` whose write finished (a _SUCCESS marker)."""
+    fs, hpath = _file_system(spark, table)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    jvm = spark.sparkContext._jvm
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+class KeyedUpdates:
+    """A table kept current from update-mode micro-batches.
+
+    Every batch writes the keys it changed under ``updates/batch_id=N``.
+    Every ``compact_every`` batches the newest value of every key is written
+    as ``snapshots/batch_id=N``; the current table is the newest snapshot
+    plus the updates after it, so reads do not grow with the stream's age.
+    """
+
+    def __init__(self, root: str, keys: list[str], schema: StructType, compact_every: int = 50):
+        self.updates = posixpath.join(root, "updates")
+        self.snapshots = posixpath.join(root, "snapshots")
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, self.updates, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            write_batch(self.current(batch.sparkSession, upto=batch_id), self.snapshots, batch_id)
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        snaps = [b for b in committed_batches(spark, self.snapshots) if upto is None or b < upto]
+        since = snaps[-1] if snaps else -1
+        updates = read_batches(spark, self.updates, self.schema).where(F.col("batch_id") > since)
+        if upto is not None:
+            updates = updates.where(F.col("batch_id") <= upto)
+        if snaps:
+            base = (spark.read.parquet(posixpath.join(self.snapshots, f"batch_id={since}"))
+                    .withColumn("batch_id", F.lit(since)))
+            updates = base.unionByName(updates)
+        return latest_per_key(updates, self.keys)
+
+
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest update of every key (largest batch id)."""
     values = [c for c in updates.columns if c not in keys and c != "batch_id"]

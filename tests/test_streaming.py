@@ -35,11 +35,11 @@ def test_rating_stats_resume_without_loss_or_double_count(spark, review_source,
     first = review_source.where(F.col("unixReviewTime") % 2 == 0)
     rest = review_source.where(F.col("unixReviewTime") % 2 == 1)
     land(first, scratch_dir, "reviews", 3)
-    streams.rating_stats_stream(spark, scratch_dir, max_files=1)
+    streams.rating_stats_stream(spark, scratch_dir, max_files=1, compact_every=2)
     # Late and repeated rows land after the stop; the run resumes.
     land(rest, scratch_dir, "reviews", 2)
     land(review_source.limit(20), scratch_dir, "reviews", 1)
-    result = streams.rating_stats_stream(spark, scratch_dir, max_files=1)
+    result = streams.rating_stats_stream(spark, scratch_dir, max_files=1, compact_every=2)
     everything = review_source.unionByName(review_source.limit(20))
     expected = ratings.rating_stats(everything.select("asin", "overall"))
     assert rows_of(result.collect()) == rows_of(expected.collect())

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.columns import impute_text, tokenize
-from ..session import result_root
+from ..session import path_exists, result_root
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
@@ -74,11 +74,8 @@ def fit_word_vectors(tokens: DataFrame, estimator: Word2Vec | None = None,
     estimator = estimator or word2vec()
     spark = tokens.sparkSession
     path = _model_path(spark, tokens, estimator)
-    if reuse:
-        try:
-            return Word2VecModel.load(path)
-        except Exception:
-            pass
+    if reuse and path_exists(spark, posixpath.join(path, "metadata", "_SUCCESS")):
+        return Word2VecModel.load(path)
     col = estimator.getInputCol()
     if vocabulary(tokens, estimator.getMinCount(), col).limit(1).count() == 0:
         return None

@@ -53,3 +53,10 @@ def result_root(spark: SparkSession) -> str:
     if shared:
         return posixpath.join(shared, "catalog_features")
     return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "catalog_features")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)

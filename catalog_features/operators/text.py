@@ -74,7 +74,7 @@ def fit_word_vectors(tokens: DataFrame, estimator: Word2Vec | None = None,
     estimator = estimator or word2vec()
     spark = tokens.sparkSession
     path = _model_path(spark, tokens, estimator)
-    if reuse and path_exists(spark, posixpath.join(path, "metadata", "_SUCCESS")):
+    if reuse and path_exists(spark, posixpath.join(path, "data", "_SUCCESS")):
         return Word2VecModel.load(path)
     col = estimator.getInputCol()
     if vocabulary(tokens, estimator.getMinCount(), col).limit(1).count() == 0:

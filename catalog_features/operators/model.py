@@ -74,10 +74,12 @@ def score_depths(models: dict[int, DecisionTreeRegressionModel], valid: DataFram
     return per_depth.select("max_depth", "valid_rmse", best.alias("is_best"))
 
 
-def sweep(train: DataFrame, depths=DEPTHS, seed: int = SEED):
-    """Split ``train``, fit every depth on the fit part and score the valid
-    part.  Both parts are persisted so every depth sees the same rows."""
-    parts = holdout_split(train, seed).persist(StorageLevel.MEMORY_AND_DISK)
+def sweep(train: DataFrame, depths=DEPTHS, seed: int = SEED, key: str = "example_id"):
+    """Split ``train`` by ``key``, fit every depth on the fit part and score
+    the valid part.  Both parts are persisted so every depth sees the same
+    rows (and a lost partition is recomputed identically: the split is a
+    hash of the key, not a random draw)."""
+    parts = holdout_split(train, seed, key=key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = parts.where(F.col("part") == "fit").drop("part")
         valid = parts.where(F.col("part") == "valid").drop("part")

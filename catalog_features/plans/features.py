@@ -133,12 +133,13 @@ FROM product_meta
 """
 
 
-def feature_rows(products: DataFrame, reviews: DataFrame) -> DataFrame:
+def feature_rows(products: DataFrame, reviews: DataFrame | None) -> DataFrame:
     """The wide feature row of every catalogue row.
 
     Row-local columns come from one projection of the catalogue; rating
     statistics and pooled also-viewed prices are aggregates with one row
-    per key, attached by left joins on ``asin``.
+    per key, attached by left joins on ``asin``.  Without ``reviews`` the
+    rating columns are NULL.
     """
     mean_fill, median_fill = impute.fit_price_fills(products)
     entry = F.get(F.map_entries("salesRank"), 0)
@@ -152,11 +153,15 @@ def feature_rows(products: DataFrame, reviews: DataFrame) -> DataFrame:
         F.coalesce("price", F.lit(median_fill).cast("double")).alias("medianImputedPrice"),
         impute_text("title").alias("unknownImputedTitle"),
     )
-    stats = ratings.rating_stats(reviews.select("asin", "overall")).drop("review_rows")
     means = related.mean_related_price(products.select("asin", "price", "related")) \
         .withColumnRenamed("mean_price", "meanPriceAlsoViewed")
-    return (base.join(stats, "asin", "left")
-            .join(means, "asin", "left")
+    if reviews is None:
+        rated = base.withColumns({"meanRating": F.lit(None).cast("double"),
+                                  "countRating": F.lit(None).cast("long")})
+    else:
+        stats = ratings.rating_stats(reviews.select("asin", "overall")).drop("review_rows")
+        rated = base.join(stats, "asin", "left")
+    return (rated.join(means, "asin", "left")
             .select("asin", "meanRating", "countRating", "category", "bestSalesCategory",
                     "bestSalesRank", "countAlsoViewed", "meanPriceAlsoViewed",
                     "meanImputedPrice", "medianImputedPrice", "unknownImputedTitle"))

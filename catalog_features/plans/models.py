@@ -3,6 +3,7 @@ builds its features from the catalogue and the reviews."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -92,72 +93,96 @@ def depth_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVIEW_SPLIT_SEED = 7
+END_TO_END_DEPTHS = (2, 3, 5)
 NUMERIC_FEATURES = ["meanRating", "countRating", "bestSalesRank", "countAlsoViewed",
                     "meanPriceAlsoViewed", "medianImputedPrice", "title_words", "helpful_share"]
 
 
+FOLDS = 5
+
+
 def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_SPLIT_SEED,
-                    test_fraction: float = 0.2) -> tuple[DataFrame, DataFrame]:
+                    test_fraction: float = 0.2, folds: int = FOLDS) -> tuple[DataFrame, DataFrame]:
     """Labelled review rows with product features, split into train and test.
 
-    The split is drawn per review from a hash of its identifying columns.
-    Product rating features use training reviews only, so no test label
-    leaks into a feature, and a training review's own rating is left out of
-    its product's statistics.  Products are reduced to one feature row per key
-    before the join, so repeated catalogue rows do not repeat reviews.
+    The split is drawn per review from a hash of its identifying columns
+    (kept as ``review_key``).  Product rating features come from training
+    reviews only, out of fold: a training review in fold f sees the
+    statistics of its product's training reviews in the other folds, a
+    test review those of all training reviews.  So no label - its own or,
+    through a shared total, a neighbour's - leaks into a feature.  Products
+    are reduced to one feature row per key before the join, so repeated
+    catalogue rows do not repeat reviews.
     """
     rated = reviews.where(F.col("overall").isNotNull()).select(
         "reviewerID", "asin", "overall", "helpful", "unixReviewTime")
-    u = (F.xxhash64("reviewerID", "asin", "unixReviewTime", F.lit(seed))
+    rated = rated.withColumn("review_key", F.xxhash64("reviewerID", "asin", "unixReviewTime"))
+    u = (F.xxhash64("review_key", F.lit(seed))
          .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
-    rated = rated.withColumn("is_test", u < test_fraction)
-    train_reviews = rated.where(~F.col("is_test"))
-    feats = feature_rows(products, train_reviews)
+    rated = rated.withColumns({"is_test": u < test_fraction,
+                               "fold": F.pmod(F.col("review_key"), F.lit(folds))})
+    # Rating sums per (product, fold) and per product, over training reviews.
+    per_fold = (rated.where(~F.col("is_test")).groupBy("asin", "fold")
+                .agg(F.sum("overall").alias("fold_sum"), F.count(F.lit(1)).alias("fold_n")))
+    totals = per_fold.groupBy("asin").agg(F.sum("fold_sum").alias("total_sum"),
+                                          F.sum("fold_n").alias("total_n"))
+    feats = feature_rows(products, None).drop("meanRating", "countRating")
     one_per_key = (feats.groupBy("asin")
                    .agg(F.min(F.struct(*[c for c in feats.columns if c != "asin"])).alias("f"))
                    .select("asin", "f.*")
                    .withColumn("title_words", F.size(tokenize("unknownImputedTitle"))))
     helpful = F.when(F.get("helpful", 1) > 0, F.get("helpful", 0) / F.get("helpful", 1))
-    # A training review must not see its own label: its product statistics
-    # leave it out (mean of the other training ratings of the product).
-    own = F.col("is_test") == F.lit(False)
-    others = F.col("countRating") - F.lit(1)
-    loo_mean = F.when(others > 0, (F.col("meanRating") * F.col("countRating") - F.col("overall")) / others)
+    own_sum = F.when(~F.col("is_test"), F.coalesce("fold_sum", F.lit(0.0))).otherwise(F.lit(0.0))
+    own_n = F.when(~F.col("is_test"), F.coalesce("fold_n", F.lit(0))).otherwise(F.lit(0))
+    count = F.coalesce(F.col("total_n"), F.lit(0)) - own_n
     rows = (rated.join(one_per_key, "asin")
-            .withColumn("meanRating", F.when(own, loo_mean).otherwise(F.col("meanRating")))
-            .withColumn("countRating", F.when(own, others).otherwise(F.col("countRating")))
+            .join(per_fold, ["asin", "fold"], "left")
+            .join(totals, "asin", "left")
+            .withColumn("countRating", count)
+            .withColumn("meanRating", F.when(count > 0, (F.col("total_sum") - own_sum) / count))
             .withColumn("helpful_share", helpful)
             .fillna(-1.0, subset=NUMERIC_FEATURES)
             .fillna("", subset=["category"]))
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
 
-def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build review-level features from the catalogue and training reviews,
-    assemble them, train a depth-5 tree and report test and baseline RMSE."""
-    train, test = review_examples(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
-    pipeline = Pipeline(stages=[
+def feature_pipeline() -> Pipeline:
+    """Category rank plus the numeric features, assembled into ``features``."""
+    return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep"),
         # The index is a frequency rank; used as an ordinal it needs no bin
         # per category, so any number of categories fits the 32 bins.
         SQLTransformer(statement="SELECT *, category_index + 0.0 AS category_rank FROM __THIS__"),
         VectorAssembler(inputCols=NUMERIC_FEATURES + ["category_rank"], outputCol="features",
                         handleInvalid="keep"),
-        M.tree(5),
     ])
-    train = train.persist()
+
+
+def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build review-level features from the catalogue and training reviews,
+    assemble them into vectors, choose the tree depth on a keyed holdout of
+    the training reviews, and report test RMSE next to the baseline of
+    predicting the mean training rating."""
+    train, test = review_examples(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
+    assembler = feature_pipeline().fit(train)
+    train_vec = assembler.transform(train).select("review_key", "overall", "features") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fitted = pipeline.fit(train)
-        train_mean = train.agg(F.avg("overall")).first()[0]
-        scored = fitted.transform(test)
+        fitted, scores = M.sweep(train_vec, END_TO_END_DEPTHS, key="review_key")
+        best, valid_rmse = next((d, r) for d, r, b in scores if b)
+        train_rows, train_mean = train_vec.agg(F.count(F.lit(1)), F.avg("overall")).first()
+        scored = fitted[best].transform(assembler.transform(test))
         report = scored.agg(
-            F.lit(train.count()).cast("long").alias("train_rows"),
+            F.lit(train_rows).cast("long").alias("train_rows"),
             F.count(F.lit(1)).alias("test_rows"),
+            F.lit(best).cast("int").alias("best_depth"),
+            F.lit(valid_rmse).cast("double").alias("valid_rmse"),
             M.rmse(scored).alias("test_rmse"),
             F.sqrt(F.avg(F.pow(F.col("overall") - F.lit(train_mean).cast("double"), 2)))
             .alias("baseline_rmse"),
         ).first()
     finally:
-        train.unpersist()
+        train_vec.unpersist()
     return spark.createDataFrame(
-        [tuple(report)], "train_rows long, test_rows long, test_rmse double, baseline_rmse double")
+        [tuple(report)], "train_rows long, test_rows long, best_depth int, valid_rmse double, "
+                         "test_rmse double, baseline_rmse double")

@@ -60,3 +60,22 @@ def test_reports_are_consistent(spark, data_root):
     tuning = models.depth_tuning_report(spark, data_dir).first()
     valid = [tuning[f"valid_rmse_depth_{d}"] for d in M.DEPTHS]
     assert tuning[f"valid_rmse_depth_{tuning['best_depth']}"] == min(valid)
+
+
+def test_end_to_end_features_are_out_of_fold(spark, data_root):
+    data_dir = posixpath.join(data_root, "sf0.001")
+    train, test = models.review_examples(tables.products(spark, data_dir),
+                                         tables.reviews(spark, data_dir))
+    cols = ["asin", "fold", "overall", "meanRating", "countRating"]
+    tr = train.select(*cols).toPandas()
+    te = test.select(*cols).toPandas()
+    for _, row in tr.sample(n=min(60, len(tr)), random_state=1).iterrows():
+        others = tr[(tr.asin == row.asin) & (tr.fold != row.fold)]
+        assert row.countRating == len(others)
+        if len(others):
+            assert math.isclose(row.meanRating, others.overall.mean(), rel_tol=1e-9)
+        else:
+            assert row.meanRating == -1.0
+    for _, row in te.sample(n=min(30, len(te)), random_state=2).iterrows():
+        mine = tr[tr.asin == row.asin]
+        assert row.countRating == len(mine)

@@ -39,7 +39,7 @@ def catalog_feed_stream_ingest(spark: SparkSession, data_dir: str, max_files: in
     in the records table or in the quarantine table."""
     source = tables.table_path(data_dir, tables.FEED_LINES)
     stream = runner.read_stream(spark, source, tables.FEED_LINE_SCHEMA, max_files)
-    root = runner.stream_root(spark, "catalog_feed_ingest", source)
+    root = runner.stream_root(spark, "catalog_feed_ingest", source, feed.parse_lines(stream))
     records = posixpath.join(root, "records")
     quarantine = posixpath.join(root, "quarantine")
     writer = stream.writeStream.foreachBatch(

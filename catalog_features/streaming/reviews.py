@@ -42,7 +42,7 @@ def _upsert_stream(spark: SparkSession, job: str, source: str, aggregated: DataF
     every ``compact_every`` batches.  The aggregation state lives in the
     checkpoint.
     """
-    root = runner.stream_root(spark, job, source)
+    root = runner.stream_root(spark, job, source, aggregated)
     table = runner.KeyedUpdates(root, keys, schema, compact_every)
     writer = aggregated.writeStream.outputMode("update").foreachBatch(table.write)
     runner.run(writer, posixpath.join(root, "checkpoint"), once=once)
@@ -115,10 +115,10 @@ def review_dedup_stream(spark: SparkSession, data_dir: str, max_files: int | Non
     The dedup state (one fingerprint per distinct row) is never expired,
     because a copy may arrive at any time."""
     source, stream = _review_source(spark, data_dir, max_files)
-    root = runner.stream_root(spark, "review_dedup", source)
-    out = posixpath.join(root, "rows")
     distinct = (stream.withColumn("_fp", row_fingerprint(stream))
                 .dropDuplicates(["_fp"]).drop("_fp"))
+    root = runner.stream_root(spark, "review_dedup", source, distinct)
+    out = posixpath.join(root, "rows")
     writer = distinct.writeStream.outputMode("append").format("parquet").option("path", out)
     runner.run(writer, posixpath.join(root, "checkpoint"), once=once)
     return spark.read.schema(tables.REVIEW_SCHEMA).parquet(out)

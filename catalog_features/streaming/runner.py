@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,23 @@ from pyspark.sql.types import StructType
 from ..session import result_root
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """Folder holding a stream's checkpoint and output, keyed by its source."""
-    key = hashlib.sha1(source.encode()).hexdigest()[:12]
+def plan_fingerprint(df: DataFrame) -> str:
+    """The query's logical plan as text that is stable across sessions:
+    expression ids, object addresses and the counters PySpark appends to
+    lambda variable names are removed."""
+    text = df._jdf.queryExecution().logical().toString()
+    return re.sub(r"@[0-9a-f]+|#\d+L?|(?<=[A-Za-z])_\d+\b", "", text)
+
+
+def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | None = None) -> str:
+    """Folder holding a stream's checkpoint and output.
+
+    It is keyed by the source and, when given, by the query's plan: a
+    changed query starts from a fresh checkpoint instead of resuming state
+    it cannot read, while a rerun of the same query resumes.
+    """
+    ident = source if query is None else source + "\n" + plan_fingerprint(query)
+    key = hashlib.sha1(ident.encode()).hexdigest()[:12]
     return posixpath.join(result_root(spark), "streams", f"{job}-{key}")
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalog_features.operators import ratings
-from catalog_features.sources import tables
+from catalog_features.sources import feed, tables
 from catalog_features.streaming import feed as feed_stream
 from catalog_features.streaming import reviews as streams
 from catalog_features.streaming import runner
@@ -67,8 +67,9 @@ def test_feed_stream_lands_every_line_once(spark, data_root, scratch_dir):
     lines = tables.feed_lines(spark, posixpath.join(data_root, "sf0.01"))
     land(lines, scratch_dir, "meta_lines", 3)
     records = feed_stream.catalog_feed_stream_ingest(spark, scratch_dir, max_files=1)
-    root = runner.stream_root(spark, "catalog_feed_ingest",
-                              tables.table_path(scratch_dir, tables.FEED_LINES))
+    source = tables.table_path(scratch_dir, tables.FEED_LINES)
+    stream = runner.read_stream(spark, source, tables.FEED_LINE_SCHEMA, 1)
+    root = runner.stream_root(spark, "catalog_feed_ingest", source, feed.parse_lines(stream))
     quarantine = spark.read.parquet(posixpath.join(root, "quarantine"))
     assert records.count() + quarantine.count() == lines.count()
     assert records.select("line_id").distinct().count() == records.count()

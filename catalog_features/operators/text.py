@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.columns import impute_text, tokenize
-from ..session import path_exists, result_root
+from ..session import path_exists, plan_fingerprint, result_root
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
@@ -58,7 +58,7 @@ def word2vec(seed: int = SEED, size: int = VECTOR_SIZE, min_count: int = MIN_COU
 
 def _model_path(spark: SparkSession, tokens: DataFrame, estimator: Word2Vec) -> str:
     params = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items())
-    ident = repr((sorted(tokens.inputFiles()), params)).encode()
+    ident = repr((sorted(tokens.inputFiles()), plan_fingerprint(tokens), params)).encode()
     return posixpath.join(result_root(spark), "models",
                           "word2vec-" + hashlib.sha1(ident).hexdigest()[:16])
 
@@ -67,9 +67,9 @@ def fit_word_vectors(tokens: DataFrame, estimator: Word2Vec | None = None,
                      reuse: bool = True) -> Word2VecModel | None:
     """Fit (or load a saved fit of) word vectors; None for an empty vocabulary.
 
-    Fits are saved under the result folder keyed by the input files and the
-    parameters, so the vectors, the synonyms and the title vectors of one
-    input all come from the same fit.
+    Fits are saved under the result folder keyed by the input files, the
+    plan that builds the tokens and the parameters, so the vectors, the
+    synonyms and the title vectors of one input all come from the same fit.
     """
     estimator = estimator or word2vec()
     spark = tokens.sparkSession

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here benefits from: adaptive execution re-plans joins
 # and shuffle partition counts from runtime sizes and splits skewed join
@@ -60,3 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def plan_fingerprint(df: DataFrame) -> str:
+    """The query's logical plan as text that is stable across sessions:
+    expression ids, object addresses and the counters PySpark appends to
+    lambda variable names are removed.  Used to key saved state (stream
+    checkpoints, fitted models) by the query that produced it."""
+    text = df._jdf.queryExecution().logical().toString()
+    return re.sub(r"@[0-9a-f]+|#\d+L?|(?<=[A-Za-z])_\d+\b", "", text)

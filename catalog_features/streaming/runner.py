@@ -4,22 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..session import result_root
-
-
-def plan_fingerprint(df: DataFrame) -> str:
-    """The query's logical plan as text that is stable across sessions:
-    expression ids, object addresses and the counters PySpark appends to
-    lambda variable names are removed."""
-    text = df._jdf.queryExecution().logical().toString()
-    return re.sub(r"@[0-9a-f]+|#\d+L?|(?<=[A-Za-z])_\d+\b", "", text)
+from ..session import plan_fingerprint, result_root
 
 
 def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | None = None) -> str:

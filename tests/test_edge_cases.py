@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_features.functions.columns import as_double, first_rank_entry, primary_category
@@ -69,13 +70,45 @@ def test_as_double_accepts_only_decimal_numbers(spark):
     assert got == [12.5, 7.0, None, None, None, None, None, 1000.0, -4.0, None]
 
 
-def test_ansi_on_and_off_agree(spark, scratch_dir):
+@pytest.mark.parametrize("job", [reports.catalog_report, reports.related_price_report,
+                                 reports.imputation_report, reports.rating_report])
+def test_ansi_on_and_off_agree(spark, scratch_dir, job):
     folder = write_catalogue(spark, scratch_dir)
     results = []
     for ansi in ("true", "false"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
         try:
-            results.append(tuple(reports.catalog_report(spark, folder).first()))
+            results.append(tuple(job(spark, folder).first()))
         finally:
             spark.conf.unset("spark.sql.ansi.enabled")
     assert results[0] == results[1]
+
+
+def test_feed_parsing_agrees_with_ansi_on_and_off(spark, data_root):
+    import posixpath
+    from catalog_features.plans import feed
+    data_dir = posixpath.join(data_root, "odd")
+    results = []
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            results.append(sorted(map(tuple, feed.feed_price_parse(spark, data_dir).collect())))
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+    assert results[0] == results[1]
+
+
+def test_approximate_median_rank_error_is_bounded(spark):
+    import random
+    rng = random.Random(11)
+    # Made-up prices: many repeats and a long tail, 60,000 values.
+    values = [float(rng.choice([rng.randint(1, 50), rng.randint(1, 100000)])) for _ in range(60000)]
+    df = spark.createDataFrame([(v,) for v in values], "price double").repartition(8)
+    got = df.agg(quantiles.approx_lower_median("price")).first()[0]
+    ordered = sorted(values)
+    n = len(ordered)
+    target = -(-n // 2)
+    first = ordered.index(got) + 1
+    last = n - ordered[::-1].index(got)
+    # Some rank r of the returned value lies within n/10000 of ceil(n/2).
+    assert first - n / 10000 <= target <= last + n / 10000

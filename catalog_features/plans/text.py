@@ -23,6 +23,13 @@ def title_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tokens(spark, data_dir)
 
 
+TITLE_TOKENS_SQL = """
+SELECT asin, coalesce(nullif(title, ''), 'unknown') AS title,
+       string_split(lower(coalesce(nullif(title, ''), 'unknown')), ' ') AS tokens
+FROM product_meta
+"""
+
+
 def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens occurring at least 100 times, with their occurrence counts."""
     return text.vocabulary(_tokens(spark, data_dir))

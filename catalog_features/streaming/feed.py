@@ -33,7 +33,7 @@ def _write_both(batch: DataFrame, records: str, quarantine: str, batch_id: int)
         parsed.unpersist()
 
 
-def catalog_feed_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+def catalog_feed_stream_ingest(spark: SparkSession, data_dir: str, max_files: int | None = 100,
                                once: bool = True) -> DataFrame:
     """Validate and parse feed lines as they land; every line lands once,
     in the records table or in the quarantine table."""

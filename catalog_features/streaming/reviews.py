@@ -49,7 +49,7 @@ def _upsert_stream(spark: SparkSession, job: str, source: str, aggregated: DataF
     return table.current(spark)
 
 
-def rating_stats_stream(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+def rating_stats_stream(spark: SparkSession, data_dir: str, max_files: int | None = 100,
                         once: bool = True, compact_every: int = 50) -> DataFrame:
     """Per product key: meanRating, countRating, review_rows, kept current
     as reviews stream in.  Every row counts once, however late; the state
@@ -68,7 +68,7 @@ def review_day(unix_seconds: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(unix_seconds / 86400).cast("int"))
 
 
-def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: int | None = 100,
                                once: bool = True, allowed_lateness: str | None = None,
                                compact_every: int = 50) -> DataFrame:
     """Per review day: rows, ratings and mean rating, updated as late rows
@@ -108,7 +108,7 @@ def row_fingerprint(df: DataFrame) -> F.Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def review_dedup_stream(spark: SparkSession, data_dir: str, max_files: int | None = 1,
+def review_dedup_stream(spark: SparkSession, data_dir: str, max_files: int | None = 100,
                         once: bool = True) -> DataFrame:
     """Append every distinct review row once, however late a copy arrives.
 

@@ -89,7 +89,9 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     v = F.col("_v")
     kinds = {f: _kind(F.variant_get(v, f"$.{f}", "variant")) for f in RECORD_FIELDS}
     raw = {f: F.variant_get(v, f"$.{f}", "variant") for f in RECORD_FIELDS}
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+    # A single JSON value that starts with '{' is an object; this avoids
+    # computing the schema of the whole record.
+    is_object = F.coalesce(v.isNotNull() & F.col("_t").startswith("{"), F.lit(False))
     asin_ok = (kinds["asin"] == "STRING") & (F.variant_get(v, "$.asin", "string") != "")
     fields_ok = (
         (_absent_or_null(kinds["title"]) | (kinds["title"] == "STRING"))

@@ -81,14 +81,18 @@ def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: in
     """
     source, stream = _review_source(spark, data_dir, max_files)
     days = stream.withColumn("review_date", review_day(F.col("unixReviewTime")))
+    keys = ["review_date"]
     if allowed_lateness:
+        # State is evicted only for event-time keys, so group by the one-day
+        # window of the review time as well; it names the same UTC day.
         days = (days.withColumn("review_ts", F.timestamp_seconds("unixReviewTime"))
-                .withWatermark("review_ts", allowed_lateness)
-                .withColumn("review_date", review_day(F.col("unixReviewTime"))))
-    agg = days.groupBy("review_date").agg(
+                .withWatermark("review_ts", allowed_lateness))
+        keys = [F.window("review_ts", "1 day"), "review_date"]
+    agg = days.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("review_rows"),
         F.count("overall").alias("ratings"),
-        F.avg("overall").alias("mean_rating"))
+        F.avg("overall").alias("mean_rating")
+    ).select("review_date", "review_rows", "ratings", "mean_rating")
     return _upsert_stream(spark, "review_daily_counts", source, agg, ["review_date"],
                           DAILY_SCHEMA, once, compact_every)
 

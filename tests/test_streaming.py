@@ -73,3 +73,15 @@ def test_feed_stream_lands_every_line_once(spark, data_root, scratch_dir):
     quarantine = spark.read.parquet(posixpath.join(root, "quarantine"))
     assert records.count() + quarantine.count() == lines.count()
     assert records.select("line_id").distinct().count() == records.count()
+
+
+def test_daily_counts_with_a_watermark_keep_rows_within_lateness(spark, review_source, scratch_dir):
+    land(review_source, scratch_dir, "reviews", 3)
+    # Lateness longer than the whole review history: nothing may be dropped.
+    result = streams.review_daily_counts_stream(spark, scratch_dir, max_files=1,
+                                                allowed_lateness="10000 days")
+    day = streams.review_day(F.col("unixReviewTime"))
+    expected = review_source.groupBy(day.alias("review_date")).agg(
+        F.count(F.lit(1)).alias("review_rows"), F.count("overall").alias("ratings"),
+        F.avg("overall").alias("mean_rating"))
+    assert rows_of(result.collect()) == rows_of(expected.collect())

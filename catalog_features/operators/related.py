@@ -1,10 +1,13 @@
 """Related-product links and the prices behind them.
 
 The catalogue is a directed multigraph stored as adjacency lists.  Links
-are exploded into an edge table and joined to a per-key price aggregate,
-never to the raw catalogue: the aggregate has one row per key, so a popular
-link target meets exactly one price row however many links point at it.
-Adaptive execution splits the skewed edge partitions of such targets.
+are exploded into an edge table and joined to the usable price rows of the
+catalogue.  Both join inputs are plain shuffles on the target key, so when
+one popular product is named by a large share of all links, adaptive
+execution splits that target's partition into several tasks (the plan shows
+``SortMergeJoin(skew=true)``) instead of sending all its links to one task.
+A pre-aggregated price table would be partitioned by the key already and
+would take that option away.
 """
 
 from __future__ import annotations
@@ -29,13 +32,6 @@ def related_edges(products: DataFrame) -> DataFrame:
     )
 
 
-def target_prices(products: DataFrame) -> DataFrame:
-    """Per catalogue key: sum and number of usable prices (one per row)."""
-    return (priced_products(products.select("asin", "price"))
-            .groupBy("asin")
-            .agg(F.sum("price").alias("price_sum"), F.count(F.lit(1)).alias("price_rows")))
-
-
 def priced_edges(products: DataFrame, relation: str = "also_viewed") -> DataFrame:
     """Links of one relation joined to every usable price of the target:
     asin, position, target_asin, target_price."""
@@ -50,10 +46,11 @@ def mean_related_price(products: DataFrame, relation: str = "also_viewed") -> Da
     """Per source key: the pooled mean usable price over all links of all
     its rows (each link adds every usable price row of its target)."""
     edges = products.select("asin", F.explode(related_ids("related", relation)).alias("target_asin"))
-    prices = target_prices(products).withColumnRenamed("asin", "target_asin")
+    prices = priced_products(products.select(F.col("asin").alias("target_asin"),
+                                             F.col("price").alias("target_price")))
     return (edges.join(prices, "target_asin")
             .groupBy("asin")
-            .agg((F.sum("price_sum") / F.sum("price_rows")).alias("mean_price")))
+            .agg(F.avg("target_price").alias("mean_price")))
 
 
 def related_stats(products: DataFrame, relation: str = "also_viewed",

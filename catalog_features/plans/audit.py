@@ -146,10 +146,13 @@ def related_price_by_relation(spark: SparkSession, data_dir: str,
     edges = (products.select("asin", F.explode("related").alias("relation", "ids"))
              .where(F.col("relation").isin(*relations))
              .select("asin", "relation", F.explode("ids").alias("target_asin")))
-    prices = related.target_prices(products).withColumnRenamed("asin", "target_asin")
+    # Raw price rows keep both join inputs plain shuffles, so a hot target
+    # can be split by adaptive execution.
+    prices = catalog.priced_products(products.select(F.col("asin").alias("target_asin"),
+                                                     F.col("price").alias("target_price")))
     means = (edges.join(prices, "target_asin")
              .groupBy("asin", "relation")
-             .agg((F.sum("price_sum") / F.sum("price_rows")).alias("mean_price")))
+             .agg(F.avg("target_price").alias("mean_price")))
     per_row = rows.join(means, ["asin", "relation"], "left")
     return per_row.groupBy("relation").agg(
         F.count(F.lit(1)).alias("count_total"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import tokenize
+from ..operators import joins
 from ..operators import model as M
 from ..sources import sinks, tables
 from .features import feature_rows
@@ -102,7 +103,8 @@ FOLDS = 5
 
 
 def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_SPLIT_SEED,
-                    test_fraction: float = 0.2, folds: int = FOLDS) -> tuple[DataFrame, DataFrame]:
+                    test_fraction: float = 0.2, folds: int = FOLDS,
+                    hot_key_rows: int = joins.HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
     """Labelled review rows with product features, split into train and test.
 
     The split is drawn per review from a hash of its identifying columns
@@ -121,26 +123,31 @@ def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_
          .bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53)))
     rated = rated.withColumns({"is_test": u < test_fraction,
                                "fold": F.pmod(F.col("review_key"), F.lit(folds))})
-    # Rating sums per (product, fold) and per product, over training reviews.
+    # Rating sums per (product, fold) over training reviews, gathered into
+    # one lookup row per product (at most ``folds`` entries each).
     per_fold = (rated.where(~F.col("is_test")).groupBy("asin", "fold")
                 .agg(F.sum("overall").alias("fold_sum"), F.count(F.lit(1)).alias("fold_n")))
-    totals = per_fold.groupBy("asin").agg(F.sum("fold_sum").alias("total_sum"),
-                                          F.sum("fold_n").alias("total_n"))
+    fold_stats = per_fold.groupBy("asin").agg(
+        F.sum("fold_sum").alias("total_sum"), F.sum("fold_n").alias("total_n"),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("fold_sum", "fold_n"))))
+        .alias("by_fold"))
     feats = feature_rows(products, None).drop("meanRating", "countRating")
     one_per_key = (feats.groupBy("asin")
                    .agg(F.min(F.struct(*[c for c in feats.columns if c != "asin"])).alias("f"))
                    .select("asin", "f.*")
                    .withColumn("title_words", F.size(tokenize("unknownImputedTitle"))))
+    lookup = one_per_key.join(fold_stats, "asin", "left")
     helpful = F.when(F.get("helpful", 1) > 0, F.get("helpful", 0) / F.get("helpful", 1))
-    own_sum = F.when(~F.col("is_test"), F.coalesce("fold_sum", F.lit(0.0))).otherwise(F.lit(0.0))
-    own_n = F.when(~F.col("is_test"), F.coalesce("fold_n", F.lit(0))).otherwise(F.lit(0))
+    own = F.try_element_at("by_fold", F.col("fold"))
+    own_sum = F.when(~F.col("is_test"), F.coalesce(own["fold_sum"], F.lit(0.0))).otherwise(F.lit(0.0))
+    own_n = F.when(~F.col("is_test"), F.coalesce(own["fold_n"], F.lit(0))).otherwise(F.lit(0))
     count = F.coalesce(F.col("total_n"), F.lit(0)) - own_n
-    rows = (rated.join(one_per_key, "asin")
-            .join(per_fold, ["asin", "fold"], "left")
-            .join(totals, "asin", "left")
+    # The most reviewed products hold a large share of all reviews.
+    rows = (joins.join_lookup(rated, lookup, ["asin"], "inner", hot_key_rows)
             .withColumn("countRating", count)
             .withColumn("meanRating", F.when(count > 0, (F.col("total_sum") - own_sum) / count))
             .withColumn("helpful_share", helpful)
+            .drop("by_fold")
             .fillna(-1.0, subset=NUMERIC_FEATURES)
             .fillna("", subset=["category"]))
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))

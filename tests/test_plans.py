@@ -62,5 +62,5 @@ def test_rating_scan_reads_only_needed_columns(spark, data_dir):
 
 
 def test_price_filter_reaches_the_scan(spark, data_dir):
-    df = related.target_prices(tables.products(spark, data_dir))
+    df = related.mean_related_price(tables.products(spark, data_dir))
     assert "PushedFilters: [IsNotNull(price), GreaterThan(price,0.0)" in plan_text(df)

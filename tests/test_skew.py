@@ -78,3 +78,60 @@ def test_hot_keys_give_whole_results(spark, skew_conf):
         linked = [x for t in links for x in prices.get(t, [])]
         expected_related.append((p[0], len(links), sum(linked) / len(linked) if linked else None))
     assert rows_of(got_related.collect()) == rows_of(expected_related)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_lookup_equals_a_plain_join(spark, how):
+    from catalog_features.operators.joins import join_lookup
+    _, reviews, _, _ = skewed_catalogue(spark)
+    big = reviews.select("asin", "overall")
+    # A made-up lookup with one row per key, missing some keys.
+    lookup = big.select("asin").distinct().where("asin <> 'P7'").selectExpr("asin", "length(asin) AS n")
+    got = join_lookup(big, lookup, ["asin"], how, min_rows=100)
+    assert rows_of(got.collect()) == rows_of(big.join(lookup, ["asin"], how).collect())
+
+
+def test_end_to_end_examples_do_not_depend_on_the_hot_key_route(spark, data_root):
+    import posixpath
+    from catalog_features.plans import models
+    data_dir = posixpath.join(data_root, "sf0.001")
+    cols = ["review_key", "meanRating", "countRating", "helpful_share", "category"]
+    routes = []
+    for min_rows in (10, 10 ** 9):
+        train, test = models.review_examples(tables.products(spark, data_dir),
+                                             tables.reviews(spark, data_dir), hot_key_rows=min_rows)
+        routes.append(rows_of(train.select(*cols).unionByName(test.select(*cols)).collect()))
+    assert routes[0] == routes[1]
+
+
+def test_hot_link_target_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "32",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 200_000
+        # Made-up catalogue: every list names P0 twice, so P0 gets two thirds of all links.
+        products = spark.range(n).select(
+            F.concat(F.lit("P"), F.col("id").cast("string")).alias("asin"),
+            F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("double"))
+            .alias("price"),
+            F.create_map(F.lit("also_viewed"), F.array(
+                F.lit("P0"), F.lit("P0"), F.concat(F.lit("P"), (F.col("id") * 7 % n).cast("string"))))
+            .alias("related"))
+        means = related.mean_related_price(products)
+        means.collect()
+        final = means._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

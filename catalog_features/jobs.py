@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "review_exact_duplicates": audit.review_exact_duplicates,
     "review_dedup": audit.review_dedup,
     "reviewer_rating_stats": audit.reviewer_rating_stats,
+    "review_helpfulness_stats": audit.review_helpfulness_stats,
+    "product_rating_trend": audit.product_rating_trend,
     # Title text.
     "title_tokens": text.title_tokens,
     "title_vocabulary": text.title_vocabulary,

@@ -64,3 +64,29 @@ def category_rating_stats(rated_products: DataFrame) -> DataFrame:
          / F.nullif(F.sum("countRating"), F.lit(0))).alias("mean_rating"),
         F.avg("meanRating").alias("mean_of_means"),
     )
+
+
+def helpfulness_stats(reviews: DataFrame) -> DataFrame:
+    """Per product key: reviews, reviews with votes, helpful and total votes,
+    and the helpful share of all votes (NULL without votes).  ``helpful``
+    holds ``[helpful votes, total votes]``."""
+    helpful_votes = F.coalesce(F.get("helpful", 0), F.lit(0)).cast("long")
+    total_votes = F.coalesce(F.get("helpful", 1), F.lit(0)).cast("long")
+    return (reviews.select("asin", helpful_votes.alias("hv"), total_votes.alias("tv"))
+            .groupBy("asin")
+            .agg(F.count(F.lit(1)).alias("review_rows"),
+                 F.count_if(F.col("tv") > 0).alias("voted_reviews"),
+                 F.sum("hv").alias("helpful_votes"),
+                 F.sum("tv").alias("total_votes"))
+            .withColumn("helpful_share",
+                        F.col("helpful_votes") / F.nullif(F.col("total_votes"), F.lit(0))))
+
+
+def rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per product key and UTC review year: rows, ratings and mean rating."""
+    year = F.year(F.date_from_unix_date(F.floor(F.col("unixReviewTime") / 86400).cast("int")))
+    return (reviews.select("asin", year.alias("review_year"), "overall")
+            .groupBy("asin", "review_year")
+            .agg(F.count(F.lit(1)).alias("review_rows"),
+                 F.count("overall").alias("ratings"),
+                 F.avg("overall").alias("mean_rating")))

@@ -286,3 +286,35 @@ SELECT reviewerID, count(*)::BIGINT AS review_rows, count(overall)::BIGINT AS ra
        avg(overall) AS mean_rating, count(DISTINCT asin)::BIGINT AS products
 FROM reviews GROUP BY reviewerID
 """
+
+
+def review_helpfulness_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product key: review rows, voted reviews, helpful and total votes
+    and the helpful share, to audit the helpful-share model feature."""
+    return ratings.helpfulness_stats(tables.reviews(spark, data_dir).select("asin", "helpful"))
+
+
+REVIEW_HELPFULNESS_STATS_SQL = """
+WITH v AS (
+  SELECT asin, coalesce(helpful[1], 0)::BIGINT AS hv, coalesce(helpful[2], 0)::BIGINT AS tv
+  FROM reviews)
+SELECT asin, count(*)::BIGINT AS review_rows, count_if(tv > 0)::BIGINT AS voted_reviews,
+       sum(hv)::BIGINT AS helpful_votes, sum(tv)::BIGINT AS total_votes,
+       sum(hv) / nullif(sum(tv), 0) AS helpful_share
+FROM v GROUP BY asin
+"""
+
+
+def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product key and UTC review year: rows, ratings and mean rating,
+    to watch rating drift over time."""
+    return ratings.rating_trend(tables.reviews(spark, data_dir).select(
+        "asin", "unixReviewTime", "overall"))
+
+
+PRODUCT_RATING_TREND_SQL = """
+SELECT asin,
+       year(DATE '1970-01-01' + CAST(floor(unixReviewTime / 86400) AS INTEGER))::INTEGER AS review_year,
+       count(*)::BIGINT AS review_rows, count(overall)::BIGINT AS ratings, avg(overall) AS mean_rating
+FROM reviews GROUP BY ALL
+"""

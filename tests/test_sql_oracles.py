@@ -54,6 +54,9 @@ CASES = {
     "review_exact_duplicates": (audit.review_exact_duplicates, audit.REVIEW_EXACT_DUPLICATES_SQL),
     "review_dedup": (audit.review_dedup, audit.REVIEW_DEDUP_SQL),
     "reviewer_rating_stats": (audit.reviewer_rating_stats, audit.REVIEWER_RATING_STATS_SQL),
+    "review_helpfulness_stats": (audit.review_helpfulness_stats,
+                                 audit.REVIEW_HELPFULNESS_STATS_SQL),
+    "product_rating_trend": (audit.product_rating_trend, audit.PRODUCT_RATING_TREND_SQL),
     "title_tokens": (text.title_tokens, text.TITLE_TOKENS_SQL),
     "title_vocabulary": (text.title_vocabulary, text.TITLE_VOCABULARY_SQL),
     "category_index": (encoding.category_index, encoding.CATEGORY_INDEX_SQL),

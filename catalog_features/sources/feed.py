@@ -52,7 +52,7 @@ def _int32_map_ok(value: Column) -> Column:
     fits = F.forall(
         F.map_values(entries),
         lambda x: (F.schema_of_variant(x) == "BIGINT")
-        & F.variant_get(x, "$", "bigint").between(INT_MIN, INT_MAX))
+        & F.try_variant_get(x, "$", "bigint").between(INT_MIN, INT_MAX))
     return _kind(value).startswith("OBJECT") & entries.isNotNull() & fits
 
 
@@ -73,7 +73,8 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add ``reason`` and the typed record fields to every feed line.
 
     Fields are NULL unless the line is a valid record.  ``price_kind`` is
-    set for every line that is one JSON object.
+    set for every line that is one JSON object.  Casts that may run before
+    their type check use ``try_variant_get``, so no line can fail the job.
     """
     t = _trimmed(F.col(body))
     # Jackson stops after the first value, so "one value" is checked by
@@ -92,7 +93,7 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     # A single JSON value that starts with '{' is an object; this avoids
     # computing the schema of the whole record.
     is_object = F.coalesce(v.isNotNull() & F.col("_t").startswith("{"), F.lit(False))
-    asin_ok = (kinds["asin"] == "STRING") & (F.variant_get(v, "$.asin", "string") != "")
+    asin_ok = (kinds["asin"] == "STRING") & (F.try_variant_get(v, "$.asin", "string") != "")
     fields_ok = (
         (_absent_or_null(kinds["title"]) | (kinds["title"] == "STRING"))
         & (_absent_or_null(kinds["brand"]) | (kinds["brand"] == "STRING"))
@@ -111,8 +112,8 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
                   .when(_is_number(kinds["price"]), F.lit("number"))
                   .when(kinds["price"] == "STRING", F.lit("string"))
                   .otherwise(F.lit("other")))
-    price = (F.when(_is_number(kinds["price"]), F.variant_get(v, "$.price", "double"))
-             .when(kinds["price"] == "STRING", as_double(F.variant_get(v, "$.price", "string"))))
+    price = (F.when(_is_number(kinds["price"]), F.try_variant_get(v, "$.price", "double"))
+             .when(kinds["price"] == "STRING", as_double(F.try_variant_get(v, "$.price", "string"))))
     staged = staged.withColumns({"reason": reason, "price_kind": price_kind, "_price": price})
     valid = F.col("reason").isNull()
     maps = F.from_json(F.col("_t"), MAP_SCHEMA)

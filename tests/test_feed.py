@@ -35,6 +35,15 @@ LINES = [
     (21, '{"asin": "A21", "categories": [["a", null], null, []], "related": {"z": ["q"], "a": []}}', "ok"),
     (22, '{"asin": "A22", "brand": null, "title": null, "price": null, "extra": [1, 2]}', "ok"),
     (23, '{"asin": "A23", "price": NaN}', "not_json"),
+    (24, '{"asin": {"id": "A24"}}', "missing_asin"),
+    (25, '{"asin": "A25", "salesRank": {"Toys": 1.5}}', "bad_field"),
+    (26, '{"asin": "A26", "salesRank": null, "related": null, "categories": null}', "ok"),
+    (27, '{"asin": "A27", "related": {"also_viewed": null}}', "bad_field"),
+    (28, '{"asin": "A28", "categories": [["a"], "b"]}', "bad_field"),
+    (29, " \t \r\n", "not_json"),
+    (30, "null", "not_json"),
+    (31, '{"asin": "A31", "price": [1]}', "bad_field"),
+    (32, '{"asin": "A32", "salesRank": {}, "related": {}, "categories": []}', "ok"),
 ]
 
 
@@ -57,6 +66,8 @@ def test_parsed_values_keep_order_and_text(lines):
     assert rows[3]["price"] == 7.25
     assert rows[21]["categories"] == [["a", None], None, []]
     assert rows[22]["brand"] is None and rows[22]["price"] is None
+    assert rows[26]["salesRank"] is None and rows[26]["categories"] is None
+    assert rows[32]["salesRank"] == {} and rows[32]["related"] == {} and rows[32]["categories"] == []
 
 
 def test_map_entries_keep_stored_order(lines):
@@ -69,6 +80,12 @@ def test_map_entries_keep_stored_order(lines):
     assert got[21][1] == ["z", "a"]
 
 
+def test_price_kinds(lines):
+    kinds = {r["line_id"]: r["price_kind"] for r in feed.parse_lines(lines).collect()}
+    assert (kinds[1], kinds[2], kinds[11], kinds[22], kinds[31], kinds[4]) == \
+        ("number", "string", "absent", "null", "other", None)
+
+
 def test_every_line_lands_once(lines):
     parsed = feed.parse_lines(lines)
     valid = feed.valid_records(parsed).count()

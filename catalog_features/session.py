@@ -56,10 +56,15 @@ def result_root(spark: SparkSession) -> str:
     return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "catalog_features")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` (local, HDFS, object store) and the path."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..session import plan_fingerprint, result_root
+from ..session import file_system, plan_fingerprint, result_root
 
 
 def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | None = None) -> str:
@@ -25,18 +25,13 @@ def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | N
     return posixpath.join(result_root(spark), "streams", f"{job}-{key}")
 
 
-def _file_system(spark: SparkSession, path: str):
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
 def _has_batches(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _file_system(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath) and len(fs.listStatus(hpath)) > 0
 
 
@@ -83,7 +78,7 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
     """Batch ids of ``table`` whose write finished (a _SUCCESS marker)."""
-    fs, hpath = _file_system(spark, table)
+    fs, hpath = file_system(spark, table)
     if not fs.exists(hpath):
         return []
     ids = []

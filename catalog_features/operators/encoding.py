@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import OneHotEncoder, PCA, PCAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -90,11 +91,20 @@ def fit_encoding(categories: DataFrame, col: str = "category") -> CategoryEncodi
 
 def fit_pca(vectors: DataFrame, k: int, components: int = COMPONENTS,
             input_col: str = "one_hot_vec", output_col: str = "pca_vec") -> PCAModel:
-    """Principal components of the one-hot vectors (not centred when applied)."""
+    """Principal components of the one-hot vectors (not centred when applied).
+
+    The fit makes several passes over its input (size, column summary,
+    Gramian); the sparse vectors are persisted for them so the scan, index
+    and join run once.
+    """
     if k < components:
         raise ValueError(f"{components} principal components need at least {components} "
                          f"categories; found {k}")
-    return PCA(k=components, inputCol=input_col, outputCol=output_col).fit(vectors)
+    cached = vectors.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return PCA(k=components, inputCol=input_col, outputCol=output_col).fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def mean_vectors(projected: DataFrame) -> DataFrame:

@@ -118,3 +118,20 @@ def test_latest_version_and_upsert(spark):
     assert rows == [("P1", "new", "u0", True), ("P2", "t2", "u2", False), ("P9", "fresh", None, True)]
     again = feed_ops.upsert(merged.drop("updated_at").withColumn("brand", F.col("brand")), latest)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_upsert_laws_on_the_feed_table(spark, data_root):
+    import posixpath
+    from .conftest import rows_of
+    data_dir = posixpath.join(data_root, "sf0.01")
+    products = tables.products(spark, data_dir)
+    valid = feed.valid_records(feed.parse_lines(tables.feed_lines(spark, data_dir)))
+    latest = feed_ops.latest_versions(valid)
+    merged = feed_ops.upsert(products, latest)
+    again = feed_ops.upsert(merged.drop("updated_at"), latest)
+    assert rows_of(again.collect()) == rows_of(merged.collect())
+    keys = {r[0] for r in merged.select("asin").distinct().collect()}
+    expected = {r[0] for r in products.select("asin").union(valid.select("asin")).distinct().collect()}
+    assert keys == expected
+    per_feed_key = merged.join(latest.select("asin"), "asin", "left_semi").groupBy("asin").count()
+    assert per_feed_key.where("count > 1").count() == 0

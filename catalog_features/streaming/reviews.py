@@ -100,15 +100,22 @@ def review_daily_counts_stream(spark: SparkSession, data_dir: str, max_files: in
 def row_fingerprint(df: DataFrame) -> F.Column:
     """SHA-256 of a canonical JSON form of the whole row.
 
-    NULL fields are written out, timestamps keep microseconds and -0.0 is
-    folded into 0.0, so two rows share a fingerprint exactly when all their
-    columns are equal (up to SHA-256 collisions).  Keying deduplication
+    NULL fields are written out, timestamps become microseconds since the
+    epoch (independent of the session time zone) and -0.0 is folded into
+    0.0, so two rows share a fingerprint exactly when all their columns are
+    equal (up to SHA-256 collisions), in any session.  Keying deduplication
     state on 32 bytes instead of the full row keeps the state small.
     """
-    canon = [(F.col(c) + F.lit(0.0)).alias(c) if isinstance(df.schema[c].dataType, T.DoubleType)
-             else F.col(c) for c in df.columns]
-    text = F.to_json(F.struct(*canon), {"ignoreNullFields": "false",
-                                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    def canonical(field: T.StructField) -> F.Column:
+        c = F.col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            c = c + F.lit(0.0)
+        elif isinstance(field.dataType, T.TimestampType):
+            c = F.unix_micros(c)
+        return c.alias(field.name)
+
+    text = F.to_json(F.struct(*[canonical(f) for f in df.schema.fields]),
+                     {"ignoreNullFields": "false"})
     return F.unhex(F.sha2(text, 256))
 
 

@@ -85,3 +85,15 @@ def test_daily_counts_with_a_watermark_keep_rows_within_lateness(spark, review_s
         F.count(F.lit(1)).alias("review_rows"), F.count("overall").alias("ratings"),
         F.avg("overall").alias("mean_rating"))
     assert rows_of(result.collect()) == rows_of(expected.collect())
+
+
+def test_row_fingerprint_ignores_the_session_time_zone(spark, review_source):
+    rows = review_source.limit(50)
+    prints = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            prints.append(sorted(r[0] for r in rows.select(streams.row_fingerprint(rows)).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert prints[0] == prints[1]

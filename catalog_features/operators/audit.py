@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .joins import join_lookup
+
 STRING_COLUMNS = ("asin", "title", "imUrl", "brand", "description")
 NESTED_COLUMNS = ("categories", "salesRank", "related")
 PROFILED_COLUMNS = ("asin", "title", "price", "imUrl", "brand", "categories", "salesRank",
@@ -62,7 +64,7 @@ def duplicate_keys(products: DataFrame) -> DataFrame:
     """
     repeated = (products.groupBy("asin").agg(F.count(F.lit(1)).alias("product_rows"))
                 .where(F.col("product_rows") >= 2))
-    rows = products.join(repeated.select("asin"), "asin", "left_semi")
+    rows = join_lookup(products, repeated.select("asin"), ["asin"], "inner")
     versions = (rows.groupBy("asin", version_key(rows).alias("version"))
                 .agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("asin").agg(F.count(F.lit(1)).alias("distinct_versions")))

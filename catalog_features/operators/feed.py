@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import join_lookup
+
 RECORD_COLUMNS = ["title", "price", "brand", "categories", "salesRank", "related"]
 
 
@@ -41,7 +43,7 @@ def upsert(products: DataFrame, latest: DataFrame) -> DataFrame:
     rows to replace; only the latter are grouped.
     """
     feed_side = latest.select("asin", F.struct(*RECORD_COLUMNS, "received_at").alias("new"))
-    joined = products.join(feed_side, "asin", "full")
+    joined = join_lookup(products, feed_side, ["asin"], "full")
     unchanged = (joined.where(F.col("new").isNull())
                  .withColumn("updated_at", F.lit(None).cast("timestamp"))
                  .select(*UPSERT_COLUMNS))

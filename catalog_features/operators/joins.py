@@ -6,6 +6,9 @@ partitioned by the key (one row per key), every row of a hot key would
 meet it in a single task.  ``join_lookup`` routes hot keys through a
 broadcast join instead: the set of hot keys is bounded by construction (at
 most rows / ``min_rows`` keys), and so is the part of the lookup they need.
+Any key may be hot - a product named by a third of all reviews, or one
+catalogue key repeated on a third of the rows - so every join of a table
+to a per-key aggregate goes through here.
 """
 
 from __future__ import annotations
@@ -17,22 +20,26 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 1_000_000
 
 
-def hot_keys(big: DataFrame, keys: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_keys(big: DataFrame, keys: list[str], min_rows: int | None = None) -> DataFrame:
     """Keys with at least ``min_rows`` rows: at most count(big) / min_rows."""
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") >= min_rows).select(*keys))
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",
-                min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                min_rows: int | None = None) -> DataFrame:
     """Join ``big`` to ``lookup`` (one row per key) with hot keys split off.
 
     Rows of hot keys join a broadcast of their few lookup rows on the map
     side; all other rows take the ordinary shuffle join.  The result equals
-    ``big.join(lookup, keys, how)`` for ``how`` in inner and left.
+    ``big.join(lookup, keys, how)`` for ``how`` in inner, left and full (for
+    a full join, lookup rows of hot keys always find their big rows).
     """
     hot = F.broadcast(hot_keys(big.select(*keys), keys, min_rows))
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = big.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    cold_part = big.join(hot, keys, "left_anti").join(lookup, keys, how)
+    hot_how = "left" if how == "full" else how
+    hot_part = big.join(hot, keys, "left_semi").join(hot_lookup, keys, hot_how)
+    cold_lookup = lookup.join(hot, keys, "left_anti") if how == "full" else lookup
+    cold_part = big.join(hot, keys, "left_anti").join(cold_lookup, keys, how)
     return hot_part.unionByName(cold_part)

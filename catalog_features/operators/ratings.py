@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .joins import join_lookup
+
 
 def rating_stats(reviews: DataFrame, key: str = "asin", rating: str = "overall") -> DataFrame:
     """Per key: meanRating, countRating (non-NULL ratings) and review_rows."""
@@ -27,7 +29,7 @@ def with_ratings(products: DataFrame, reviews: DataFrame, key: str = "asin") ->
     rating get countRating 0.  Reviews of unknown products drop out.
     """
     stats = rating_stats(reviews.select(key, "overall"), key).drop("review_rows")
-    return products.join(stats, key, "left")
+    return join_lookup(products, stats, [key], "left")
 
 
 def reviewer_stats(reviews: DataFrame) -> DataFrame:
@@ -51,7 +53,8 @@ def orphan_reviews(reviews: DataFrame, products: DataFrame, key: str = "asin") -
         F.count(F.lit(1)).alias("review_rows"),
         F.count("overall").alias("ratings"),
     )
-    return per_key.join(products.select(key), key, "left_anti")
+    # Distinct catalogue keys: repeats of a key collapse map-side first.
+    return per_key.join(products.select(key).distinct(), key, "left_anti")
 
 
 def category_rating_stats(rated_products: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from ..functions.columns import related_count, related_ids
 from .catalog import priced_products
+from .joins import join_lookup
 
 RELATIONS = ("also_bought", "also_viewed", "bought_together", "buy_after_viewing")
 
@@ -60,7 +61,7 @@ def related_stats(products: DataFrame, relation: str = "also_viewed",
     rows = products.select(
         "asin", related_count(related_ids("related", relation)).alias(count_name))
     means = mean_related_price(products, relation).withColumnRenamed("mean_price", mean_name)
-    return rows.join(means, "asin", "left")
+    return join_lookup(rows, means, ["asin"], "left")
 
 
 def top_link_targets(products: DataFrame, relation: str = "also_viewed", k: int = 100) -> DataFrame:

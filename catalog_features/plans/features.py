@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import impute_text, primary_category, related_count, related_ids
-from ..operators import catalog, impute, ratings, related
+from ..operators import catalog, impute, joins, ratings, related
 from ..sources import sinks, tables
 from .reports import CATALOG_FLAT_SQL, IMPUTED_SQL, related_stats_sql
 
@@ -160,8 +160,8 @@ def feature_rows(products: DataFrame, reviews: DataFrame | None) -> DataFrame:
                                   "countRating": F.lit(None).cast("long")})
     else:
         stats = ratings.rating_stats(reviews.select("asin", "overall")).drop("review_rows")
-        rated = base.join(stats, "asin", "left")
-    return (rated.join(means, "asin", "left")
+        rated = joins.join_lookup(base, stats, ["asin"], "left")
+    return (joins.join_lookup(rated, means, ["asin"], "left")
             .select("asin", "meanRating", "countRating", "category", "bestSalesCategory",
                     "bestSalesRank", "countAlsoViewed", "meanPriceAlsoViewed",
                     "meanImputedPrice", "medianImputedPrice", "unknownImputedTitle"))

@@ -104,7 +104,7 @@ FOLDS = 5
 
 def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_SPLIT_SEED,
                     test_fraction: float = 0.2, folds: int = FOLDS,
-                    hot_key_rows: int = joins.HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
+                    hot_key_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Labelled review rows with product features, split into train and test.
 
     The split is drawn per review from a hash of its identifying columns

@@ -93,3 +93,20 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     expected = duck(data_dir).sql(sql)
     assert result.columns == expected.columns
     assert rows_of(result.collect()) == rows_of(expected.fetchall())
+
+
+HOT_ROUTE = ["rating_report", "product_rating_stats", "category_rating_stats",
+             "related_price_report", "product_also_viewed_stats", "product_feature_table",
+             "duplicate_product_keys", "orphan_review_asins", "catalog_feed_upsert"]
+
+
+@pytest.mark.parametrize("name", HOT_ROUTE)
+def test_hot_key_route_gives_the_same_answer(spark, data_root, monkeypatch, name):
+    from catalog_features.operators import joins
+    # Every key with two or more rows takes the broadcast route.
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    job, sql = CASES[name]
+    data_dir = posixpath.join(data_root, "odd")
+    result = job(spark, data_dir)
+    expected = duck(data_dir).sql(sql)
+    assert rows_of(result.collect()) == rows_of(expected.fetchall())

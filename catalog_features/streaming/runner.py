@@ -13,14 +13,21 @@ from pyspark.sql.types import StructType
 from ..session import file_system, plan_fingerprint, result_root
 
 
+# Version of the sink layout (update batches, snapshots, file sink), which
+# the query plan does not show; raising it starts every stream afresh.
+SINK_LAYOUT_VERSION = 3
+
+
 def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | None = None) -> str:
     """Folder holding a stream's checkpoint and output.
 
-    It is keyed by the source and, when given, by the query's plan: a
-    changed query starts from a fresh checkpoint instead of resuming state
-    it cannot read, while a rerun of the same query resumes.
+    It is keyed by the source, the sink layout and, when given, the query's
+    plan: a changed query starts from a fresh checkpoint instead of resuming
+    state it cannot read, while a rerun of the same query resumes.
     """
-    ident = source if query is None else source + "\n" + plan_fingerprint(query)
+    ident = f"{SINK_LAYOUT_VERSION}\n{source}"
+    if query is not None:
+        ident += "\n" + plan_fingerprint(query)
     key = hashlib.sha1(ident.encode()).hexdigest()[:12]
     return posixpath.join(result_root(spark), "streams", f"{job}-{key}")
 

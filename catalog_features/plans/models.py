@@ -105,7 +105,16 @@ FOLDS = 5
 def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_SPLIT_SEED,
                     test_fraction: float = 0.2, folds: int = FOLDS,
                     hot_key_rows: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Labelled review rows with product features, split into train and test.
+    """Labelled review rows with product features, split into train and test
+    (see ``review_example_rows``)."""
+    rows = review_example_rows(products, reviews, seed, test_fraction, folds, hot_key_rows)
+    return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+
+
+def review_example_rows(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_SPLIT_SEED,
+                        test_fraction: float = 0.2, folds: int = FOLDS,
+                        hot_key_rows: int | None = None) -> DataFrame:
+    """Labelled review rows with product features and an ``is_test`` flag.
 
     The split is drawn per review from a hash of its identifying columns
     (kept as ``review_key``).  Product rating features come from training
@@ -150,7 +159,7 @@ def review_examples(products: DataFrame, reviews: DataFrame, seed: int = REVIEW_
             .drop("by_fold")
             .fillna(-1.0, subset=NUMERIC_FEATURES)
             .fillna("", subset=["category"]))
-    return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    return rows
 
 
 def feature_pipeline() -> Pipeline:
@@ -170,11 +179,14 @@ def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     assemble them into vectors, choose the tree depth on a keyed holdout of
     the training reviews, and report test RMSE next to the baseline of
     predicting the mean training rating."""
-    train, test = review_examples(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
-    assembler = feature_pipeline().fit(train)
-    train_vec = assembler.transform(train).select("review_key", "overall", "features") \
+    # The examples feed the indexer fit, the training vectors and the test
+    # pass; they are built once.
+    rows = review_example_rows(tables.products(spark, data_dir), tables.reviews(spark, data_dir)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+        assembler = feature_pipeline().fit(train)
+        train_vec = assembler.transform(train).select("review_key", "overall", "features")
         fitted, scores = M.sweep(train_vec, END_TO_END_DEPTHS, key="review_key")
         best, valid_rmse = next((d, r) for d, r, b in scores if b)
         train_rows, train_mean = train_vec.agg(F.count(F.lit(1)), F.avg("overall")).first()
@@ -189,7 +201,7 @@ def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
             .alias("baseline_rmse"),
         ).first()
     finally:
-        train_vec.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(
         [tuple(report)], "train_rows long, test_rows long, best_depth int, valid_rmse double, "
                          "test_rmse double, baseline_rmse double")

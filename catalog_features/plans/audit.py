@@ -1,4 +1,22 @@
-"""Audits and grouped statistics over the catalogue and reviews."""
+"""Audits and grouped statistics over the catalogue and reviews.
+
+Shuffle and skew notes, per job:
+
+* column profile - one scan and one aggregation; the exact distinct counts
+  shuffle each profiled column's values once.
+* histograms, per-reviewer, per-category and per-rank-category statistics -
+  one aggregation each; partial aggregation absorbs hot groups.
+* medians - exact: values reduced to (value, count), range-partitioned and
+  counted per partition; approximate: bounded quantile summaries per group.
+* related price per relation - the same plan as the also-viewed profile for
+  all four relations at once (four rows per product, fixed).
+* top link targets - a partial/final count per target and a top-k that keeps
+  at most k rows per partition; catalogue presence via a broadcast of the k.
+* orphans, dangling links, duplicate keys - keys are made distinct (map-side)
+  before they meet; duplicate versions are compared only for repeated keys.
+* exact duplicates and dedup - one shuffle of whole review rows, with copies
+  collapsed map-side.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,12 @@
 """Catalogue feed jobs: parse and quarantine lines, price parsing, reject
-reasons, newest versions and the merge into the catalogue."""
+reasons, newest versions and the merge into the catalogue.
+
+Parsing is a map-only projection (strict variant parsing for validation,
+``from_json`` for order-keeping maps).  The newest version per product is
+one aggregation carrying the whole winning record; the merge writes the
+newest versions once and joins the catalogue to them through the hot-key
+split, so a product updated or repeated very often never lands in one task.
+"""
 
 from __future__ import annotations
 

@@ -1,5 +1,13 @@
 """Rating-model jobs over labelled examples, and an end-to-end model that
-builds its features from the catalogue and the reviews."""
+builds its features from the catalogue and the reviews.
+
+Trees are fitted by Spark ML (split statistics aggregated on executors).
+The holdout is a hash of each example's key and the seed, so it does not
+depend on partitioning and a lost partition is recomputed identically; its
+two parts are persisted for the whole sweep, and the depths are fitted
+concurrently so their jobs share the cluster.  The winner is scored without
+refitting.  The end-to-end examples are built once per job and persisted.
+"""
 
 from __future__ import annotations
 

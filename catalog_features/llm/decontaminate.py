@@ -10,6 +10,7 @@ Windows without a single shingle of any item can't match and are left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -80,7 +81,7 @@ class Benchmark:
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Matches as (row, item, similarity, first word), the best window of each."""
         words, bounds = word_hashes(texts)
-        for width in self.widths:
+        for width in self.widths:  # none without items
             runs = runs_of_words(words, width)
             hits = np.flatnonzero(self.maybe[runs >> np.uint64(44)])
             hits = hits[np.isin(runs[hits], self.shingles)]
@@ -117,6 +118,18 @@ class Benchmark:
         return max(((self.similarity(item, runs[s:s + length]), -int(s)) for s in starts[near]), default=(0.0, 0))
 
 
+def _parts(benchmark: DataFrame) -> Iterator[Benchmark]:
+    """The items in parts of ITEMS_PER_PASS; one empty part for an empty table."""
+    items = ((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").toLocalIterator())
+    part = list(islice(items, ITEMS_PER_PASS))
+    while True:
+        following = list(islice(items, ITEMS_PER_PASS))
+        yield Benchmark([i for i, _ in part], [text for _, text in part])
+        if not following:
+            return
+        part = following
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, n_words`` of each item found in a document.
 
@@ -126,39 +139,41 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     repeated documents each get their rows; documents without a match have none.
     One pass over the documents for every ITEMS_PER_PASS items, without a shuffle.
     """
-    types = {"doc_id": docs.schema["doc_id"].dataType, "item_id": benchmark.schema["item_id"].dataType}
-    schema = (f"doc_id {types['doc_id'].simpleString()}, item_id {types['item_id'].simpleString()}, "
-              "similarity double, first_word long, n_words long")
-    items = ((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").toLocalIterator())
-    found = None
-    while (part := list(islice(items, ITEMS_PER_PASS))) or found is None:
-        matches = _find_part(docs, part, schema)
-        found = matches if found is None else found.unionByName(matches)
-        if len(part) < ITEMS_PER_PASS:
-            break
-    return found
+    kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
+    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, n_words long"
 
+    def matches(part: Benchmark) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(part)
 
-def _find_part(docs: DataFrame, items: list[tuple], schema: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(Benchmark([i for i, _ in items], [t for _, t in items]))
-    item_type = pa.array([i for i, _ in items]).type if items else None
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bench = shared.value
+            for batch in batches:
+                for row, item, similarity, first in bench.search(batch.column("text")):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(row, 1), pa.array([bench.ids[item]]), pa.array([similarity]),
+                         pa.array([first], pa.int64()), pa.array([bench.sizes[item]], pa.int64())],
+                        ["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bench = shared.value
-        for batch in batches:
-            matches = list(bench.search(batch.column("text"))) if bench.ids else []
-            if matches:
-                rows, found, similar, first = zip(*matches, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows)), pa.array([bench.ids[i] for i in found], item_type),
-                     pa.array(similar), pa.array(first, pa.int64()), pa.array([bench.sizes[i] for i in found], pa.int64())],
-                    ["doc_id", "item_id", "similarity", "first_word", "n_words"])
+        return docs.select("doc_id", "text").mapInArrow(find, schema)
 
-    return docs.select("doc_id", "text").mapInArrow(find, schema)
+    return reduce(DataFrame.unionByName, map(matches, _parts(benchmark)))
 
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item of the benchmark."""
-    leaked = find_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose text holds no item of the benchmark, by the rule of
+    ``find_items``.  All columns stay."""
+    for part in _parts(benchmark):
+        docs = _without_part(docs, part)
+    return docs
+
+
+def _without_part(docs: DataFrame, part: Benchmark) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(part)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = np.ones(len(batch), bool)
+            keep[[match[0] for match in shared.value.search(batch.column("text"))]] = False
+            yield batch.filter(pa.array(keep))
 
+    return docs.mapInArrow(clean, docs.schema)

@@ -5,9 +5,9 @@ Trofimov) in the context of the last 0, 1, ... DEPTH bytes, and the estimates of
 all depths are mixed by how well each depth has predicted the training text.
 The result is a probability for every byte, hence a code length for every text.
 
-Counting runs over the whole training text.  Contexts that are a fair share of
-it become nodes of the tree, so the model has a bounded size; the rest of the
-text counts in the nodes above.
+Contexts that are a fair share of the training text become nodes of the tree, so
+the model has a bounded size.  Counting then runs over the whole training text;
+a byte in a rarer context counts in the longest node that fits.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from catalog_features.llm.words import word_hashes
 from catalog_features.operators.joins import join_lookup
 
 #: Longest context in bytes.
-DEPTH = 5
+DEPTH = 7
 #: A context of each length is a node if it is at least one in so many bytes.
-NODES_PER_DEPTH = 5000
+NODES_PER_DEPTH = 30_000
 #: Words counted in a broadcast table: those at least one in so many tokens.
 FREQUENT_WORDS = 200_000
 #: The fingerprint of the token that ends each text, and the row that counts texts.
@@ -53,33 +53,78 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.flatnonzero(inside)
 
 
-def count_contexts(training: DataFrame) -> DataFrame:
-    """``gram, n``: each DEPTH + 1 bytes of the training text, the last byte lowest."""
+def frequent_contexts(training: DataFrame) -> list[np.ndarray]:
+    """The contexts of each length that become nodes, sorted; at most NODES_PER_DEPTH.
+
+    A context is a number with the last byte highest.  Its rows are counted where
+    it is frequent in about a megabyte of text, so rare ones are never shuffled.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch.column("text")):
                 data, places = _joined([normalised(text)[0] for text in texts])
-                gram = np.zeros(len(places), np.int64)
-                for back in range(DEPTH, -1, -1):
-                    gram = (gram << 8) | data[places - back]
-                grams, counts = np.unique(gram, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts, pa.int64())], ["gram", "n"])
+                context = np.zeros(len(places), np.int64)
+                for back in range(1, DEPTH + 1):
+                    context = (context << 8) | data[places - back]
+                context.sort()
+                for depth in range(DEPTH + 1):
+                    own = context >> 8 * (DEPTH - depth)
+                    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                    counts = np.diff(np.append(first, len(own)))
+                    often = counts * NODES_PER_DEPTH >= len(own)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(often.sum(), depth, np.int32)), pa.array(own[first[often]]),
+                         pa.array(counts[often], pa.int64())], ["depth", "context", "n"])
+
+    counts = written(training.select("text").mapInArrow(count, "depth int, context long, n long")
+                     .groupBy("depth", "context").agg(F.sum("n").alias("n")), "contexts")
+    total = counts.where("depth = 0").agg(F.sum("n")).first()[0] or 1
+    rows = counts.where(F.col("n") * NODES_PER_DEPTH >= total).select("depth", "context").toPandas()
+    found = [np.sort(rows["context"][rows["depth"] == depth].to_numpy(np.int64)) for depth in range(DEPTH + 1)]
+    found[0] = np.zeros(1, np.int64)  # also without any text
+    for depth in range(1, DEPTH + 1):  # a node needs the node above it
+        found[depth] = found[depth][np.isin(found[depth] >> 8, found[depth - 1])]
+    return found
+
+
+def locate(child: np.ndarray, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The node of the longest known context before each place."""
+    node = np.zeros(len(places), np.int32)
+    live = np.arange(len(places))
+    for back in range(1, DEPTH + 1):
+        further = child[node[live] * 256 + data[places[live] - back]]
+        live, further = live[further >= 0], further[further >= 0]
+        node[live] = further
+    return node
+
+
+def link_nodes(contexts: list[np.ndarray]) -> np.ndarray:
+    """``child[node * 256 + byte]``: the node one byte further back, or -1."""
+    first = np.cumsum([0, *map(len, contexts)])
+    child = np.full(first[-1] * 256, -1, np.int32)
+    for depth in range(1, len(contexts)):
+        parent = first[depth - 1] + np.searchsorted(contexts[depth - 1], contexts[depth] >> 8)
+        child[parent * 256 + (contexts[depth] & 255)] = first[depth] + np.arange(len(contexts[depth]))
+    return child
 
-    return training.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def count_bytes(training: DataFrame, child: np.ndarray) -> np.ndarray:
+    """How often each byte follows in each node (node x byte), over all training text."""
+    shared = training.sparkSession.sparkContext.broadcast(child)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared.value), np.int64)
+        for batch in batches:
+            for texts in slices(batch.column("text")):
+                data, places = _joined([normalised(text)[0] for text in texts])
+                total += np.bincount(locate(shared.value, data, places) * 256 + data[places], minlength=len(total))
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(total[cells])], ["cell", "n"])
 
-def frequent_contexts(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per depth, the contexts that become nodes with the bytes that follow them:
-    (context, next byte, count), at most NODES_PER_DEPTH contexts each."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    out = []
-    for depth in range(DEPTH + 1):
-        context = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        pairs = grams.groupBy(context.alias("context"), F.col("gram").bitwiseAND(255).alias("next")).agg(F.sum("n").alias("n"))
-        sums = pairs.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") * NODES_PER_DEPTH >= total)
-        rows = pairs.join(F.broadcast(sums), "context").select("context", "next", "n").toPandas()
-        out.append(tuple(rows[name].to_numpy(np.int64) for name in ("context", "next", "n")))
-    return out
+    rows = (training.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(len(child))
+    counts[rows["cell"].to_numpy(np.int64)] = rows["n"]
+    return counts.reshape(-1, 256)
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -109,73 +154,49 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ContextTree(NamedTuple):
-    """``child[node * 256 + byte]``: the node one byte further back, or -1;
-    ``score[node * 256 + byte]``: log10 probability of the next byte."""
+    """``child`` as ``link_nodes`` makes it; ``score[node * 256 + byte]``: log10
+    probability of the next byte."""
     child: np.ndarray
     score: np.ndarray
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text."""
         data, places = _joined(texts)
-        node = np.zeros(len(places), np.int32)
-        live = np.arange(len(places))
-        for back in range(1, DEPTH + 1):
-            further = self.child[node[live] * 256 + data[places[live] - back]]
-            live, further = live[further >= 0], further[further >= 0]
-            node[live] = further
-        values = self.score[node * 256 + data[places]]
-        owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-        return np.bincount(owner, values, len(texts))
-
-
-def build_tree(levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> ContextTree:
-    """Weigh all depths from the counts of ``frequent_contexts``."""
-    contexts = [np.unique(level[0]) for level in levels]
-    contexts[0] = np.zeros(1, np.int64)
-    first = np.cumsum([0, *map(len, contexts)])
-    child = np.full(first[-1] * 256, -1, np.int32)
-    counts = []
-    for depth, (own, (context, following, n)) in enumerate(zip(contexts, levels, strict=True)):
-        table = np.zeros((len(own), 256))
-        table[np.searchsorted(own, context), following] = n
-        counts.append(table)
-        if depth:
-            shorter = own & ((1 << 8 * (depth - 1)) - 1)
-            parent = first[depth - 1] + np.searchsorted(contexts[depth - 1], shorter)
-            child[parent * 256 + (own >> 8 * (depth - 1))] = first[depth] + np.arange(len(own))
+        values = self.score[locate(self.child, data, places) * 256 + data[places]]
+        return np.bincount(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), values, len(texts))
+
+
+def build_tree(contexts: list[np.ndarray], child: np.ndarray, counts: np.ndarray) -> ContextTree:
+    """Weigh all depths; ``counts`` has each byte in the longest node that fits."""
+    ended = np.split(counts, np.cumsum([len(own) for own in contexts])[:-1])
+    parents = [None, *(np.searchsorted(contexts[d - 1], contexts[d] >> 8) for d in range(1, len(contexts)))]
+    counts = [level.copy() for level in ended]
+    for depth in range(len(contexts) - 1, 0, -1):
+        np.add.at(counts[depth - 1], parents[depth], counts[depth])
 
     # From the longest contexts up: evidence of each node alone, and of its subtree.
-    alone, rest, share = [None] * len(levels), [None] * len(levels), [None] * len(levels)
-    below = None
-    for depth in range(len(levels) - 1, -1, -1):
+    depths = len(contexts)
+    alone, rest, share, below = [None] * depths, [None] * depths, [None] * depths, None
+    for depth in range(depths - 1, -1, -1):
         zeros, ones = _decisions(counts[depth])
-        alone[depth] = (ones + 0.5) / (zeros + ones + 1)
-        own = _log_evidence(zeros, ones)
-        if depth == len(levels) - 1:
-            rest[depth], share[depth], mixed = alone[depth], np.ones_like(own), own
+        alone[depth], own = (ones + 0.5) / (zeros + ones + 1), _log_evidence(zeros, ones)
+        zeros, ones = _decisions(ended[depth])
+        rest[depth], split = (ones + 0.5) / (zeros + ones + 1), _log_evidence(zeros, ones)
+        if depth == depths - 1:
+            share[depth], below = np.ones_like(own), own
         else:
-            longer = contexts[depth + 1]
-            parent = np.searchsorted(contexts[depth], longer & ((1 << 8 * depth) - 1))
-            left, split = counts[depth].copy(), np.zeros_like(own)
-            np.subtract.at(left, parent, counts[depth + 1])
-            np.add.at(split, parent, below)
-            zeros, ones = _decisions(np.maximum(left, 0))
-            rest[depth] = (ones + 0.5) / (zeros + ones + 1)
-            split += _log_evidence(zeros, ones)
-            mixed = np.logaddexp(own, split) - np.log(2)
-            share[depth] = np.exp(own - np.log(2) - mixed)
-        below = mixed
+            np.add.at(split, parents[depth + 1], below)
+            below = np.logaddexp(own, split) - np.log(2)
+            share[depth] = np.exp(own - np.log(2) - below)
 
     # From the root down: the mixture along the path that ends in each node.
     score, above, weight = [], np.zeros((1, 256)), np.ones((1, 256))
-    for depth, own in enumerate(contexts):
+    for depth in range(depths):
         if depth:
-            parent = np.searchsorted(contexts[depth - 1], own & ((1 << 8 * (depth - 1)) - 1))
-            above, weight = above[parent], weight[parent]
-        here = above + weight * share[depth] * alone[depth]
-        left = weight * (1 - share[depth])
-        score.append(_byte_scores(here + left * rest[depth]))
-        above, weight = here, left
+            above, weight = above[parents[depth]], weight[parents[depth]]
+        above = above + weight * share[depth] * alone[depth]
+        weight = weight * (1 - share[depth])
+        score.append(_byte_scores(above + weight * rest[depth]))
     return ContextTree(child, np.concatenate(score).ravel())
 
 
@@ -192,7 +213,9 @@ def _byte_scores(ones: np.ndarray) -> np.ndarray:
 
 def train(training: DataFrame) -> ContextTree:
     """A tree from all whole texts of ``training(text)``; null counts as empty."""
-    return build_tree(frequent_contexts(written(count_contexts(training), "contexts")))
+    contexts = frequent_contexts(training)
+    child = link_nodes(contexts)
+    return build_tree(contexts, child, count_bytes(training, child))
 
 
 def count_words(training: DataFrame) -> DataFrame:

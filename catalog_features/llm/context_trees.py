@@ -145,8 +145,8 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones of the 255 binary decisions (1 to 255) behind counts of bytes."""
     zeros, ones = np.zeros(counts.shape), np.zeros(counts.shape)
     below = counts.astype(float)
-    for bit in range(8):
-        pairs = below.reshape(len(counts), -1, 2)
+    for _ in range(8):
+        pairs = below.reshape(len(counts), below.shape[1] // 2, 2)
         first = pairs.shape[1]  # decisions of one level are numbered from here
         zeros[:, first:2 * first], ones[:, first:2 * first] = pairs[:, :, 0], pairs[:, :, 1]
         below = pairs.sum(axis=2)

@@ -16,6 +16,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 
 from catalog_features.llm.words import SHINGLE_WORDS, runs_of_words, word_hashes
 
@@ -141,6 +142,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, n_words long"
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
 
     def matches(part: Benchmark) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(part)
@@ -150,7 +152,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for row, item, similarity, first in bench.search(batch.column("text")):
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(row, 1), pa.array([bench.ids[item]]), pa.array([similarity]),
+                        [batch.column("doc_id").slice(row, 1), pa.array([bench.ids[item]], item_type), pa.array([similarity]),
                          pa.array([first], pa.int64()), pa.array([bench.sizes[item]], pa.int64())],
                         ["doc_id", "item_id", "similarity", "first_word", "n_words"])
 

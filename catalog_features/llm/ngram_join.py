@@ -147,11 +147,11 @@ def shared_lists(docs: DataFrame, boundary: int, frequent: tuple[np.ndarray, np.
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "class_id"])
 
     in_list = Window.partitionBy("key").orderBy("class_id")
-    before, after = F.lag("class_id").over(in_list), F.lead("class_id").over(in_list)
+    smallest = F.min("class_id").over(in_list.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     # Of repeated rows, the last one counts.
     return (docs.select("text").mapInArrow(post, "key long, class_id long")
-            .withColumn("before", before).withColumn("after", after)
-            .where((F.col("after").isNull() & (F.col("before") != F.col("class_id"))) | (F.col("after") != F.col("class_id")))
+            .withColumn("smallest", smallest).withColumn("after", F.lead("class_id").over(in_list))
+            .where((F.col("after").isNull() & (F.col("smallest") != F.col("class_id"))) | (F.col("after") != F.col("class_id")))
             .select("key", "class_id"))
 
 

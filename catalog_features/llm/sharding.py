@@ -16,9 +16,11 @@ from pyspark.sql.window import Window
 from catalog_features.llm.storage import written
 
 #: Rounds of moves, and places beyond the mean that a shard may fill meanwhile (1/8).
-ROUNDS, SLACK = 4, 8
+ROUNDS, SLACK = 6, 8
 #: Slices of a shard that are numbered separately, so no task sorts a whole shard.
 SLICES = 1024
+#: Groups up to this size are kept side by side when places are numbered.
+LARGE_GROUP = 10_000
 
 
 def _share(*columns: Column | str) -> Column:
@@ -39,7 +41,9 @@ def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
         by_group = members.groupBy("link").agg(
             F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("goal"), F.sum("n").alias("size"),
             F.max("n").alias("there")).where(F.col("size") > F.col("there"))
-        wishes = by_group.join(F.broadcast(_free_places(placed, shards, most)), F.col("goal") == F.col("to"))
+        # A group too large for the places left stays where it is.
+        wishes = (by_group.join(F.broadcast(_free_places(placed, shards, most)), F.col("goal") == F.col("to"))
+                  .where(F.col("size") - F.col("there") <= F.col("free")))
         asked = wishes.groupBy("goal").agg(F.sum(F.col("size") - F.col("there")).alias("asked"))
         # Whole groups are let in, as many as the free places hold on average.
         moving = (wishes.join(F.broadcast(asked), "goal")
@@ -60,12 +64,12 @@ def _free_places(placed: DataFrame, shards: int, most: int) -> DataFrame:
 
 def number_rows(rows: DataFrame, group: str, first: Column) -> DataFrame:
     """``rows`` with ``place``, gapless from 0 within each ``group``; rows with a
-    smaller ``first`` (0 or 1) come first.  ``row_key`` spreads a group over tasks."""
-    sliced = rows.withColumn("_slice", first * SLICES + F.pmod(F.xxhash64("row_key", F.lit("slice")), F.lit(SLICES)))
+    smaller ``first`` (0 or 1) come first, rows of one ``_near`` together."""
+    sliced = rows.withColumn("_slice", first * SLICES + F.pmod("_near", F.lit(SLICES)))
     sizes = sliced.groupBy(group, "_slice").agg(F.count("*").alias("_n"))
     # At most 2 * SLICES rows per group.
     before = sizes.withColumn("_before", F.sum("_n").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_n"))
-    within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("row_key"))
+    within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_near", "row_key"))
     return (sliced.withColumn("_at", within).join(F.broadcast(before.drop("_n")), [group, "_slice"])
             .withColumn("place", F.col("_before") + F.col("_at") - 1).drop("_slice", "_at", "_before"))
 
@@ -81,7 +85,10 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     """
     placed = propagate(rows, shards)
     linked = placed.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("_n")).where("_n > 1")
-    flagged = placed.join(linked, "link", "left").withColumn("_single", F.col("_n").isNull().cast("int")).drop("_n")
+    flagged = placed.join(linked, "link", "left").withColumn("_single", F.col("_n").isNull().cast("int"))
+    # Members of a group stay side by side, unless it is too large for one task.
+    near = F.when(F.col("_n") <= LARGE_GROUP, F.xxhash64("link")).otherwise(F.xxhash64("row_key", F.lit("near")))
+    flagged = flagged.withColumn("_near", near).drop("_n")
     numbered = written(number_rows(flagged, "shard", F.col("_single")).drop("_single"), "slots")
     total = numbered.count()
     quota = F.when(F.col("shard") < total % shards, total // shards + 1).otherwise(total // shards)
@@ -96,7 +103,7 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     filled = (over.drop("shard", "_all").join(F.broadcast(gaps), (F.col("place") < F.col("end"))
                                               & (F.col("place") >= F.col("end") - F.col("gap")))
               .withColumn("slot", F.col("place") - F.col("end") + F.col("gap") + F.col("taken")))
-    return stay.unionByName(filled.select(*stay.columns))
+    return stay.unionByName(filled.select(*stay.columns)).drop("_near")
 
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:

@@ -4,8 +4,8 @@ Adaptive execution splits a skewed sort-merge join only when both inputs
 are plain shuffles.  When the small side is an aggregate already
 partitioned by the key (one row per key), every row of a hot key would
 meet it in a single task.  ``join_lookup`` routes hot keys through a
-broadcast join instead: the set of hot keys is bounded by construction (at
-most rows / ``min_rows`` keys), and so is the part of the lookup they need.
+broadcast join instead: there are never more than ``MAX_HOT_KEYS`` hot keys,
+which bounds the part of the lookup that is broadcast.
 Any key may be hot - a product named by a third of all reviews, or one
 catalogue key repeated on a third of the rows - so every join of a table
 to a per-key aggregate goes through here.
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 # A key with at least this many rows on the big side is joined by broadcast.
 HOT_KEY_ROWS = 1_000_000
+# And at least this share of all rows, so there are never more hot keys.
+MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(big: DataFrame, keys: list[str], min_rows: int | None = None) -> DataFrame:
-    """Keys with at least ``min_rows`` rows: at most count(big) / min_rows."""
+    """Keys with at least ``min_rows`` rows and one in MAX_HOT_KEYS of all rows."""
     min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
     return (big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= min_rows).select(*keys))
+            .where(F.col("_rows") >= min_rows)
+            .join(F.broadcast(big.agg(F.count(F.lit(1)).alias("_total"))),
+                  F.col("_rows") * MAX_HOT_KEYS >= F.col("_total")).select(*keys))
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner",

@@ -19,40 +19,39 @@ def approx_lower_median(col: Column | str, accuracy: int = DEFAULT_ACCURACY) ->
 
     The summary is bounded in size (O(accuracy) per group and per partial
     aggregate), so it is safe on hot groups.  NaN is mapped to +inf for the
-    summary, which orders it last, and mapped back afterwards.
+    summary, which orders it last; it is the median where the rank lies
+    beyond all other values.
     """
     c = F.col(col) if isinstance(col, str) else col
     summarised = F.when(F.isnan(c), F.lit(float("inf"))).otherwise(c)
     value = F.percentile_approx(summarised, 0.5, accuracy)
-    has_nan = F.max(F.isnan(c).cast("int")) == 1
-    has_inf = F.max((c == float("inf")).cast("int")) == 1
-    return F.when((value == float("inf")) & has_nan & ~has_inf, F.lit(float("nan"))).otherwise(value)
+    numbers = F.count_if(c.isNotNull() & ~F.isnan(c))
+    return F.when(2 * numbers < F.count(c), F.lit(float("nan"))).otherwise(value)
 
 
 def exact_lower_median(df: DataFrame, col: str, partitions: int | None = None) -> DataFrame:
     """Exact lower median: one row (n_prices, median_price), no row for n = 0.
 
-    Values are reduced to (value, multiplicity), range-partitioned in
-    ascending order (NaN last) and counted cumulatively inside each
-    partition; a per-partition total (one row per partition) supplies each
-    partition's offset.  No task ever sees more than one range of values.
+    Approximate quantiles cut the values into fixed ranges.  Counting each
+    range shows which one holds the median, and only its values are ranked, so
+    no task ever sees more than one range.
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("m"))
-    ranged = (values.repartitionByRange(partitions, F.col(col).asc())
-              .withColumn("pid", F.spark_partition_id()))
-    totals = ranged.groupBy("pid").agg(F.sum("m").alias("pm"))
-    # One row per partition.
-    offsets = totals.select(
-        "pid",
-        F.coalesce(F.sum("pm").over(Window.orderBy("pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("offset"),
-        F.sum("pm").over(Window.partitionBy()).alias("n"))
-    running = Window.partitionBy("pid").orderBy(F.col(col).asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = (ranged.join(F.broadcast(offsets), "pid")
-              .withColumn("upto", F.col("offset") + F.sum("m").over(running)))
-    target = F.ceil(F.col("n") / 2)
-    hit = ranked.where((F.col("upto") - F.col("m") < target) & (F.col("upto") >= target))
-    return hit.select(F.col("n").alias("n_prices"), F.col(col).alias("median_price"))
+    shares = [i / partitions for i in range(1, partitions)] or [0.5]
+    cuts = values.where(~F.isnan(col)).agg(F.percentile_approx(col, shares, DEFAULT_ACCURACY)).first()[0] or []
+    bounds = F.array(*map(F.lit, sorted(set(cuts)))).cast("array<double>")
+    ranged = values.withColumn("range", F.size(F.filter(bounds, lambda bound: bound <= F.col(col))))
+    counts = sorted(tuple(row) for row in ranged.groupBy("range").agg(F.sum("m")).collect())
+    n = sum(count for _, count in counts)
+    target, before, found = -(-n // 2), 0, -1
+    for number, count in counts:
+        if before < target <= before + count:
+            found = number
+            break
+        before += count
+    upto = F.sum("m").over(Window.orderBy(F.col(col).asc())) + before
+    return (ranged.where(F.col("range") == found).withColumn("upto", upto)
+            .where((F.col("upto") - F.col("m") < target) & (F.col("upto") >= target))
+            .select(F.lit(n).cast("long").alias("n_prices"), F.col(col).alias("median_price")))

@@ -47,11 +47,23 @@ def mean_related_price(products: DataFrame, relation: str = "also_viewed") -> Da
     """Per source key: the pooled mean usable price over all links of all
     its rows (each link adds every usable price row of its target)."""
     edges = products.select("asin", F.explode(related_ids("related", relation)).alias("target_asin"))
-    prices = priced_products(products.select(F.col("asin").alias("target_asin"),
-                                             F.col("price").alias("target_price")))
-    return (edges.join(prices, "target_asin")
-            .groupBy("asin")
-            .agg(F.avg("target_price").alias("mean_price")))
+    return mean_target_price(edges, products, ["asin"])
+
+
+def mean_target_price(edges: DataFrame, products: DataFrame, keys: list[str]) -> DataFrame:
+    """The mean usable price behind the links of each group: ``keys``, mean_price.
+
+    Prices are summed per target first, so a link meets one row however often
+    its target is repeated in the catalogue.
+    """
+    return (join_lookup(edges, target_price_sums(products), ["target_asin"]).groupBy(*keys)
+            .agg((F.sum("total") / F.sum("n")).alias("mean_price")))
+
+
+def target_price_sums(products: DataFrame) -> DataFrame:
+    """Per key with usable prices: target_asin, their total and number."""
+    prices = priced_products(products.select(F.col("asin").alias("target_asin"), F.col("price").alias("target_price")))
+    return prices.groupBy("target_asin").agg(F.sum("target_price").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
 def related_stats(products: DataFrame, relation: str = "also_viewed",

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.columns import impute_text, tokenize
-from ..session import path_exists, plan_fingerprint, result_root
+from ..session import file_versions, path_exists, plan_fingerprint, result_root
 
 VECTOR_SIZE = 16
 MIN_COUNT = 100
@@ -47,6 +47,11 @@ def vocabulary(tokens: DataFrame, min_count: int = MIN_COUNT, col: str = "tokens
             .where(F.col("occurrences") >= min_count))
 
 
+def training_partitions(input_bytes: int) -> int:
+    """One more training partition for every gigabyte of input, from PARTITIONS on."""
+    return PARTITIONS + input_bytes // (1 << 30)
+
+
 def word2vec(seed: int = SEED, size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
              partitions: int = PARTITIONS, input_col: str = "tokens",
              output_col: str = "title_vector") -> Word2Vec:
@@ -58,7 +63,7 @@ def word2vec(seed: int = SEED, size: int = VECTOR_SIZE, min_count: int = MIN_COU
 
 def _model_path(spark: SparkSession, tokens: DataFrame, estimator: Word2Vec) -> str:
     params = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items())
-    ident = repr((sorted(tokens.inputFiles()), plan_fingerprint(tokens), params)).encode()
+    ident = repr((file_versions(spark, tokens.inputFiles()), plan_fingerprint(tokens), params)).encode()
     return posixpath.join(result_root(spark), "models",
                           "word2vec-" + hashlib.sha1(ident).hexdigest()[:16])
 
@@ -67,12 +72,15 @@ def fit_word_vectors(tokens: DataFrame, estimator: Word2Vec | None = None,
                      reuse: bool = True) -> Word2VecModel | None:
     """Fit (or load a saved fit of) word vectors; None for an empty vocabulary.
 
-    Fits are saved under the result folder keyed by the input files, the
+    Fits are saved under the result folder keyed by the input files (path,
+    length and modification time), the
     plan that builds the tokens and the parameters, so the vectors, the
     synonyms and the title vectors of one input all come from the same fit.
     """
-    estimator = estimator or word2vec()
     spark = tokens.sparkSession
+    if estimator is None:
+        sizes = [length for _, length, _ in file_versions(spark, tokens.inputFiles())]
+        estimator = word2vec(partitions=training_partitions(sum(sizes)))
     path = _model_path(spark, tokens, estimator)
     if reuse and path_exists(spark, posixpath.join(path, "data", "_SUCCESS")):
         return Word2VecModel.load(path)
@@ -132,9 +140,10 @@ def nearest_words(vectors: DataFrame, probes: DataFrame, k: int = TOP_K,
     n_probes = probe_vecs.count()
     chunks = max(1, math.ceil(n_probes / MAX_BROADCAST_PROBES))
     parts = []
+    place = F.row_number().over(Window.orderBy("probe_id", "probe_word"))
     for chunk in range(chunks):
-        part = probe_vecs if chunks == 1 else probe_vecs.where(
-            F.pmod(F.col("probe_id"), F.lit(chunks)) == chunk)
+        part = probe_vecs if chunks == 1 else probe_vecs.withColumn("place", place).where(
+            F.pmod("place", F.lit(chunks)) == chunk).drop("place")
         parts.append(vocab.join(F.broadcast(part), vocab["word"] != part["probe_word"]))
     pairs = parts[0]
     for p in parts[1:]:

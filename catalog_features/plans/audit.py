@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import primary_category, related_count
 from ..operators import audit, catalog, quantiles, ratings, related
+from ..operators.joins import join_lookup
 from ..sources import sinks, tables
 from .reports import CATALOG_FLAT_SQL, related_stats_sql
 
@@ -164,14 +165,8 @@ def related_price_by_relation(spark: SparkSession, data_dir: str,
     edges = (products.select("asin", F.explode("related").alias("relation", "ids"))
              .where(F.col("relation").isin(*relations))
              .select("asin", "relation", F.explode("ids").alias("target_asin")))
-    # Raw price rows keep both join inputs plain shuffles, so a hot target
-    # can be split by adaptive execution.
-    prices = catalog.priced_products(products.select(F.col("asin").alias("target_asin"),
-                                                     F.col("price").alias("target_price")))
-    means = (edges.join(prices, "target_asin")
-             .groupBy("asin", "relation")
-             .agg(F.avg("target_price").alias("mean_price")))
-    per_row = rows.join(means, ["asin", "relation"], "left")
+    means = related.mean_target_price(edges, products, ["asin", "relation"])
+    per_row = join_lookup(rows, means, ["asin", "relation"], "left")
     return per_row.groupBy("relation").agg(
         F.count(F.lit(1)).alias("count_total"),
         F.avg("mean_price").alias("mean_mean_price"),

@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state on disk: it grows with the number of keys.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 RESULT_DIR_CONF = "spark.catalog_features.resultDir"
@@ -68,6 +71,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def file_versions(spark: SparkSession, paths: list[str]) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of files, so that saved work on a
+    file that was replaced under the same name is not taken for current."""
+    uri = spark.sparkContext._jvm.java.net.URI
+    out = []
+    for path in sorted(paths):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri(path) if ":" in path else path)
+        status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+        out.append((path, status.getLen(), status.getModificationTime()))
+    return out
+
+
 def plan_fingerprint(df: DataFrame) -> str:
     """The query's logical plan as text that is stable across sessions:
     expression ids, object addresses and the counters PySpark appends to

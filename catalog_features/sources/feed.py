@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import as_double
+from ..operators.barrier import computed_once
 
 RECORD_FIELDS = ("asin", "title", "price", "brand", "categories", "salesRank", "related")
 MAP_SCHEMA = "struct<salesRank: map<string,int>, related: map<string,array<string>>>"
@@ -117,7 +118,7 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     staged = staged.withColumns({"reason": reason, "price_kind": price_kind, "_price": price})
     valid = F.col("reason").isNull()
     maps = F.from_json(F.col("_t"), MAP_SCHEMA)
-    return staged.withColumns({
+    parsed = staged.withColumns({
         "asin": F.when(valid, F.variant_get(v, "$.asin", "string")),
         "title": F.when(valid, F.variant_get(v, "$.title", "string")),
         "price": F.when(valid, F.col("_price")),
@@ -126,6 +127,7 @@ def parse_lines(lines: DataFrame, body: str = "body") -> DataFrame:
         "salesRank": F.when(valid, maps.getField("salesRank")),
         "related": F.when(valid, maps.getField("related")),
     }).drop("_t", "_v")
+    return computed_once(parsed)  # a filter on the result must not parse again
 
 
 VALID_COLUMNS = ["line_id", "asin", "title", "price", "brand", "categories", "salesRank",

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..session import file_system, plan_fingerprint, result_root
+from ..session import file_system, file_versions, plan_fingerprint, result_root
 
 
 # Version of the sink layout (update batches, snapshots, file sink), which
 # the query plan does not show; raising it starts every stream afresh.
-SINK_LAYOUT_VERSION = 3
+SINK_LAYOUT_VERSION = 4
+# Longer than any file can be late.
+ANY_AGE = "36500d"
 
 
 def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | None = None) -> str:
@@ -23,9 +25,13 @@ def stream_root(spark: SparkSession, job: str, source: str, query: DataFrame | N
 
     It is keyed by the source, the sink layout and, when given, the query's
     plan: a changed query starts from a fresh checkpoint instead of resuming
-    state it cannot read, while a rerun of the same query resumes.
+    state it cannot read, while a rerun of the same query resumes.  A table
+    stored as a single file is keyed by its version too, as a stream never
+    reads a file again that was replaced under the same name.
     """
     ident = f"{SINK_LAYOUT_VERSION}\n{source}"
+    if not _is_directory(spark, source):
+        ident += f"\n{file_versions(spark, [source])}"
     if query is not None:
         ident += "\n" + plan_fingerprint(query)
     key = hashlib.sha1(ident.encode()).hexdigest()[:12]
@@ -50,7 +56,8 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     stored as a single file streams from its folder, restricted by name to
     that file.
     """
-    reader = spark.readStream.schema(schema).format("parquet")
+    # By default a file over a week older than the newest one seen is skipped.
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_directory(spark, path):
@@ -61,7 +68,11 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
 
 def run(writer: DataStreamWriter, checkpoint: str, once: bool = True,
         processing_time: str | None = None) -> StreamingQuery:
-    """Start a query; with ``once`` it drains what is available and stops."""
+    """Start a query; with ``once`` it drains what is available and stops.
+
+    A continuous query goes on; ``spark.streams.active`` lists it, to stop it or
+    to see whether it failed.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if once:
         query = writer.trigger(availableNow=True).start()

@@ -9,8 +9,9 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from catalog_features.operators import ratings, related
+from catalog_features.operators import joins, ratings, related
 from catalog_features.sources import tables
 
 from .conftest import rows_of
@@ -104,34 +105,18 @@ def test_end_to_end_examples_do_not_depend_on_the_hot_key_route(spark, data_root
     assert routes[0] == routes[1]
 
 
-def test_hot_link_target_is_split_by_adaptive_execution(spark):
-    from pyspark.sql import functions as F
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.shuffle.partitions": "32",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
-    old = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        n = 200_000
-        # Made-up catalogue: every list names P0 twice, so P0 gets two thirds of all links.
-        products = spark.range(n).select(
-            F.concat(F.lit("P"), F.col("id").cast("string")).alias("asin"),
-            F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise((F.col("id") % 50).cast("double"))
-            .alias("price"),
-            F.create_map(F.lit("also_viewed"), F.array(
-                F.lit("P0"), F.lit("P0"), F.concat(F.lit("P"), (F.col("id") * 7 % n).cast("string"))))
-            .alias("related"))
-        means = related.mean_related_price(products)
-        means.collect()
-        final = means._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-        assert "SortMergeJoin(skew=true)" in final
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+def test_related_prices_join_one_row_per_link(spark):
+    """One key that is both repeated in the catalogue and widely linked."""
+    rows = [("hot", float(price), {"also_viewed": ["hot"] * 2}) for price in range(1, 201)]
+    products = spark.createDataFrame(rows, "asin string, price double, related map<string,array<string>>")
+    means = related.mean_related_price(products)
+    assert [tuple(row) for row in means.collect()] == [("hot", 100.5)]
+    edges = products.select("asin", F.explode("related.also_viewed").alias("target_asin"))
+    sums = related.target_price_sums(products)
+    assert edges.join(sums, "target_asin").count() == edges.count() == 400
+
+
+def test_hot_keys_are_a_share_of_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
+    big = spark.createDataFrame([(k,) for k in [1] * 5 + [2] * 3 + [3] * 2 + [4] * 2], "k int")
+    assert sorted(r[0] for r in joins.hot_keys(big, ["k"], min_rows=2).collect()) == [1, 2]

@@ -3,8 +3,10 @@ batch results; late copies are still dropped."""
 
 from __future__ import annotations
 
+import os
 import posixpath
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def review_source(spark, data_root):
 
 
 def test_rating_stats_resume_without_loss_or_double_count(spark, review_source, scratch_dir):
-    first = review_source.where(F.col("unixReviewTime") % 2 == 0)
-    rest = review_source.where(F.col("unixReviewTime") % 2 == 1)
+    first = review_source.where(F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(2)) == 0)
+    rest = review_source.where(F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(2)) == 1)
+    assert not rest.isEmpty()
     land(first, scratch_dir, "reviews", 3)
     streams.rating_stats_stream(spark, scratch_dir, max_files=1, compact_every=2)
     # Late and repeated rows land after the stop; the run resumes.
@@ -97,3 +100,49 @@ def test_row_fingerprint_ignores_the_session_time_zone(spark, review_source):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert prints[0] == prints[1]
+
+
+def make_old(folder: str, before: set[str], days: int = 10) -> set[str]:
+    """Set back the modification time of the files that landed since ``before``."""
+    files = {os.path.join(folder, name) for name in os.listdir(folder) if name.endswith(".parquet")}
+    for file in files - before:
+        moment = os.path.getmtime(file) - days * 86400
+        os.utime(file, (moment, moment))
+    return files
+
+
+@pytest.mark.parametrize("job", ["rating", "daily", "dedup"])
+def test_files_that_land_late_count(spark, review_source, scratch_dir, job):
+    run = {"rating": streams.rating_stats_stream, "daily": streams.review_daily_counts_stream,
+           "dedup": streams.review_dedup_stream}[job]
+    half = F.pmod(F.xxhash64("reviewerID", "asin"), F.lit(2))
+    path = land(review_source.where(half == 0), scratch_dir, "reviews", 1)
+    run(spark, scratch_dir)
+    before = {os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet")}
+    land(review_source.where(half == 1), scratch_dir, "reviews", 1)
+    make_old(path, before)
+    result = run(spark, scratch_dir)
+    if job == "dedup":
+        assert result.count() == review_source.dropDuplicates().count()
+    else:
+        assert result.agg(F.sum("review_rows")).first()[0] == review_source.count()
+
+
+def test_late_feed_files_are_ingested(spark, data_root, scratch_dir):
+    lines = tables.feed_lines(spark, posixpath.join(data_root, "sf0.001"))
+    half = F.pmod(F.xxhash64("line_id"), F.lit(2))
+    path = land(lines.where(half == 0), scratch_dir, "meta_lines", 1)
+    feed_stream.catalog_feed_stream_ingest(spark, scratch_dir)
+    before = {os.path.join(path, name) for name in os.listdir(path) if name.endswith(".parquet")}
+    land(lines.where(half == 1), scratch_dir, "meta_lines", 1)
+    make_old(path, before)
+    result = feed_stream.catalog_feed_stream_ingest(spark, scratch_dir)
+    assert result.count() == feed.valid_records(feed.parse_lines(lines)).count()
+
+
+def test_a_replaced_table_file_is_read_again(spark, review_source, scratch_dir):
+    path = os.path.join(scratch_dir, "reviews.parquet")
+    for rows in (review_source.limit(50), review_source):
+        pq.write_table(rows.toArrow(), path)
+        result = streams.review_dedup_stream(spark, scratch_dir)
+        assert result.count() == rows.dropDuplicates().count()

@@ -270,8 +270,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 ["doc_id", "held_out", "n_tokens", "n_bytes", "print", "score", "found", "logs"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
-                                    "score double, found long, logs double")
+    # The join below reads these small rows several times.
+    scored = written(rows.mapInArrow(score, f"doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
+                                            "score double, found long, logs double"), "scores")
     rare = written(_rare_words(rows, counts, shared), "rare")
     smoothing = float(np.log10(total + 0.5 * (distinct + 1)))
     return join_lookup(scored, rare, ["print"], "left").select(

@@ -38,8 +38,8 @@ SKETCH_WORDS = 16
 #: Shingles known as frequent, most frequent first; this bounds a broadcast and
 #: only affects the order of comparison, never which pairs link.
 FREQUENT_SHINGLES = 100_000
-#: Classes whose sets are picked by a broadcast of ids (16 MB); more are joined.
-BROADCAST_CLASSES = 2_000_000
+#: Documents whose texts are picked by a broadcast of their keys; more are joined.
+BROADCAST_DOCUMENTS = 1_000_000
 #: Set sizes considered for the boundary.
 SIZES = 64
 
@@ -165,32 +165,26 @@ def _may_link(a: str, b: str) -> Column:
             & ((MIN_UNION + MIN_SHARED) * differ <= (MIN_UNION - MIN_SHARED) * (n + m)))
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs(a, b)`` of classes that link, by their whole shingle sets."""
-    ends = written(pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct(), "ends")
-    few = ends.count() <= BROADCAST_CLASSES
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        np.sort(ends.toPandas()["class_id"].to_numpy(np.int64)) if few else None)
+def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those ``pairs(a, b)`` of classes that link, by the whole shingle sets of one
+    document of each class."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
+    chosen = written(ends.join(classes, "class_id").select("doc_id").distinct(), "ends")
+    few = chosen.count() <= BROADCAST_DOCUMENTS
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen) if few else chosen, "doc_id", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = wanted.value
         for batch in batches:
             found = _distinct_sets(batch)
-            if ids is not None:
-                mine = np.fromiter(found, np.int64, len(found))
-                found = {k: found[k] for k in mine[np.isin(mine, ids)].tolist()}
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(found), pa.int64()),
                  pa.array([s.view(np.int64) for s in found.values()], pa.list_(pa.int64()))], ["class_id", "shingles"])
 
-    # Copies in several batches bring the same set again.
-    found = docs.select("text").mapInArrow(sets, "class_id long, shingles array<long>")
-    found = (found if few else found.join(ends, "class_id", "left_semi")).dropDuplicates(["class_id"])
-    found = written(found, "sets")
+    found = written(texts.select("text").mapInArrow(sets, "class_id long, shingles array<long>"), "sets")
     first, second = (found.select(F.col("class_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     linked = MIN_UNION * both >= MIN_SHARED * (F.size("set_a") + F.size("set_b") - both)
-    return written(pairs.join(first, "a").join(second, "b").where(linked).select("a", "b"), "links")
+    return written(pairs.join(first, "a").join(second, "b").where(linked).select("a", "b").distinct(), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -217,7 +211,8 @@ def connected(links: DataFrame) -> DataFrame:
 def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``class_id, component`` of every class that links with another."""
     classes = written(profiles.where(F.col("class_id").isNotNull()).groupBy("class_id")
-                      .agg(F.any_value("n_shingles").alias("n_shingles"), F.any_value("sketch").alias("sketch")), "classes")
+                      .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
+                           F.any_value("sketch").alias("sketch")), "classes")
     frequent = frequent_shingles(docs)
     sizes = {r["n_shingles"]: r["count"] for r in
              classes.where(F.col("n_shingles") < 2 * SIZES).groupBy("n_shingles").count().collect()}
@@ -231,7 +226,7 @@ def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     hubs = lists.join(typical.select("class_id", "rank"), "class_id").groupBy("key").agg(F.max("rank").alias("hub"))
     pairs = (lists.join(hubs, "key").select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b"))
              .where("a != b").distinct())
-    links = verified_links(_possible(pairs, typical), docs)
+    links = verified_links(_possible(pairs, typical), docs, classes)
     labels = connected(links)
 
     member = (lists.join(labels, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")))
@@ -242,7 +237,7 @@ def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
                                      & (F.col("a.class_id") < F.col("b.class_id"))
                                      & (F.col("a.component") != F.col("b.component")) & _may_link("a", "b"))
                 .select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b")).distinct())
-    return connected(links.union(verified_links(written(crossing, "crossing"), docs)))
+    return connected(links.union(verified_links(written(crossing, "crossing"), docs, classes)))
 
 
 def _possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Characters encoded at once, which bounds a worker's memory; a longer text goes alone.
 SLICE_CHARS = 1 << 20
 #: Characters of remembered chunks per worker before the memory starts afresh.
-REMEMBERED_CHARS = 1 << 22
+REMEMBERED_CHARS = 1 << 21
+#: New chunks given to the tokenizer at once; its answers take far more memory than the ids.
+ENCODED_AT_ONCE = 5000
 
 #: A space that white space or the end of the text follows.
 _LOOSE_SPACE = re.compile(r" (?!\S)").search
@@ -82,7 +84,9 @@ class ChunkMemory(dict):
             self.clear()
             new, self.chars = distinct, sum(map(len, distinct))
         new = list(new)
-        self.update(zip(new, self.encode(new), strict=True))
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[i:i + ENCODED_AT_ONCE]
+            self.update(zip(part, self.encode(part), strict=True))
         return found
 
 
@@ -103,8 +107,9 @@ class ByteBpe:
         self.tokenizer = Tokenizer(model)
         self.tokenizer.pre_tokenizer = Sequence([
             Split(Regex(pattern), "isolated"), ByteLevel(add_prefix_space=False, use_regex=False)])
+        shared = list(range(max(ranks.values()) + 1))  # one object per id, however often it comes
         self.memory = ChunkMemory(lambda new: [
-            tuple(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)], pattern)
+            tuple(map(shared.__getitem__, e.ids)) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)], pattern)
         byte_of = {c: b for b, c in enumerate(chars)}
         self.token_bytes = [b""] * (max(ranks.values()) + 1)
         for entry, i in self.tokenizer.get_vocab(with_added_tokens=False).items():
@@ -151,9 +156,10 @@ def slices(texts: pa.Array) -> Iterator[list[str]]:
         yield part
 
 
-def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = False, verify: bool = False) -> DataFrame:
     """``docs`` with ``token_ids array<int>`` and, if asked for, ``token_offsets``
-    (first character and end of each token) for the column ``text``.
+    (first character and end of each token) for the column ``text``.  With
+    ``verify``, ``lossless`` tells whether the ids decode to exactly the text.
 
     A null or empty text has no tokens.  Special strings are ordinary text.
     All other columns stay; a column that already has one of the new names is
@@ -163,6 +169,8 @@ def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = False) -> Data
     new = {"token_ids": pa.list_(pa.int32())}
     if offsets:
         new["token_offsets"] = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    if verify:
+        new["lossless"] = pa.bool_()
     kept = docs.drop(*new)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +183,9 @@ def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = False) -> Data
                     columns = [ids, [[{"start": a, "end": b} for a, b in x] for x in spans]]
                 else:
                     columns = [list(coder.encode(texts))]
+                if verify:
+                    columns.append([coder.decode_bytes(ids) == text.encode()
+                                    for ids, text in zip(columns[0], texts, strict=True)])
                 rows = batch.slice(done, len(texts))
                 done += len(texts)
                 yield pa.RecordBatch.from_arrays(
@@ -182,7 +193,7 @@ def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = False) -> Data
                     [*rows.schema.names, *new])
 
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
-    types = {"token_ids": T.ArrayType(T.IntegerType()), "token_offsets": T.ArrayType(span)}
+    types = {"token_ids": T.ArrayType(T.IntegerType()), "token_offsets": T.ArrayType(span), "lossless": T.BooleanType()}
     return kept.mapInArrow(encode, schema_with(kept, **{name: types[name] for name in new}))
 
 

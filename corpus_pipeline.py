@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalog_features.llm.byte_bpe import decode_ids, encode_texts
+from catalog_features.llm.byte_bpe import encode_texts
 from catalog_features.llm.decontaminate import without_items
 from catalog_features.llm.language_id import UNDETERMINED, identify_languages, language_samples
 from catalog_features.llm.ngram_join import near_duplicates
@@ -53,9 +53,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids, and drop nothing: ``lossless`` tells that they decode to the text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    tokens = decode_ids(encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return tokens.select(*docs.columns, "token_ids", F.size("token_ids").alias("n_tokens"), same.alias("lossless"))
+    return encode_texts(docs, ranks, verify=True).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

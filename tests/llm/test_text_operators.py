@@ -91,11 +91,11 @@ def test_encoding_equals_tiktoken_and_decodes_exactly(docs):
     with open(RANKS, "rb") as file:
         ranks = byte_bpe.read_ranks(file.read())
     other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, RANKS, offsets=True), RANKS).collect()
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, RANKS, offsets=True, verify=True), RANKS).collect()
     for row in rows:
         text = row["text"] or ""
         assert row["token_ids"] == other.encode_ordinary(text)
-        assert row["decoded"] == text.encode()
+        assert row["decoded"] == text.encode() and row["lossless"]
         assert all(0 <= span["start"] < span["end"] <= len(text) for span in row["token_offsets"])
     digests = {r["doc_id"]: r for r in byte_bpe.token_digests(docs, RANKS).collect()}
     for row in rows:

@@ -49,29 +49,38 @@ def _class_id(shingles: np.ndarray) -> int:
     return int(_mix(np.array([shingles.sum() + np.uint64(len(shingles))]))[0].view(np.int64))
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
+def _sketch(shingles: np.ndarray, size: int = SKETCH_WORDS) -> np.ndarray:
     """Parities of the set in hashed cells: two sketches differ in no more bits
     than the sets differ in shingles."""
-    cells = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    cells = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % (64 * size), minlength=64 * size)
     return np.packbits((cells & 1).astype(np.uint8)).view(np.int64)
 
 
+def _wide_sketch(shingles: np.ndarray) -> np.ndarray | None:
+    """A sketch with a cell or more per shingle, for sets that overfill the short one."""
+    cells = 1 << (len(shingles) - 1).bit_length() if len(shingles) else 0
+    return _sketch(shingles, cells // 64) if cells > 64 * SKETCH_WORDS else None
+
+
 def profile_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, class_id, sketch`` of each row; no class without words."""
+    """``doc_id, n_shingles, class_id, sketch, wide`` of each row; no class without
+    words, and ``wide`` for large sets only."""
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, classes, sketches = [], [], []
+            sizes, classes, sketches, wide = [], [], [], []
             for shingles in shingle_sets(batch.column("text")):
                 sizes.append(len(shingles))
                 classes.append(_class_id(shingles) if len(shingles) else None)
                 sketches.append(_sketch(shingles) if len(shingles) else None)
+                wide.append(_wide_sketch(shingles))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(sketches, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "class_id", "sketch"])
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "class_id", "sketch", "wide"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        profile, f"doc_id {doc_id}, n_shingles long, class_id long, sketch array<long>")
+        profile, f"doc_id {doc_id}, n_shingles long, class_id long, sketch array<long>, wide array<long>")
 
 
 def _distinct_sets(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
@@ -165,9 +174,27 @@ def _may_link(a: str, b: str) -> Column:
             & ((MIN_UNION + MIN_SHARED) * differ <= (MIN_UNION - MIN_SHARED) * (n + m)))
 
 
+def _folded(sketch: str, other: str) -> Column:
+    """A wide sketch brought to the size of one half as long."""
+    half = F.size(other)
+    return F.when(F.size(sketch) > half, F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half),
+                                                    lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+
+def _close_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs that wide sketches don't rule out; sets without one stay."""
+    first, second = (classes.select(F.col("class_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
+                                    F.col("wide").alias(f"wide_{x}")) for x in "ab")
+    differ = F.aggregate(F.zip_with(_folded("wide_a", "wide_b"), _folded("wide_b", "wide_a"),
+                                    lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    ruled_out = (MIN_UNION + MIN_SHARED) * differ > (MIN_UNION - MIN_SHARED) * (F.col("n_a") + F.col("n_b"))
+    return written(pairs.join(first, "a").join(second, "b").where(~F.coalesce(ruled_out, F.lit(False))).select("a", "b"), "close")
+
+
 def verified_links(pairs: DataFrame, docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Those ``pairs(a, b)`` of classes that link, by the whole shingle sets of one
     document of each class."""
+    pairs = _close_pairs(pairs, classes)
     ends = pairs.select(F.explode(F.array("a", "b")).alias("class_id")).distinct()
     chosen = written(ends.join(classes, "class_id").select("doc_id").distinct(), "ends")
     few = chosen.count() <= BROADCAST_DOCUMENTS
@@ -212,7 +239,7 @@ def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``class_id, component`` of every class that links with another."""
     classes = written(profiles.where(F.col("class_id").isNotNull()).groupBy("class_id")
                       .agg(F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n_shingles"),
-                           F.any_value("sketch").alias("sketch")), "classes")
+                           F.any_value("sketch").alias("sketch"), F.any_value("wide").alias("wide")), "classes")
     frequent = frequent_shingles(docs)
     sizes = {r["n_shingles"]: r["count"] for r in
              classes.where(F.col("n_shingles") < 2 * SIZES).groupBy("n_shingles").count().collect()}
@@ -221,7 +248,7 @@ def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     lists = written(shared_lists(docs, boundary, frequent), "lists")
 
     # A set is typical if its prefix has few shingles of its own.
-    typical = lists.groupBy("class_id").agg(F.count("*").alias("shared")).join(classes, "class_id")
+    typical = lists.groupBy("class_id").agg(F.count("*").alias("shared")).join(classes.drop("wide"), "class_id")
     typical = written(typical.withColumn("rank", F.struct(F.col("shared") / F.col("n_shingles"), "class_id")), "typical")
     hubs = lists.join(typical.select("class_id", "rank"), "class_id").groupBy("key").agg(F.max("rank").alias("hub"))
     pairs = (lists.join(hubs, "key").select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b"))

@@ -128,8 +128,8 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r["lang_score"] <= 1 for r in odd)
 
 
-def test_near_duplicates_equal_brute_force(docs):
-    rows = docs.collect()
+def brute_force_components(rows: list) -> set[tuple]:
+    """``doc_id, n_shingles, component_id`` by comparing all pairs of rows."""
     sets = []
     for row in rows:
         found = words_of(row["text"])
@@ -140,9 +140,28 @@ def test_near_duplicates_equal_brute_force(docs):
             if a and b and 100 * len(a & b) >= 75 * len(a | b):
                 old, new = component[i], component[j]
                 component = [new if c == old else c for c in component]
-    expected = {(row["doc_id"], len(s), min(r["doc_id"] for r, o in zip(rows, component, strict=True) if o == c))
-                for row, s, c in zip(rows, sets, component, strict=True)}
-    assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == expected
+    return {(row["doc_id"], len(s), min(r["doc_id"] for r, o in zip(rows, component, strict=True) if o == c))
+            for row, s, c in zip(rows, sets, component, strict=True)}
+
+
+def test_near_duplicates_equal_brute_force(docs):
+    assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == brute_force_components(docs.collect())
+
+
+def test_long_near_duplicates_equal_brute_force(spark):
+    """Sizes on both sides of 1,024 and 2,048 shingles, similarities on both sides of 3/4."""
+    rng, rows = random.Random(9), []
+    for group, size in enumerate([1000, 1900, 2040]):
+        base = story(rng, size, 10**6)
+        for copy, (edits, extra) in enumerate([(0, 0), (5, 100), (50, 60), (58, 0), (70, 20), (110, 300), (0, 500), (0, 900)]):
+            text = base + story(rng, extra, 10**6)
+            for _ in range(edits):
+                text[rng.randrange(size)] = f"new{rng.randrange(10**6)}"
+            rows.append((10 * group + copy, " ".join(text)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = brute_force_components(table.collect())
+    assert {tuple(r) for r in ngram_join.near_duplicates(table).collect()} == expected
+    assert 3 < len({component for _, _, component in expected}) < len(rows)
 
 
 def test_quality_measures_equal_brute_force(docs):
@@ -188,6 +207,14 @@ def test_shards_are_level_and_keep_groups_together(spark):
     assert (shards > 1).mean() < 0.05
 
 
+def test_shards_are_level_with_large_groups_and_missing_texts(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "LARGE_GROUP", 50)
+    rows = [(i, None if i % 3 == 0 else "hot" if i % 3 == 1 else f"text {i // 6}") for i in range(600)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id int, text string"), 4).toPandas()
+    assert sorted(found["doc_id"]) == list(range(600))
+    assert sorted(zip(found["shard"], found["slot"], strict=True)) == [(s, i) for s in range(4) for i in range(150)]
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     rng = random.Random(3)
     items = [(i, " ".join(story(rng, 30, 5000))) for i in range(20)] + [(20, "short item"), (21, None), (22, "")]

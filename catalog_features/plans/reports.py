@@ -14,15 +14,15 @@ from ..operators import catalog, impute, profile as P, ratings, related
 from ..sources import sinks, tables
 
 
-def rating_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    products = tables.products(spark, data_dir).select("asin")
-    return ratings.with_ratings(products, tables.reviews(spark, data_dir))
+def profile_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Profile meanRating and countRating over all product rows."""
+    rows = ratings.with_ratings(products.select("asin"), reviews)
+    return P.profile(rows, [P.row_count(), *P.moments("meanRating"), *P.moments("countRating")])
 
 
 def rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile meanRating and countRating over all product rows."""
-    rows = rating_table(spark, data_dir)
-    report = P.profile(rows, [P.row_count(), *P.moments("meanRating"), *P.moments("countRating")])
+    """Save the rating profile of the stored tables."""
+    report = profile_ratings(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
     return sinks.save_result(report, "rating_report", source=data_dir)
 
 
@@ -41,16 +41,19 @@ FROM rows
 """
 
 
-def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_catalog(products: DataFrame) -> DataFrame:
     """Profile the flattened category and first sales-rank entry in one scan."""
-    flat = catalog.category_rank(tables.products(spark, data_dir))
-    report = P.profile(flat, [
+    return P.profile(catalog.category_rank(products), [
         P.row_count(),
         P.mean("bestSalesRank"), P.sample_variance("bestSalesRank"),
         P.null_count("category"), P.distinct_count("category"),
         P.null_count("bestSalesCategory"), P.distinct_count("bestSalesCategory"),
     ])
-    return sinks.save_result(report, "catalog_report", source=data_dir)
+
+
+def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the catalogue profile of the stored table."""
+    return sinks.save_result(profile_catalog(tables.products(spark, data_dir)), "catalog_report", source=data_dir)
 
 
 CATALOG_FLAT_SQL = """
@@ -73,11 +76,15 @@ FROM flat
 """
 
 
-def related_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_related_prices(products: DataFrame) -> DataFrame:
     """Profile the also-viewed link count and pooled linked price."""
-    rows = related.related_stats(tables.products(spark, data_dir).select("asin", "price", "related"))
-    report = P.profile(rows, [P.row_count(), *P.moments("meanPriceAlsoViewed"),
-                              *P.moments("countAlsoViewed")])
+    rows = related.related_stats(products.select("asin", "price", "related"))
+    return P.profile(rows, [P.row_count(), *P.moments("meanPriceAlsoViewed"), *P.moments("countAlsoViewed")])
+
+
+def related_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the linked-price profile of the stored table."""
+    report = profile_related_prices(tables.products(spark, data_dir))
     return sinks.save_result(report, "related_price_report", source=data_dir)
 
 
@@ -109,17 +116,19 @@ FROM s
 """
 
 
-def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_imputation(products: DataFrame) -> DataFrame:
     """Fill prices (mean, approximate lower median) and titles, then profile."""
-    products = tables.products(spark, data_dir).select("price", "title")
-    rows = impute.imputed_products(products)
-    report = P.profile(rows, [
+    return P.profile(impute.imputed_products(products.select("price", "title")), [
         P.row_count(),
         *P.moments("meanImputedPrice"),
         *P.moments("medianImputedPrice"),
         P.value_count("unknownImputedTitle", "unknown", "numUnknowns_unknownImputedTitle"),
     ])
-    return sinks.save_result(report, "imputation_report", source=data_dir)
+
+
+def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the profile of filled prices and titles of the stored table."""
+    return sinks.save_result(profile_imputation(tables.products(spark, data_dir)), "imputation_report", source=data_dir)
 
 
 # Exact lower median; equal to the approximate fill below 10,000 prices.

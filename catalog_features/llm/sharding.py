@@ -21,6 +21,8 @@ ROUNDS, SLACK = 6, 8
 SLICES = 1024
 #: Groups up to this size are kept side by side when places are numbered.
 LARGE_GROUP = 10_000
+#: Joins on groups are dealt out so that none holds more than one in so many of all rows.
+PARTS = 2000
 
 
 def _share(*columns: Column | str) -> Column:
@@ -28,19 +30,42 @@ def _share(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
+def with_groups(rows: DataFrame) -> DataFrame:
+    """``rows(row_key, link)`` with the size of each row's group, null for a row alone.
+
+    ``part`` deals the rows of a large group out to ``parts`` joins, so no task
+    meets more than one in PARTS of all rows for one group.
+    """
+    groups = rows.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
+    groups = groups.join(F.broadcast(rows.agg(F.count("*").alias("_total")))).select(
+        "link", "members", F.ceil(F.col("members") * PARTS / F.col("_total")).cast("int").alias("parts"))
+    # At most PARTS groups have more than one part.
+    large = groups.where("parts > 1").select("link", F.col("parts").alias("_parts"))
+    dealt = rows.join(F.broadcast(large), "link", "left").withColumn("part", F.pmod(
+        F.xxhash64("row_key", F.lit("part")),
+        F.when(F.col("link").isNull(), PARTS).otherwise(F.coalesce("_parts", F.lit(1)))).cast("int")).drop("_parts")
+    return dealt.join(_every_part(groups), ["link", "part"], "left")
+
+
+def _every_part(groups: DataFrame) -> DataFrame:
+    """``groups(link, parts, ...)`` with a row for each part."""
+    return groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+
+
 def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """``rows(row_key, link)`` with ``shard``, moved towards linked rows.
+    """``rows`` of ``with_groups`` with ``shard``, moved towards linked rows.
 
-    A null link binds nothing.  Only one row per group and shard is shuffled,
-    however large a group is.
+    Rows without a group stay where their key puts them.  Only one row per
+    group and shard is shuffled to find a group's goal, however large it is.
     """
     placed = rows.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int"))
     most = -(-rows.count() * (SLACK + 1)) // (shards * SLACK) + 1
     for round_no in range(rounds):
-        members = placed.where(F.col("link").isNotNull()).groupBy("link", "shard").agg(F.count("*").alias("n"))
+        members = placed.where(F.col("members").isNotNull()).groupBy("link", "shard").agg(
+            F.count("*").alias("n"), F.first("parts").alias("parts"))
         by_group = members.groupBy("link").agg(
             F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("goal"), F.sum("n").alias("size"),
-            F.max("n").alias("there")).where(F.col("size") > F.col("there"))
+            F.max("n").alias("there"), F.first("parts").alias("parts")).where(F.col("size") > F.col("there"))
         # A group too large for the places left stays where it is.
         wishes = (by_group.join(F.broadcast(_free_places(placed, shards, most)), F.col("goal") == F.col("to"))
                   .where(F.col("size") - F.col("there") <= F.col("free")))
@@ -48,8 +73,8 @@ def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
         # Whole groups are let in, as many as the free places hold on average.
         moving = (wishes.join(F.broadcast(asked), "goal")
                   .where(_share("link", F.lit(round_no)) * F.col("asked") <= F.col("free"))
-                  .select("link", "goal"))
-        placed = written(placed.join(moving, "link", "left")
+                  .select("link", "goal", "parts"))
+        placed = written(placed.join(_every_part(moving).drop("parts"), ["link", "part"], "left")
                          .withColumn("shard", F.coalesce("goal", "shard")).drop("goal").select(*placed.columns), "shards")
     return placed
 
@@ -83,12 +108,10 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
     be unique; rows that repeat it still get slots of their own.  An empty table
     stays empty; other columns stay.
     """
-    placed = propagate(rows, shards)
-    linked = placed.where(F.col("link").isNotNull()).groupBy("link").agg(F.count("*").alias("_n")).where("_n > 1")
-    flagged = placed.join(linked, "link", "left").withColumn("_single", F.col("_n").isNull().cast("int"))
+    placed = propagate(written(with_groups(rows), "groups"), shards)
     # Members of a group stay side by side, unless it is too large for one task.
-    near = F.when(F.col("_n") <= LARGE_GROUP, F.xxhash64("link")).otherwise(F.xxhash64("row_key", F.lit("near")))
-    flagged = flagged.withColumn("_near", near).drop("_n")
+    near = F.when(F.col("members") <= LARGE_GROUP, F.xxhash64("link")).otherwise(F.xxhash64("row_key", F.lit("near")))
+    flagged = placed.select(*rows.columns, "shard", near.alias("_near"), F.col("members").isNull().cast("int").alias("_single"))
     numbered = written(number_rows(flagged, "shard", F.col("_single")).drop("_single"), "slots")
     total = numbered.count()
     quota = F.when(F.col("shard") < total % shards, total // shards + 1).otherwise(total // shards)

@@ -17,11 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from catalog_features.llm.byte_bpe import slices
-from catalog_features.llm.storage import schema_with
 
 UNDETERMINED = "und"
 #: The labelled sample per language: so many different texts, so many characters of each.
@@ -161,7 +159,7 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     return {lang: "\n".join(text for _, text in sorted(parts)[:SAMPLE_TEXTS]) for lang, parts in samples.items()}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
@@ -182,14 +180,17 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
         return kept.select("*", F.lit(UNDETERMINED).alias(new[0]), F.lit(0.0).alias(new[1]), F.lit(0.0).alias(new[2]))
     shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(samples.items())))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, lang_score double, lang_bits double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = _parser(shared.value)
-        for batch in batches:
-            found = [parser.predict(texts) for texts in slices(batch.column("text"))]
+        for column in batches:
+            found = [parser.predict(texts) for texts in slices(column)]
             columns = [[x for part in found for x in part[k]] for k in range(3)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()),
-                 pa.array(columns[2], pa.float64())], [*batch.schema.names, *new])
-
-    return kept.mapInArrow(identify, schema_with(
-        kept, lang_pred=T.StringType(), lang_score=T.DoubleType(), lang_bits=T.DoubleType()))
+            yield pa.StructArray.from_arrays(
+                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()), pa.array(columns[2], pa.float64())],
+                names=list(new))
+
+    # Only the texts go to Python.  A filter on the result stays above a
+    # generator, so no text is parsed again for it.
+    return (kept.select("*", identify("text").alias("_language"))
+            .select(*kept.columns, F.inline(F.array("_language"))))

@@ -18,13 +18,12 @@ from catalog_features.llm.language_id import UNDETERMINED, identify_languages, l
 from catalog_features.llm.ngram_join import near_duplicates
 from catalog_features.llm.quality_rules import judge_documents
 from catalog_features.llm.storage import written
-from catalog_features.operators.barrier import computed_once
 from catalog_features.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language; fill in a missing ``lang``."""
-    found = computed_once(identify_languages(docs, language_samples(docs)))
+    found = identify_languages(docs, language_samples(docs))
     return (found.where(F.col("lang_pred") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 

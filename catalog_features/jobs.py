@@ -70,12 +70,14 @@ JOBS: dict[str, Job] = {
     "depth_sweep_rmse": models.depth_sweep_rmse,
     "depth_tuning_report": models.depth_tuning_report,
     "rating_model_end_to_end": models.rating_model_end_to_end,
+    "rating_training_examples": models.rating_training_examples,
     # Catalogue feed.
     "catalog_json_ingest": feed.catalog_json_ingest,
     "feed_reject_reasons": feed.feed_reject_reasons,
     "feed_price_parse": feed.feed_price_parse,
     "feed_latest_versions": feed.feed_latest_versions,
     "catalog_feed_upsert": feed.catalog_feed_upsert,
+    "product_version_history": feed.product_version_history,
     # Streams.
     "rating_stats_stream": review_streams.rating_stats_stream,
     "review_daily_counts_stream": review_streams.review_daily_counts_stream,

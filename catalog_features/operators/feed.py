@@ -1,9 +1,10 @@
-"""Newest feed version per product and the merge into the catalogue."""
+"""Versions of feed records per product and the merge into the catalogue."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .joins import join_lookup
 
@@ -26,6 +27,49 @@ def latest_versions(valid: DataFrame) -> DataFrame:
                           *[f"w.{c}" for c in RECORD_COLUMNS])
 
 
+def in_slices(valid: DataFrame) -> DataFrame:
+    """Feed records in ranges of (asin, received_at, line_id), numbered by ``slice``.
+
+    ``content`` is a digest of the record's fields.  Ranges have similar row
+    counts, so a product updated very often spreads over many of them.  Save
+    the result before use: a range's number must not change between uses.
+    """
+    # Adding 0.0 makes the two zeros one.
+    fields = [(F.col("price") + 0.0).alias("price") if c == "price" else F.col(c) for c in RECORD_COLUMNS]
+    return (valid.withColumn("content", F.sha2(F.to_json(F.struct(*fields)), 256))
+            .repartitionByRange("asin", "received_at", "line_id").withColumn("slice", F.spark_partition_id()))
+
+
+def version_history(sliced: DataFrame) -> DataFrame:
+    """Every version of each product's record and the period in which it was current.
+
+    ``sliced`` comes from ``in_slices``.  Equal neighbours are first merged
+    within each slice; a summary row per product and slice then tells how many
+    versions came before it and whether its first one continues the last one of
+    the slice before.  No task orders all records of a product.
+    """
+    in_order = Window.partitionBy("asin", "slice").orderBy("received_at", "line_id")
+    runs = (sliced.withColumn("starts", (~F.lag("content").over(in_order).eqNullSafe(F.col("content"))).cast("int"))
+            .withColumn("run", F.sum("starts").over(in_order))
+            .groupBy("asin", "slice", "run").agg(
+                F.count(F.lit(1)).alias("records"), F.min("received_at").alias("valid_from"),
+                F.first("content").alias("content"),
+                F.min_by(F.struct(*RECORD_COLUMNS), F.struct("received_at", "line_id")).alias("record")))
+    by_slice = Window.partitionBy("asin").orderBy("slice")
+    before = (runs.groupBy("asin", "slice").agg(
+                  F.max("run").alias("runs"), F.min_by("content", "run").alias("first"), F.max_by("content", "run").alias("last"))
+              .withColumn("continues", F.lag("last").over(by_slice).eqNullSafe(F.col("first")).cast("int"))
+              .withColumn("before", F.sum(F.col("runs") - F.col("continues")).over(by_slice) - F.col("runs"))
+              .select("asin", "slice", "before"))
+    versions = (runs.join(before, ["asin", "slice"])
+                .groupBy("asin", (F.col("before") + F.col("run")).cast("int").alias("version")).agg(
+                    F.min_by("record", F.struct("slice", "run")).alias("record"), F.sum("records").alias("records"),
+                    F.min("valid_from").alias("valid_from")))
+    following = versions.select("asin", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return versions.join(following, ["asin", "version"], "left").select(
+        "asin", "version", *[f"record.{c}" for c in RECORD_COLUMNS], "records", "valid_from", "valid_to")
+
+
 UPSERT_COLUMNS = ["asin", "title", "price", "brand", "categories", "salesRank", "related",
                   "imUrl", "description", "updated_at"]
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .joins import join_lookup
 
@@ -93,3 +94,15 @@ def rating_trend(reviews: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("review_rows"),
                  F.count("overall").alias("ratings"),
                  F.avg("overall").alias("mean_rating")))
+
+
+def ratings_before(reviews: DataFrame, key: str, count: str, mean: str) -> DataFrame:
+    """Per ``key`` and review day: number and mean of the key's ratings on earlier days.
+
+    Ratings are summed per day first, so a popular key has one row per day.
+    """
+    earlier = Window.partitionBy(key).orderBy("unixReviewTime").rowsBetween(Window.unboundedPreceding, -1)
+    days = reviews.groupBy(key, "unixReviewTime").agg(F.count("overall").alias("_n"), F.sum("overall").alias("_sum"))
+    prior = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    return days.select(key, "unixReviewTime", prior.alias(count),
+                       F.try_divide(F.sum("_sum").over(earlier), prior).alias(mean))

@@ -95,6 +95,22 @@ SELECT asin, versions::BIGINT AS versions, line_id AS latest_line_id, received_a
 FROM ranked WHERE rn = 1
 """
 
+PRODUCT_VERSION_HISTORY_SQL = f"""
+WITH valid AS ({CATALOG_JSON_INGEST_SQL}),
+marked AS (
+  SELECT *, {{'a': title, 'b': price, 'c': brand, 'd': categories, 'e': map_entries(salesRank),
+             'f': map_entries(related)}} AS content FROM valid),
+starts AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(content) OVER w IS DISTINCT FROM content THEN 1 ELSE 0 END AS s
+  FROM marked WINDOW w AS (PARTITION BY asin ORDER BY received_at, line_id)),
+numbered AS (SELECT *, sum(s) OVER (PARTITION BY asin ORDER BY received_at, line_id) AS version FROM starts),
+sizes AS (SELECT asin, version, count(*) AS records FROM numbered GROUP BY ALL)
+SELECT asin, version::INTEGER AS version, title, price, brand, categories, salesRank, related,
+       records::BIGINT AS records, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY asin ORDER BY version) AS valid_to
+FROM numbered JOIN sizes USING (asin, version) WHERE s = 1
+"""
+
 CATALOG_FEED_UPSERT_SQL = f"""
 WITH latest AS ({FEED_LATEST_VERSIONS_SQL}),
 old AS (
@@ -184,3 +200,11 @@ def catalog_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "catalog_feed_upsert/latest_versions", source=data_dir)
     merged = feed_ops.upsert(tables.products(spark, data_dir), latest)
     return sinks.save_result(merged, "catalog_feed_upsert/catalogue", source=data_dir)
+
+
+def product_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every version of each product's feed record, with the
+    period in which it was current, to see what the catalogue said at any time."""
+    sliced = sinks.save_result(feed_ops.in_slices(feed.valid_records(_parsed(spark, data_dir))),
+                               "product_version_history/records", source=data_dir)
+    return sinks.save_result(feed_ops.version_history(sliced), "product_version_history/versions", source=data_dir)

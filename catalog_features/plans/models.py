@@ -17,8 +17,8 @@ from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import tokenize
-from ..operators import joins
+from ..functions.columns import primary_category, tokenize
+from ..operators import joins, ratings
 from ..operators import model as M
 from ..sources import sinks, tables
 from .features import feature_rows
@@ -213,3 +213,40 @@ def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [tuple(report)], "train_rows long, test_rows long, best_depth int, valid_rmse double, "
                          "test_rmse double, baseline_rmse double")
+
+
+def rating_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one labelled example per rated review, with only what
+    was known before the review's day, so a model can't learn from the future.
+
+    Catalogue features join the per-day rating history of a product, which is
+    far smaller than the reviews; the reviews then meet one row per key and day.
+    """
+    reviews = tables.reviews(spark, data_dir).select("reviewerID", "asin", "unixReviewTime", "overall")
+    catalogue = (tables.products(spark, data_dir).groupBy("asin")
+                 .agg(F.avg("price").alias("price"), F.min(primary_category()).alias("category")))
+    product_days = ratings.ratings_before(reviews, "asin", "productPriorCount", "productPriorMean").join(
+        catalogue, "asin", "left")
+    reviewer_days = ratings.ratings_before(reviews, "reviewerID", "reviewerPriorCount", "reviewerPriorMean")
+    rated = reviews.where(F.col("overall").isNotNull())
+    with_product = sinks.save_result(joins.join_lookup(rated, product_days, ["asin", "unixReviewTime"], "left"),
+                                     "rating_training_examples/with_product", source=data_dir)
+    examples = joins.join_lookup(with_product, reviewer_days, ["reviewerID", "unixReviewTime"], "left")
+    return sinks.save_result(examples.select(
+        "reviewerID", "asin", "unixReviewTime", "overall", "productPriorCount", "productPriorMean",
+        "reviewerPriorCount", "reviewerPriorMean", "price", "category"), "rating_training_examples/examples", source=data_dir)
+
+
+RATING_TRAINING_EXAMPLES_SQL = """
+WITH catalogue AS (
+  SELECT asin, avg(price) AS price, min(nullif(categories[1][1], '')) AS category FROM product_meta GROUP BY asin),
+history AS (
+  SELECT *, count(overall) OVER p AS productPriorCount, avg(overall) OVER p AS productPriorMean,
+         count(overall) OVER r AS reviewerPriorCount, avg(overall) OVER r AS reviewerPriorMean
+  FROM reviews
+  WINDOW p AS (PARTITION BY asin ORDER BY unixReviewTime RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+         r AS (PARTITION BY reviewerID ORDER BY unixReviewTime RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT reviewerID, h.asin, unixReviewTime, overall, productPriorCount, productPriorMean,
+       reviewerPriorCount, reviewerPriorMean, price, category
+FROM history h LEFT JOIN catalogue c ON h.asin = c.asin WHERE overall IS NOT NULL
+"""

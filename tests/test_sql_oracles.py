@@ -69,6 +69,8 @@ CASES = {
     "catalog_feed_stream_ingest": (feed_stream.catalog_feed_stream_ingest, feed.CATALOG_JSON_INGEST_SQL),
     "feed_latest_versions": (feed.feed_latest_versions, feed.FEED_LATEST_VERSIONS_SQL),
     "catalog_feed_upsert": (feed.catalog_feed_upsert, feed.CATALOG_FEED_UPSERT_SQL),
+    "product_version_history": (feed.product_version_history, feed.PRODUCT_VERSION_HISTORY_SQL),
+    "rating_training_examples": (models.rating_training_examples, models.RATING_TRAINING_EXAMPLES_SQL),
     "rating_stats_stream": (review_streams.rating_stats_stream, features.REVIEW_RATING_STATS_SQL),
     "review_daily_counts_stream": (review_streams.review_daily_counts_stream,
                                    review_streams.REVIEW_DAILY_COUNTS_SQL),
@@ -97,7 +99,8 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
 
 HOT_ROUTE = ["rating_report", "product_rating_stats", "category_rating_stats",
              "related_price_report", "product_also_viewed_stats", "product_feature_table",
-             "duplicate_product_keys", "orphan_review_asins", "catalog_feed_upsert"]
+             "duplicate_product_keys", "orphan_review_asins", "catalog_feed_upsert",
+             "rating_training_examples"]
 
 
 @pytest.mark.parametrize("name", HOT_ROUTE)

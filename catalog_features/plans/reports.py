@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import catalog, impute, profile as P, ratings, related
@@ -153,3 +155,22 @@ SELECT count(*)::BIGINT AS count_total,
        count_if(unknownImputedTitle = 'unknown')::BIGINT AS numUnknowns_unknownImputedTitle
 FROM rows
 """
+
+
+def all_profiles(products: DataFrame, reviews: DataFrame, source: str) -> DataFrame:
+    """Save the four profiles of any catalogue and its reviews, and return them as one row."""
+    profiles = {
+        "rating_report": profile_ratings(products, reviews),
+        "catalog_report": profile_catalog(products),
+        "related_price_report": profile_related_prices(products),
+        "imputation_report": profile_imputation(products),
+    }
+    saved = [sinks.save_result(profile, name, source=source) for name, profile in profiles.items()]
+    # Each has one row, with the same number of products.
+    return reduce(lambda left, right: left.join(right, "count_total"), saved)
+
+
+def json_catalog_reports(spark: SparkSession, products_path: str, reviews_path: str) -> DataFrame:
+    """The four profiles of a catalogue and reviews that arrive as nested JSON files."""
+    return all_profiles(tables.read_json_table(spark, products_path, tables.PRODUCTS),
+                        tables.read_json_table(spark, reviews_path, tables.REVIEWS), source=products_path)

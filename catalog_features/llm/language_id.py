@@ -145,9 +145,11 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     """
     rows = (labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
             .withColumn("print", F.xxhash64("text")))
-    first = Window.partitionBy("lang").orderBy("print")
-    picked = (rows.groupBy("lang", "print").agg(F.lit(1).alias("one"))
-              .withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_TEXTS))
+    picked = rows.select("lang", "print", F.pmod("print", F.lit(16)).alias("part")).distinct()
+    # The smallest of each part first, so the last step sees few rows of a language.
+    for keys in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*keys).orderBy("print")
+        picked = picked.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_TEXTS)
     prints = sorted({row["print"] for row in picked.select("print").collect()})
     if not prints:
         return {}

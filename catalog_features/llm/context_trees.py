@@ -5,9 +5,11 @@ Trofimov) in the context of the last 0, 1, ... DEPTH bytes, and the estimates of
 all depths are mixed by how well each depth has predicted the training text.
 The result is a probability for every byte, hence a code length for every text.
 
-Contexts that are a fair share of the training text become nodes of the tree, so
-the model has a bounded size.  Counting then runs over the whole training text;
-a byte in a rarer context counts in the longest node that fits.
+Every context that comes often enough in the training text is a node of the tree,
+so the tree grows with the text.  A byte in a rarer context counts in the longest
+node that fits.  The tree is never in one place: runs of DEPTH + 1 bytes (a context
+and the byte after it) are dealt out by the end of the context, each part is a
+subtree, and only the nodes of up to TOP bytes are weighed on the driver.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +31,14 @@ from catalog_features.operators.joins import join_lookup
 
 #: Longest context in bytes.
 DEPTH = 7
-#: A context of each length is a node if it is at least one in so many bytes.
-NODES_PER_DEPTH = 30_000
+#: A context is a node if it comes so many times in the training text.
+MIN_OCCURRENCES = 16
+#: Contexts up to this length are weighed on the driver; there are at most 256**TOP of the longest.
+TOP = 2
+#: Runs weighed at once, and runs that a task gathers before it passes them on.
+CHUNK, GATHERED = 250_000, 4_000_000
+#: The most frequent runs are looked up in a broadcast table, all others by a join.
+FREQUENT_RUNS = 2_000_000
 #: Words counted in a broadcast table: those at least one in so many tokens.
 FREQUENT_WORDS = 200_000
 #: The fingerprint of the token that ends each text, and the row that counts texts.
@@ -53,78 +62,52 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.flatnonzero(inside)
 
 
-def frequent_contexts(training: DataFrame) -> list[np.ndarray]:
-    """The contexts of each length that become nodes, sorted; at most NODES_PER_DEPTH.
-
-    A context is a number with the last byte highest.  Its rows are counted where
-    it is frequent in about a megabyte of text, so rare ones are never shuffled.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in slices(batch.column("text")):
-                data, places = _joined([normalised(text)[0] for text in texts])
-                context = np.zeros(len(places), np.int64)
-                for back in range(1, DEPTH + 1):
-                    context = (context << 8) | data[places - back]
-                context.sort()
-                for depth in range(DEPTH + 1):
-                    own = context >> 8 * (DEPTH - depth)
-                    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                    counts = np.diff(np.append(first, len(own)))
-                    often = counts * NODES_PER_DEPTH >= len(own)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(often.sum(), depth, np.int32)), pa.array(own[first[often]]),
-                         pa.array(counts[often], pa.int64())], ["depth", "context", "n"])
-
-    counts = written(training.select("text").mapInArrow(count, "depth int, context long, n long")
-                     .groupBy("depth", "context").agg(F.sum("n").alias("n")), "contexts")
-    total = counts.where("depth = 0").agg(F.sum("n")).first()[0] or 1
-    rows = counts.where(F.col("n") * NODES_PER_DEPTH >= total).select("depth", "context").toPandas()
-    found = [np.sort(rows["context"][rows["depth"] == depth].to_numpy(np.int64)) for depth in range(DEPTH + 1)]
-    found[0] = np.zeros(1, np.int64)  # also without any text
-    for depth in range(1, DEPTH + 1):  # a node needs the node above it
-        found[depth] = found[depth][np.isin(found[depth] >> 8, found[depth - 1])]
-    return found
-
-
-def locate(child: np.ndarray, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The node of the longest known context before each place."""
-    node = np.zeros(len(places), np.int32)
-    live = np.arange(len(places))
+def _runs(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The DEPTH bytes before each place, the last one highest, and the byte there lowest."""
+    runs = np.zeros(len(places), np.uint64)
     for back in range(1, DEPTH + 1):
-        further = child[node[live] * 256 + data[places[live] - back]]
-        live, further = live[further >= 0], further[further >= 0]
-        node[live] = further
-    return node
+        runs = (runs << np.uint64(8)) | data[places - back]
+    return (runs << np.uint64(8)) | data[places]
 
 
-def link_nodes(contexts: list[np.ndarray]) -> np.ndarray:
-    """``child[node * 256 + byte]``: the node one byte further back, or -1."""
-    first = np.cumsum([0, *map(len, contexts)])
-    child = np.full(first[-1] * 256, -1, np.int32)
-    for depth in range(1, len(contexts)):
-        parent = first[depth - 1] + np.searchsorted(contexts[depth - 1], contexts[depth] >> 8)
-        child[parent * 256 + (contexts[depth] & 255)] = first[depth] + np.arange(len(contexts[depth]))
-    return child
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
-def count_bytes(training: DataFrame, child: np.ndarray) -> np.ndarray:
-    """How often each byte follows in each node (node x byte), over all training text."""
-    shared = training.sparkSession.sparkContext.broadcast(child)
+def _summed(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
+    """One part with each run once and its counts added up."""
+    runs, *counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(runs)
+    first = _firsts(runs[order])
+    return [(runs[order][first], *(np.add.reduceat(n[order], first) for n in counts))]
 
+
+def count_runs(rows: DataFrame) -> DataFrame:
+    """``run, n, uses`` of all runs in ``rows(text, held_out)``: how often each comes in
+    texts that aren't held out, and in all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for texts in slices(batch.column("text")):
-                data, places = _joined([normalised(text)[0] for text in texts])
-                total += np.bincount(locate(shared.value, data, places) * 256 + data[places], minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int64()), pa.array(total[cells])], ["cell", "n"])
+        def batch_of(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), *map(pa.array, part[1:])], ["run", "n", "uses"])
 
-    rows = (training.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(len(child))
-    counts[rows["cell"].to_numpy(np.int64)] = rows["n"]
-    return counts.reshape(-1, 256)
+        parts, size = [], 0
+        for batch in batches:
+            for held_out in (False, True):
+                for texts in slices(batch.filter(pc.equal(batch.column("held_out"), held_out)).column("text")):
+                    runs, uses = np.unique(_runs(*_joined([normalised(text)[0] for text in texts])), return_counts=True)
+                    parts.append((runs, uses * (not held_out), uses))
+                    size += len(runs)
+                    if size > GATHERED:
+                        parts = _summed(parts)
+                        size = len(parts[0][0])
+                        if size > GATHERED // 2:
+                            yield batch_of(parts[0])
+                            parts, size = [], 0
+        if size:
+            yield batch_of(_summed(parts)[0])
+
+    return (rows.select("text", "held_out").mapInArrow(count, "run long, n long, uses long")
+            .groupBy("run").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -141,81 +124,153 @@ def _log_evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones of the 255 binary decisions (1 to 255) behind counts of bytes."""
-    zeros, ones = np.zeros(counts.shape), np.zeros(counts.shape)
-    below = counts.astype(float)
-    for _ in range(8):
-        pairs = below.reshape(len(counts), below.shape[1] // 2, 2)
-        first = pairs.shape[1]  # decisions of one level are numbered from here
-        zeros[:, first:2 * first], ones[:, first:2 * first] = pairs[:, :, 0], pairs[:, :, 1]
-        below = pairs.sum(axis=2)
-    return zeros, ones
-
-
-class ContextTree(NamedTuple):
-    """``child`` as ``link_nodes`` makes it; ``score[node * 256 + byte]``: log10
-    probability of the next byte."""
-    child: np.ndarray
-    score: np.ndarray
-
-    def scores(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text."""
-        data, places = _joined(texts)
-        values = self.score[locate(self.child, data, places) * 256 + data[places]]
-        return np.bincount(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), values, len(texts))
-
-
-def build_tree(contexts: list[np.ndarray], child: np.ndarray, counts: np.ndarray) -> ContextTree:
-    """Weigh all depths; ``counts`` has each byte in the longest node that fits."""
-    ended = np.split(counts, np.cumsum([len(own) for own in contexts])[:-1])
-    parents = [None, *(np.searchsorted(contexts[d - 1], contexts[d] >> 8) for d in range(1, len(contexts)))]
-    counts = [level.copy() for level in ended]
-    for depth in range(len(contexts) - 1, 0, -1):
-        np.add.at(counts[depth - 1], parents[depth], counts[depth])
-
-    # From the longest contexts up: evidence of each node alone, and of its subtree.
-    depths = len(contexts)
-    alone, rest, share, below = [None] * depths, [None] * depths, [None] * depths, None
-    for depth in range(depths - 1, -1, -1):
-        zeros, ones = _decisions(counts[depth])
-        alone[depth], own = (ones + 0.5) / (zeros + ones + 1), _log_evidence(zeros, ones)
-        zeros, ones = _decisions(ended[depth])
-        rest[depth], split = (ones + 0.5) / (zeros + ones + 1), _log_evidence(zeros, ones)
-        if depth == depths - 1:
-            share[depth], below = np.ones_like(own), own
-        else:
-            np.add.at(split, parents[depth + 1], below)
-            below = np.logaddexp(own, split) - np.log(2)
-            share[depth] = np.exp(own - np.log(2) - below)
-
-    # From the root down: the mixture along the path that ends in each node.
-    score, above, weight = [], np.zeros((1, 256)), np.ones((1, 256))
-    for depth in range(depths):
-        if depth:
-            above, weight = above[parents[depth]], weight[parents[depth]]
-        above = above + weight * share[depth] * alone[depth]
-        weight = weight * (1 - share[depth])
-        score.append(_byte_scores(above + weight * rest[depth]))
-    return ContextTree(child, np.concatenate(score).ravel())
-
-
-def _byte_scores(ones: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte from the probability of a one in each decision."""
-    ones = np.clip(ones, 1e-12, 1 - 1e-12)
-    yes, no = np.log10(ones), np.log10(1 - ones)
-    byte, total = np.arange(256), np.zeros(ones.shape)
-    for bit in range(8):
-        decision = (256 | byte) >> (8 - bit)
-        total += np.where((byte >> (7 - bit)) & 1, yes[:, decision], no[:, decision])
-    return total.astype(np.float32)
-
-
-def train(training: DataFrame) -> ContextTree:
-    """A tree from all whole texts of ``training(text)``; null counts as empty."""
-    contexts = frequent_contexts(training)
-    child = link_nodes(contexts)
-    return build_tree(contexts, child, count_bytes(training, child))
+class Level(NamedTuple):
+    """Cells (a context of one length and the byte after it) with their counts.
+
+    ``known`` are the places of cells whose context is a node, ``ended`` counts bytes
+    whose longest node this is, and ``up`` is the place of the cell one byte shorter.
+    """
+    cells: np.ndarray
+    known: np.ndarray
+    full: np.ndarray
+    ended: np.ndarray
+    up: np.ndarray
+
+    def decision(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of the known cells: where each decision of this bit begins, and the bits."""
+        cells = self.cells[self.known]
+        return _firsts(cells >> np.uint64(8 - bit)), (cells >> np.uint64(7 - bit)) & np.uint64(1) > 0
+
+
+def make_levels(cells: np.ndarray, full: np.ndarray, ended: np.ndarray, depths: range) -> tuple[list[Level], tuple[np.ndarray, ...]]:
+    """The levels of ``depths``, longest contexts first, and ``cells, full, ended`` one byte
+    above them.  Cells of one context are neighbours, in the order of their bytes."""
+    levels = []
+    for depth in depths:
+        first = _firsts(cells >> np.uint64(8))
+        often = (np.add.reduceat(full, first) >= MIN_OCCURRENCES) | (depth == 0)
+        known = np.repeat(often, np.diff(np.append(first, len(cells))))
+        shorter, up = np.unique((cells >> np.uint64(16) << np.uint64(8)) | (cells & np.uint64(255)), return_inverse=True)
+        levels.append(Level(cells, np.flatnonzero(known), full, ended, up))
+        cells, full, ended = shorter, np.bincount(up, full), np.bincount(up, np.where(known, 0, full))
+    return levels, (cells, full, ended)
+
+
+def weigh_up(levels: list[Level], below: np.ndarray | None) -> tuple[list[list[tuple[np.ndarray, ...]]], np.ndarray]:
+    """Evidence of each node alone against that of its subtree, from the longest contexts up.
+
+    ``below`` has the log evidence of longer contexts by cell and bit, None if there
+    are none.  Returns the share, the estimate of the node alone and that of the bytes
+    that end there, for each level, bit and decision; and ``below`` of the level above.
+    """
+    weighed = []
+    for level in levels:
+        full, ended = level.full[level.known], level.ended[level.known]
+        above, parts = np.zeros((level.up.max(initial=-1) + 1, 8)), []
+        for bit in range(8):
+            first, one = level.decision(bit)
+            ones, total = np.add.reduceat(full * one, first), np.add.reduceat(full, first)
+            alone, own = (ones + 0.5) / (total + 1), _log_evidence(total - ones, ones)
+            if below is None:
+                parts.append((np.ones(len(own)), alone, alone))
+            else:
+                ones, total = np.add.reduceat(ended * one, first), np.add.reduceat(ended, first)
+                split = _log_evidence(total - ones, ones) + np.add.reduceat(below[level.known, bit], first)
+                both = np.logaddexp(own, split) - np.log(2)
+                parts.append((np.exp(own - np.log(2) - both), alone, (ones + 0.5) / (total + 1)))
+                own = both
+            above[:, bit] = np.bincount(level.up[level.known[first]], own, len(above))
+        weighed.append(parts)
+        below = above
+    return weighed, below
+
+
+def mix_down(levels: list[Level], weighed: list, above: np.ndarray, weight: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mixture along the path to each cell, from the shortest contexts down.
+
+    ``above`` (what shorter contexts add to the probability of a one), ``weight`` (what
+    is left for longer ones) and ``score`` (log10 probability of the byte) are those of
+    the cells above the levels; returns those of the longest level.
+    """
+    for level, parts in zip(levels[::-1], weighed[::-1], strict=True):
+        above, weight, score = above[level.up], weight[level.up], score[level.up]
+        score[level.known] = 0
+        for bit, (share, alone, rest) in enumerate(parts):
+            first, one = level.decision(bit)
+            sizes = np.diff(np.append(first, len(level.known)))
+            left = weight[level.known[first], bit]
+            sums = above[level.known[first], bit] + left * share * alone
+            left = left * (1 - share)
+            ones = np.repeat(np.clip(sums + left * rest, 1e-12, 1 - 1e-12), sizes)
+            score[level.known] += np.log10(np.where(one, ones, 1 - ones))
+            above[level.known, bit], weight[level.known, bit] = np.repeat(sums, sizes), np.repeat(left, sizes)
+    return above, weight, score
+
+
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs in order, their ``n`` and ``uses``, about CHUNK at once, never cut inside a subtree."""
+    kept = [np.zeros(0, np.int64)] * 3
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append([batch.column(name).to_numpy(zero_copy_only=False) for name in ("run", "n", "uses")])
+        size += len(batch)
+        if size >= CHUNK:
+            kept = [np.concatenate(parts) for parts in zip(kept, *waiting, strict=True)]
+            cut = _firsts(kept[0] >> 8 * (DEPTH - TOP))[-1]
+            waiting, size = [], 0
+            if cut:
+                yield kept[0][:cut].view(np.uint64), kept[1][:cut], kept[2][:cut]
+                kept = [part[cut:] for part in kept]
+    kept = [np.concatenate(parts) for parts in zip(kept, *waiting, strict=True)]
+    if len(kept[0]):
+        yield kept[0].view(np.uint64), kept[1], kept[2]
+
+
+def score_runs(runs: DataFrame) -> DataFrame:
+    """``run, uses, score``: log10 probability of the last byte of each of ``runs(run, n, uses)``
+    after the others, by a tree of all runs with their ``n``."""
+    lower, upper = range(DEPTH, TOP, -1), range(TOP, -1, -1)
+    dealt = runs.repartition(F.shiftrightunsigned("run", 8 * (DEPTH - TOP))).sortWithinPartitions("run")
+    bits = [f"bit{bit}" for bit in range(8)]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells, n, _ in _subtrees(batches):
+            levels, (top, full, ended) = make_levels(cells, n, n, lower)
+            below = weigh_up(levels, None)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(top.view(np.int64)), *map(pa.array, (full, ended, *below.T))],
+                                             ["cell", "full", "ended", *bits])
+
+    sums = dealt.mapInArrow(weigh, "cell long, full double, ended double, " + ", ".join(f"{bit} double" for bit in bits))
+    table = sums.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("full", "ended", *bits))).toArrow().sort_by("cell")
+    cells, full, ended, *below = (column.to_numpy() for column in table.columns)
+    cells = cells.view(np.uint64)
+    levels, (root, _, _) = make_levels(cells, full, ended, upper)
+    weighed = weigh_up(levels, np.column_stack(below))[0]
+    mixed = mix_down(levels, weighed, np.zeros((len(root), 8)), np.ones((len(root), 8)), np.zeros(len(root)))
+    shared = runs.sparkSession.sparkContext.broadcast((cells, *mixed))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, *mixed = shared.value
+        for cells, n, uses in _subtrees(batches):
+            levels, (top, _, _) = make_levels(cells, n, n, lower)
+            at = np.searchsorted(known, top)
+            scores = mix_down(levels, weigh_up(levels, None)[0], *(part[at] for part in mixed))[2]
+            yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(uses), pa.array(scores.astype(np.float32))],
+                                             ["run", "uses", "score"])
+
+    return dealt.mapInArrow(score, "run long, uses long, score float")
+
+
+def frequent_runs(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``scores`` in two parts: at most FREQUENT_RUNS of the most used runs, and the others."""
+    size = F.floor(F.log2("uses") * 8)
+    least, total = 0, 0
+    for row in sorted(scores.groupBy(size.alias("size")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > FREQUENT_RUNS:
+            least = row["size"] + 1
+            break
+    return scores.where(size >= least), scores.where(size < least)
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -245,34 +300,42 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     training = rows.where(~F.col("held_out"))
-    tree = train(training)
+    frequent, others = frequent_runs(written(score_runs(written(count_runs(rows), "runs")), "run-scores"))
+    runs, scores = (column.to_numpy() for column in frequent.select("run", "score").toArrow().columns)
+    order = np.argsort(runs.view(np.uint64))
+    tree = runs.view(np.uint64)[order], scores[order]
     counts = written(count_words(training), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = counts.where(F.col("n") * FREQUENT_WORDS >= total).toPandas()
-    words = often["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    known = words[order], often["n"].to_numpy(np.int64)[order]
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(tree), known))
+    words, times = (column.to_numpy() for column in counts.where(F.col("n") * FREQUENT_WORDS >= total).toArrow().columns)
+    order = np.argsort(words.view(np.uint64))
+    known = words.view(np.uint64)[order], times[order]
+    shared = docs.sparkSession.sparkContext.broadcast((tree, known))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, table = ContextTree(*shared.value[0]), shared.value[1]
+        tree, table = shared.value
         for batch in batches:
-            columns = [[], [], [], []]
+            columns = [[], [], [], [], []]
             for texts in slices(batch.column("text")):
                 clean = [normalised(text) for text in texts]
                 for column, values in zip(columns, (
                         [n for _, n in clean], [len(text) for text, _ in clean],
-                        map(_fingerprint, (text for text, _ in clean)), model.scores([text for text, _ in clean])), strict=True):
+                        map(_fingerprint, (text for text, _ in clean)), *_known_runs([text for text, _ in clean], *tree)), strict=True):
                     column.extend(values)
             found, logs = _known_words(batch.column("text"), *table)[:2]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns), pa.array(found), pa.array(logs)],
-                ["doc_id", "held_out", "n_tokens", "n_bytes", "print", "score", "found", "logs"])
+                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns[:4]),
+                 pa.array(columns[4], pa.list_(pa.int64())), pa.array(found), pa.array(logs)],
+                ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "print", "score", "other_runs", "found", "logs"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     # The join below reads these small rows several times.
-    scored = written(rows.mapInArrow(score, f"doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
-                                            "score double, found long, logs double"), "scores")
+    scored = written(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+        score, f"row long, doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
+               "score double, other_runs array<long>, found long, logs double"), "scores")
+    more = (scored.select("row", F.explode("other_runs").alias("run")).join(others, "run")
+            .groupBy("row").agg(F.sum("score").alias("more_score")))
+    scored = (scored.drop("other_runs").join(more, "row", "left")
+              .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0))).drop("row", "more_score"))
     rare = written(_rare_words(rows, counts, shared), "rare")
     smoothing = float(np.log10(total + 0.5 * (distinct + 1)))
     return join_lookup(scored, rare, ["print"], "left").select(
@@ -282,6 +345,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "score", (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
 
 
+def _known_runs(texts: list[bytes], known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Per text: the sum of scores of runs in the table, and all runs outside it."""
+    runs, place = np.unique(_runs(*_joined(texts)), return_inverse=True)
+    at = np.searchsorted(known, runs)
+    hit = np.append(known, np.uint64(0))[at] == runs
+    hit &= at < len(known)
+    values = np.where(hit, np.append(scores, np.float32(0))[at], 0)[place]
+    sizes = [len(text) for text in texts]
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    other = ~hit[place]
+    bounds = np.cumsum(np.bincount(owner[other], minlength=len(texts)))[:-1]
+    return np.bincount(owner, values, len(texts)), np.split(runs[place[other]].view(np.int64), bounds)
+
+
 def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per text: tokens found in the table, and the sum of log10(count + 0.5) over all
     tokens, 0 for those not found; then the fingerprints of these and their texts."""

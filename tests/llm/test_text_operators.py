@@ -5,6 +5,7 @@ All documents and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import math
 import os
@@ -12,6 +13,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -247,8 +249,90 @@ def test_word_scores_equal_brute_force_and_tree_is_a_distribution(spark, docs):
         base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
-    tree = context_trees.train(docs)
-    assert (10.0 ** tree.score.reshape(-1, 256).astype(float)).sum(axis=1) == pytest.approx(1, abs=1e-4)
+    # Every byte after every context of the texts, also those that never follow.
+    runs = context_trees.count_runs(docs.withColumn("held_out", F.lit(False)))
+    context = F.shiftrightunsigned("run", 8)
+    every = runs.select(F.shiftleft(context, 8).alias("first")).distinct().limit(3000).crossJoin(spark.range(256)).select(
+        (F.col("first") + F.col("id")).alias("run"), F.lit(0).alias("n"), F.lit(1).alias("uses"))
+    whole = runs.unionByName(every).groupBy("run").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+    sums = (context_trees.score_runs(whole).groupBy(context).agg(F.count("*").alias("n"), F.sum(F.pow(F.lit(10.0), "score")).alias("p"))
+            .where("n = 256").toPandas()["p"])
+    assert len(sums) > 1000 and sums.to_numpy() == pytest.approx(1, abs=1e-4)
+
+
+def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
+    """Log10 probability of each text by plain recursion over all contexts."""
+    depth, least = context_trees.DEPTH, context_trees.MIN_OCCURRENCES
+    follow = {}
+    for text in training:
+        padded = b"\n" * depth + text
+        for i in range(depth, len(padded)):
+            for d in range(depth + 1):
+                follow.setdefault(padded[i - d:i], []).append((padded[i - depth:i], padded[i]))
+
+    def is_node(context):
+        return not context or len(follow.get(context, [])) >= least
+
+    def evidence(zeros, ones):
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def node(context, bit, prefix):
+        """Share and estimate of the node alone, estimate of the rest, log evidence."""
+        own, rest, longer = [0, 0], [0, 0], set()
+        for before, byte in follow.get(context, []):
+            if byte >> (8 - bit) == prefix:
+                own[byte >> (7 - bit) & 1] += 1
+                further = before[depth - len(context) - 1:] if len(context) < depth else None
+                if further and is_node(further):
+                    longer.add(further)
+                else:
+                    rest[byte >> (7 - bit) & 1] += 1
+        alone = (own[1] + 0.5) / (sum(own) + 1)
+        if len(context) == depth:
+            return 1.0, alone, alone, evidence(*own)
+        split = evidence(*rest) + sum(node(c, bit, prefix)[3] for c in longer)
+        high = max(evidence(*own), split)
+        both = high + math.log(math.exp(evidence(*own) - high) + math.exp(split - high)) - math.log(2)
+        return math.exp(evidence(*own) - math.log(2) - both), alone, (rest[1] + 0.5) / (sum(rest) + 1), both
+
+    def byte_score(before, byte):
+        total = 0.0
+        for bit in range(8):
+            one, weight = 0.0, 1.0
+            for d in range(depth + 1):
+                if not is_node(before[depth - d:]):
+                    break
+                share, alone, rest, _ = node(before[depth - d:], bit, byte >> (8 - bit))
+                one, weight = one + weight * share * alone, weight * (1 - share)
+            one += weight * rest
+            total += math.log10(one if byte >> (7 - bit) & 1 else 1 - one)
+        return total
+
+    padded = [b"\n" * depth + text for text in texts]
+    return [sum(byte_score(text[i - depth:i], text[i]) for i in range(depth, len(text))) for text in padded]
+
+
+@pytest.mark.parametrize("frequent", [0, 100, 10**6])
+def test_tree_scores_equal_plain_recursion(spark, monkeypatch, frequent):
+    """A context with enough occurrences over all tasks is a node, however much other text there is."""
+    monkeypatch.setattr(context_trees, "FREQUENT_RUNS", frequent)
+    monkeypatch.setattr(context_trees, "CHUNK", 50)
+    rng = random.Random(7)
+    rows = [(i, " ".join(story(rng, 12, 30)) + (" 的é zebra" if i % 5 == 0 else "")) for i in range(150)]
+    table = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)
+    clean = [context_trees.normalised(text)[0] for _, text in rows]
+    expected = context_tree_scores([text for i, text in enumerate(clean) if i % 3], clean)
+    found = {r["doc_id"]: r["score"] for r in context_trees.score_texts(table, F.col("doc_id") % 3 == 0).collect()}
+    assert [found[i] for i in range(150)] == pytest.approx(expected, rel=1e-4)
+
+
+def test_tree_grows_with_the_text():
+    """A rare context stays a node when much other text is added."""
+    cells = np.arange(40_000, dtype=np.uint64) << np.uint64(8)
+    n = np.full(len(cells), context_trees.MIN_OCCURRENCES)
+    levels, _ = context_trees.make_levels(cells, n, n, range(context_trees.DEPTH, context_trees.TOP, -1))
+    assert len(levels[0].known) == len(cells)
 
 
 @pytest.mark.parametrize("job", [

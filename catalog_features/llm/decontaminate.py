@@ -1,7 +1,7 @@
 """Find texts of a benchmark inside documents.
 
 Windows of an item's size slide over each document.  A window and an item with
-close SimHash fingerprints are compared by their weighted shingles.  Fingerprints
+close SimHash fingerprints are compared by their shingles, weighted and plain.  Fingerprints
 are cut into one block more than the bits they may differ in, so every
 fingerprint within the radius agrees in at least one block and is found.
 Windows without a single shingle of any item can't match and are left out.
@@ -61,23 +61,33 @@ class Benchmark:
         order = np.argsort(every, kind="stable")
         self.owners = owners[order]
         self.shingles, self.first, self.count = np.unique(every[order], return_index=True, return_counts=True)
+        # Items with the same words count once, so repeated items keep their weight.
+        texts: dict[bytes, int] = {}
+        kinds = np.array([texts.setdefault(r.tobytes(), len(texts)) for r in runs], np.int64)
+        pairs = np.unique(np.repeat(np.arange(len(self.shingles)), self.count) * max(1, len(texts)) + kinds[self.owners])
+        self.sharing = np.bincount(pairs // max(1, len(texts)), minlength=len(self.shingles))
         # Most shingles fail this small table at once.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.shingles >> np.uint64(44)] = True
-        self.prints = np.array([_fingerprints(r, self.weights(r), np.zeros(1, np.int64), len(r))[0] for r in runs], np.uint64)
+        # By weighted and by equal shingles.
+        self.prints = [np.array([_fingerprints(r, weigh(r), np.zeros(1, np.int64), len(r))[0] for r in runs], np.uint64)
+                       for weigh in (self.weights, np.ones_like)]
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
-        """1 for each shingle, shared among the items that have it."""
+        """1 for each shingle, shared among the different item texts that have it."""
         if not len(self.shingles):
             return np.ones(len(shingles))
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, 1 / self.count[at], 1.0)
+        return np.where(self.shingles[at] == shingles, 1 / self.sharing[at], 1.0)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item and the shingles of a window."""
-        window = np.unique(window)
-        both = self.weights(np.intersect1d(self.sets[item], window, assume_unique=True)).sum()
-        return float(both / (self.weights(self.sets[item]).sum() + self.weights(window).sum() - both))
+        """Jaccard similarity of an item and the shingles of a window, weighted or plain,
+        whichever is higher: text shared with other items never hides a near copy."""
+        own, window = self.sets[item], np.unique(window)
+        shared = np.intersect1d(own, window, assume_unique=True)
+        both = self.weights(shared).sum()
+        return float(max(both / (self.weights(own).sum() + self.weights(window).sum() - both),
+                         len(shared) / (len(own) + len(window) - len(shared))))
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Matches as (row, item, similarity, first word), the best window of each."""
@@ -111,11 +121,10 @@ class Benchmark:
 
     def _best_window(self, item: int, runs: np.ndarray, starts: np.ndarray, length: int) -> tuple[float, int]:
         part = runs[starts[0]:starts[-1] + length]
-        prints = _fingerprints(part, self.weights(part), starts - starts[0], length)
-        differ = prints ^ self.prints[item]
-        same_block = ((differ[:, None] & _BLOCKS) == 0).any(axis=1)
-        near = np.flatnonzero(same_block)
-        near = near[np.bitwise_count(differ[near]) <= RADIUS]
+        near = np.zeros(len(starts), bool)
+        for weights, prints in zip((self.weights(part), np.ones(len(part))), self.prints, strict=True):
+            differ = _fingerprints(part, weights, starts - starts[0], length) ^ prints[item]
+            near |= ((differ[:, None] & _BLOCKS) == 0).any(axis=1) & (np.bitwise_count(differ) <= RADIUS)
         return max(((self.similarity(item, runs[s:s + length]), -int(s)) for s in starts[near]), default=(0.0, 0))
 
 
@@ -134,8 +143,8 @@ def _parts(benchmark: DataFrame) -> Iterator[Benchmark]:
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, n_words`` of each item found in a document.
 
-    A match is a run of as many words as the item has whose five-word shingles,
-    weighted by their rarity among the items, are similar by at least 3/4.  Items
+    A match is a run of as many words as the item has whose five-word shingles are
+    similar by at least 3/4, plain or weighted by their rarity among the items.  Items
     of fewer than five words match whole.  Null and empty texts match nothing;
     repeated documents each get their rows; documents without a match have none.
     One pass over the documents for every ITEMS_PER_PASS items, without a shuffle.

@@ -230,6 +230,19 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert {r["doc_id"] for r in decontaminate.without_items(table, bench).collect()} == {2, 3, 5, 6}
 
 
+def test_items_that_repeat_or_share_text_are_found(spark):
+    rng = random.Random(4)
+    repeated, common = story(rng, 50, 5000), story(rng, 40, 5000)
+    items = [(i, " ".join(repeated)) for i in range(5)] + [(10 + i, " ".join(common + story(rng, 10, 5000))) for i in range(5)]
+    edited, other = list(repeated), items[5][1].split()
+    edited[25], other[44] = "changed", "changed"
+    table = spark.createDataFrame([(1, " ".join(edited)), (2, "x " + " ".join(other))], "doc_id int, text string")
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(table, bench).collect()}
+    assert found >= {(1, i) for i in range(5)} | {(2, 10)}
+    assert decontaminate.without_items(table, bench).count() == 0
+
+
 def test_license_notices_are_found(spark):
     rows = [(1, "intro text\nLicensed under the APACHE license, version 2.0!\nmore"), (2, "all rights reserved"), (3, None),
             (4, "released under no license at all"), (1, "Released under the MIT License.")]

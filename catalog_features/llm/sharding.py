@@ -1,21 +1,26 @@
 """Balanced label propagation: shards of equal size that keep linked documents together.
 
-Documents start in the shard of their key's hash.  In each round every group of
-linked documents counts its members per shard, and members elsewhere ask to move
-to the group's largest shard.  A shard lets in no more than its free places.  At
-the end the shards are levelled to the row: places left over are filled with
-documents that have no links before any group is split.
+Groups above one in PARTS of all rows are few, so they are packed into shards first,
+each into as few as possible.  All other documents start in a shard that their key's
+hash picks.  In each round every group of linked documents counts its members per
+shard, and members elsewhere ask to move to the group's largest shard.  A shard lets
+in no more than its free places; documents without links make room.  At the end the
+shards are levelled to the row: documents that have no links move before any group
+is split.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from catalog_features.llm.storage import written
 
-#: Rounds of moves, and places beyond the mean that a shard may fill meanwhile (1/8).
+#: Rounds of moves, and places beyond its size that a shard may fill meanwhile (1/8).
 ROUNDS, SLACK = 6, 8
 #: Slices of a shard that are numbered separately, so no task sorts a whole shard.
 SLICES = 1024
@@ -52,14 +57,55 @@ def _every_part(groups: DataFrame) -> DataFrame:
     return groups.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
 
+def pack_groups(sizes: list[tuple[object, int]], room: list[int]) -> list[tuple[object, int, int, int]]:
+    """``group, begin, end, shard``: where the members of each group go, the largest group
+    first and each into as few shards as possible.  Takes the places from ``room``."""
+    pieces = []
+    for group, size in sorted(sizes, key=lambda own: (-own[1], repr(own[0]))):
+        begin = 0
+        while begin < size:
+            fits = [k for k, free in enumerate(room) if free >= size - begin]
+            shard = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            end = min(size, begin + room[shard])
+            pieces.append((group, begin, end, shard))
+            room[shard] -= end - begin
+            begin = end
+    return pieces
+
+
+def place_large_groups(large: DataFrame, room: list[int]) -> DataFrame:
+    """``large`` with ``shard``; takes the places from ``room``."""
+    spark = large.sparkSession
+    sizes = [(row["link"], row["members"]) for row in large.select("link", "members").distinct().collect()]
+    pieces = pack_groups(sizes, room)
+    link = large.schema["link"]
+    schema = T.StructType([link, *(T.StructField(name, T.LongType()) for name in ("_begin", "_end")), T.StructField("shard", T.IntegerType())])
+    known = dict(sizes)
+    whole = spark.createDataFrame([p for p in pieces if p[2] - p[1] == known[p[0]]], schema)
+    split = spark.createDataFrame([p for p in pieces if p[2] - p[1] < known[p[0]]], schema)
+    # Only members of groups in several shards are numbered; there are fewer such groups than shards.
+    members = number_rows(large.join(F.broadcast(split.select("link").distinct()), "link", "left_semi")
+                          .withColumn("_near", F.xxhash64("row_key", F.lit("near"))), "link", F.lit(0)).withColumnRenamed("link", "_link")
+    inside = (F.col("_link") == F.col("link")) & (F.col("place") >= F.col("_begin")) & (F.col("place") < F.col("_end"))
+    columns = [*large.columns, "shard"]
+    return (large.join(F.broadcast(whole), "link").select(columns)
+            .unionByName(members.join(F.broadcast(split), inside).select(columns)))
+
+
 def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
     """``rows`` of ``with_groups`` with ``shard``, moved towards linked rows.
 
     Rows without a group stay where their key puts them.  Only one row per
     group and shard is shuffled to find a group's goal, however large it is.
     """
-    placed = rows.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int"))
-    most = -(-rows.count() * (SLACK + 1)) // (shards * SLACK) + 1
+    total = rows.count()
+    room = [total // shards + (k < total % shards) for k in range(shards)]
+    is_large = F.coalesce(F.col("parts") > 1, F.lit(False))
+    large = written(place_large_groups(rows.where(is_large), room), "large-groups")
+    # Shards get other rows in proportion to the places that large groups left.
+    ends = F.array(*(F.lit(end).cast("long") for end in accumulate(room)))
+    at = F.pmod(F.xxhash64("row_key"), F.lit(max(1, sum(room))))
+    placed = rows.where(~is_large).withColumn("shard", F.size(F.filter(ends, lambda end: end <= at)))
     for round_no in range(rounds):
         members = placed.where(F.col("members").isNotNull()).groupBy("link", "shard").agg(
             F.count("*").alias("n"), F.first("parts").alias("parts"))
@@ -67,7 +113,7 @@ def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
             F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("goal"), F.sum("n").alias("size"),
             F.max("n").alias("there"), F.first("parts").alias("parts")).where(F.col("size") > F.col("there"))
         # A group too large for the places left stays where it is.
-        wishes = (by_group.join(F.broadcast(_free_places(placed, shards, most)), F.col("goal") == F.col("to"))
+        wishes = (by_group.join(F.broadcast(_free_places(placed, room)), F.col("goal") == F.col("to"))
                   .where(F.col("size") - F.col("there") <= F.col("free")))
         asked = wishes.groupBy("goal").agg(F.sum(F.col("size") - F.col("there")).alias("asked"))
         # Whole groups are let in, as many as the free places hold on average.
@@ -76,23 +122,24 @@ def propagate(rows: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
                   .select("link", "goal", "parts"))
         placed = written(placed.join(_every_part(moving).drop("parts"), ["link", "part"], "left")
                          .withColumn("shard", F.coalesce("goal", "shard")).drop("goal").select(*placed.columns), "shards")
-    return placed
+    return placed.unionByName(large)
 
 
-def _free_places(placed: DataFrame, shards: int, most: int) -> DataFrame:
-    """One row per shard: places it can still fill."""
-    taken = placed.groupBy(F.col("shard").alias("to")).agg(F.count("*").alias("taken"))
-    every = placed.sparkSession.range(shards).select(F.col("id").cast("int").alias("to"))
-    return every.join(taken, "to", "left").select(
-        "to", F.greatest(F.lit(most) - F.coalesce("taken", F.lit(0)), F.lit(0)).alias("free"))
+def _free_places(placed: DataFrame, room: list[int]) -> DataFrame:
+    """One row per shard: places that groups can still fill.  Rows without links make room."""
+    taken = placed.groupBy(F.col("shard").alias("to")).agg(F.count("*").alias("taken"), F.count("members").alias("linked"))
+    every = placed.sparkSession.createDataFrame(list(enumerate(room)), "to int, room long")
+    return every.join(taken, "to", "left").select("to", F.greatest(
+        F.col("room") - F.coalesce("linked", F.lit(0)),
+        F.col("room") + F.ceil(F.col("room") / SLACK) - F.coalesce("taken", F.lit(0)), F.lit(0)).alias("free"))
 
 
 def number_rows(rows: DataFrame, group: str, first: Column) -> DataFrame:
     """``rows`` with ``place``, gapless from 0 within each ``group``; rows with a
-    smaller ``first`` (0 or 1) come first, rows of one ``_near`` together."""
+    smaller ``first`` (0, 1 or 2) come first, rows of one ``_near`` together."""
     sliced = rows.withColumn("_slice", first * SLICES + F.pmod("_near", F.lit(SLICES)))
     sizes = sliced.groupBy(group, "_slice").agg(F.count("*").alias("_n"))
-    # At most 2 * SLICES rows per group.
+    # At most 3 * SLICES rows per group.
     before = sizes.withColumn("_before", F.sum("_n").over(Window.partitionBy(group).orderBy("_slice")) - F.col("_n"))
     within = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_near", "row_key"))
     return (sliced.withColumn("_at", within).join(F.broadcast(before.drop("_n")), [group, "_slice"])
@@ -104,15 +151,17 @@ def assign_shards(rows: DataFrame, shards: int) -> DataFrame:
 
     Row counts of the shards differ by one at most; ``slot`` counts from 0
     without gaps.  Rows with the same non-null ``link`` share a shard wherever
-    its places allow; a group larger than a shard is spread.  ``row_key`` should
+    its places allow; a group larger than a shard fills as few as possible.  ``row_key`` should
     be unique; rows that repeat it still get slots of their own.  An empty table
     stays empty; other columns stay.
     """
     placed = propagate(written(with_groups(rows), "groups"), shards)
     # Members of a group stay side by side, unless it is too large for one task.
     near = F.when(F.col("members") <= LARGE_GROUP, F.xxhash64("link")).otherwise(F.xxhash64("row_key", F.lit("near")))
-    flagged = placed.select(*rows.columns, "shard", near.alias("_near"), F.col("members").isNull().cast("int").alias("_single"))
-    numbered = written(number_rows(flagged, "shard", F.col("_single")).drop("_single"), "slots")
+    # Of a shard that is too full, rows without links leave first, and large groups last.
+    order = F.when(F.col("members").isNull(), 2).when(F.col("parts") > 1, 0).otherwise(1)
+    flagged = placed.select(*rows.columns, "shard", near.alias("_near"), order.alias("_order"))
+    numbered = written(number_rows(flagged, "shard", F.col("_order")).drop("_order"), "slots")
     total = numbered.count()
     quota = F.when(F.col("shard") < total % shards, total // shards + 1).otherwise(total // shards)
     stay = numbered.where(F.col("place") < quota).withColumnRenamed("place", "slot")

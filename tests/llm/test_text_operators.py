@@ -217,6 +217,18 @@ def test_shards_are_level_with_large_groups_and_missing_texts(spark, monkeypatch
     assert sorted(zip(found["shard"], found["slot"], strict=True)) == [(s, i) for s in range(4) for i in range(150)]
 
 
+def test_groups_fill_as_few_shards_as_possible(spark):
+    """One group larger than a shard, one of a third of a shard, and small ones among rows without links."""
+    rows = [(i, "huge" if i < 3000 else "large" if i < 3400 else f"text {i // 4 if i < 6000 else i}") for i in range(20_000)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id int, text string"), 16).toPandas()
+    assert sorted(zip(found["shard"], found["slot"], strict=True)) == [(s, i) for s in range(16) for i in range(1250)]
+    assert sorted(found["doc_id"]) == list(range(20_000))
+    assert found[found["doc_id"] < 3000]["shard"].nunique() == 3
+    assert found[found["doc_id"].between(3000, 3399)]["shard"].nunique() == 1
+    small = found[found["doc_id"].between(3400, 5999)].groupby("text_crc32")["shard"].nunique()
+    assert (small > 1).mean() < 0.01
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     rng = random.Random(3)
     items = [(i, " ".join(story(rng, 30, 5000))) for i in range(20)] + [(20, "short item"), (21, None), (22, "")]

@@ -328,14 +328,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "print", "score", "other_runs", "found", "logs"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    # The join below reads these small rows several times.
     scored = written(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         score, f"row long, doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
                "score double, other_runs array<long>, found long, logs double"), "scores")
-    more = (scored.select("row", F.explode("other_runs").alias("run")).join(others, "run")
+    more = (scored.select("row", F.explode("other_runs").alias("run")).join(others.select("run", "score"), "run")
             .groupBy("row").agg(F.sum("score").alias("more_score")))
-    scored = (scored.drop("other_runs").join(more, "row", "left")
-              .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0))).drop("row", "more_score"))
+    # The join below reads these small rows several times.
+    scored = written(scored.drop("other_runs").join(more, "row", "left")
+                     .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0))).drop("row", "more_score"), "sums")
     rare = written(_rare_words(rows, counts, shared), "rare")
     smoothing = float(np.log10(total + 0.5 * (distinct + 1)))
     return join_lookup(scored, rare, ["print"], "left").select(

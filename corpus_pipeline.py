@@ -22,8 +22,14 @@ from catalog_features.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language; fill in a missing ``lang``."""
-    found = identify_languages(docs, language_samples(docs))
+    """Drop documents without text in a language; fill in a missing ``lang``.
+
+    Without any labelled text to learn from, every document with a letter stays.
+    """
+    samples = language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, samples)
     return (found.where(F.col("lang_pred") != UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 

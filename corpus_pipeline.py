@@ -45,9 +45,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near copies.
 
     Rows that repeat a ``doc_id`` are copies of one document; one of them stays.
+    Rows without one are told apart by their text, and come after all others.
     """
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    key = F.struct(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("print"), "doc_id")
+    keyed = docs.withColumn("_key", key)
+    kept = (near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+            .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct())
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,3 +11,11 @@ def test_documents_stay_when_no_language_is_labelled(spark):
     rows = [(1, "some words", None, 10), (2, None, None, 0), (3, " 12 ?", None, 5), (4, "的", None, 1)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
+def test_documents_without_a_key_take_part_in_deduplication(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(None, one), (None, one + " more"), (None, two), (7, three), (5, three), (None, three), (5, three)]
+    docs = spark.createDataFrame([(key, text, "en", len(text)) for key, text in rows], SCHEMA)
+    kept = [(r["doc_id"], r["text"][0]) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(5, "c"), (None, "a"), (None, "b")]

@@ -17,10 +17,12 @@ from catalog_features.llm import (
     decontaminate,
     language_id,
     license_scan,
+    main_text,
     ngram_join,
     quality_rules,
     sharding,
     token_counts,
+    whitening,
 )
 from catalog_features.sources.tables import read_table
 
@@ -87,3 +89,13 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a model of four fifths of them."""
     return context_trees.score_texts(read_table(spark, data_dir, "documents"), _fold(5) == 1)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their 32 strongest components, each with variance 1 and uncorrelated."""
+    return whitening.component_rows(read_table(spark, data_dir, "embeddings"))

@@ -30,6 +30,8 @@ JOBS: dict[str, Job] = {
     "distinct_product_keys": features.distinct_product_keys,
     "processed_catalog": features.processed_catalog,
     "product_feature_table": features.product_feature_table,
+    "product_link_rank": features.product_link_rank,
+    "also_viewed_suggestions": features.also_viewed_suggestions,
     # Audits and grouped statistics.
     "catalog_column_profile": audit.catalog_column_profile,
     "rating_histogram": audit.rating_histogram,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import impute_text, primary_category, related_count, related_ids
-from ..operators import catalog, impute, joins, ratings, related
+from ..operators import catalog, impute, joins, links, ratings, related, suggestions
 from ..sources import sinks, tables
 from .reports import CATALOG_FLAT_SQL, IMPUTED_SQL, related_stats_sql
 
@@ -198,3 +198,28 @@ FROM product_meta p CROSS JOIN fills f
 LEFT JOIN stats s ON p.asin = s.asin
 LEFT JOIN means m ON p.asin = m.asin
 """
+
+
+def product_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """asin, out_links, in_links, link_rank: how central each product is among also-viewed links."""
+    return links.link_ranks(tables.products(spark, data_dir))
+
+
+def also_viewed_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """asin, rank, suggested_asin, shared_reviewers for products without also-viewed links."""
+    return suggestions.suggest_links(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
+
+
+ALSO_VIEWED_SUGGESTIONS_SQL = """
+WITH unlinked AS (
+  SELECT asin FROM product_meta GROUP BY asin
+  HAVING max(coalesce(len(map_extract_value(related, 'also_viewed')), 0)) = 0),
+reviewed AS (SELECT DISTINCT reviewerID, asin FROM reviews SEMI JOIN product_meta USING (asin)),
+shared AS (
+  SELECT a.asin, b.asin AS suggested_asin, count(*)::BIGINT AS shared_reviewers
+  FROM reviewed a JOIN reviewed b ON a.reviewerID = b.reviewerID AND a.asin <> b.asin
+  WHERE a.asin IN (SELECT asin FROM unlinked) GROUP BY ALL)
+SELECT asin, (row_number() OVER best)::INTEGER AS rank, suggested_asin, shared_reviewers
+FROM shared WINDOW best AS (PARTITION BY asin ORDER BY shared_reviewers DESC, suggested_asin)
+QUALIFY rank <= 10
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +34,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
+def fresh_path(spark, name: str) -> str:
+    """A folder of its own under the result folder, for one table or model of one run."""
+    return posixpath.join(result_root(spark), name, uuid.uuid4().hex)
+
+
+def save_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table of one run and return a reader of it.
+
+    This cuts the lineage: a lost executor costs the tasks it was running, not the
+    steps before.  No two runs share a folder."""
+    path = fresh_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def save_result(df: DataFrame, name: str, root: str | None = None,
                 fmt: str = "parquet", source: str | None = None) -> DataFrame:
     """Write ``df`` as the named result (of input ``source``) and return a

@@ -36,6 +36,7 @@ CASES = {
     "distinct_product_keys": (features.distinct_product_keys, features.DISTINCT_PRODUCT_KEYS_SQL),
     "processed_catalog": (features.processed_catalog, features.PROCESSED_CATALOG_SQL),
     "product_feature_table": (features.product_feature_table, features.PRODUCT_FEATURE_TABLE_SQL),
+    "also_viewed_suggestions": (features.also_viewed_suggestions, features.ALSO_VIEWED_SUGGESTIONS_SQL),
     "catalog_column_profile": (audit.catalog_column_profile, audit.CATALOG_COLUMN_PROFILE_SQL),
     "rating_histogram": (audit.rating_histogram, audit.RATING_HISTOGRAM_SQL),
     "category_rating_stats": (audit.category_rating_stats, audit.CATEGORY_RATING_STATS_SQL),

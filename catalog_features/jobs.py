@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "depth_tuning_report": models.depth_tuning_report,
     "rating_model_end_to_end": models.rating_model_end_to_end,
     "rating_training_examples": models.rating_training_examples,
+    "unrated_product_predictions": models.unrated_product_predictions,
     # Catalogue feed.
     "catalog_json_ingest": feed.catalog_json_ingest,
     "feed_reject_reasons": feed.feed_reject_reasons,

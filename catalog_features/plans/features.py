@@ -155,13 +155,14 @@ def feature_rows(products: DataFrame, reviews: DataFrame | None) -> DataFrame:
     )
     means = related.mean_related_price(products.select("asin", "price", "related")) \
         .withColumnRenamed("mean_price", "meanPriceAlsoViewed")
+    hot = joins.hot_keys(products, ["asin"])
     if reviews is None:
         rated = base.withColumns({"meanRating": F.lit(None).cast("double"),
                                   "countRating": F.lit(None).cast("long")})
     else:
         stats = ratings.rating_stats(reviews.select("asin", "overall")).drop("review_rows")
-        rated = joins.join_lookup(base, stats, ["asin"], "left")
-    return (joins.join_lookup(rated, means, ["asin"], "left")
+        rated = joins.join_lookup(base, stats, ["asin"], "left", hot=hot)
+    return (joins.join_lookup(rated, means, ["asin"], "left", hot=hot)
             .select("asin", "meanRating", "countRating", "category", "bestSalesCategory",
                     "bestSalesRank", "countAlsoViewed", "meanPriceAlsoViewed",
                     "meanImputedPrice", "medianImputedPrice", "unknownImputedTitle"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import primary_category, tokenize
-from ..operators import joins, ratings
+from ..operators import joins, ratings, unrated
 from ..operators import model as M
 from ..sources import sinks, tables
 from .features import feature_rows
@@ -215,6 +215,11 @@ def rating_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
                          "test_rmse double, baseline_rmse double")
 
 
+def unrated_product_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """asin, predictedRating for every catalogue row without a rating, by a saved model of the rated ones."""
+    return unrated.predict_unrated(tables.products(spark, data_dir), tables.reviews(spark, data_dir))
+
+
 def rating_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one labelled example per rated review, with only what
     was known before the review's day, so a model can't learn from the future.

@@ -81,7 +81,7 @@ def test_hot_keys_give_whole_results(spark, skew_conf):
     assert rows_of(got_related.collect()) == rows_of(expected_related)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_join_lookup_equals_a_plain_join(spark, how):
     from catalog_features.operators.joins import join_lookup
     _, reviews, _, _ = skewed_catalogue(spark)
@@ -119,4 +119,19 @@ def test_related_prices_join_one_row_per_link(spark):
 def test_hot_keys_are_a_share_of_all_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", 4)
     big = spark.createDataFrame([(k,) for k in [1] * 5 + [2] * 3 + [3] * 2 + [4] * 2], "k int")
-    assert sorted(r[0] for r in joins.hot_keys(big, ["k"], min_rows=2).collect()) == [1, 2]
+    hot = joins.hot_keys(big, ["k"], min_rows=2)
+    assert sorted(r[0] for r in big.where(F.xxhash64("k").isin(hot)).distinct().collect()) == [1, 2]
+
+
+def test_tables_without_hot_keys_take_one_plain_join(spark):
+    products, _, _, _ = skewed_catalogue(spark)
+    plan = related.related_stats(products)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "Union" not in plan
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_missing_keys_are_never_hot(spark, how):
+    big = spark.createDataFrame([(None, "x")] * 5 + [("a", None)] * 3 + [("a", "x")] * 4 + [("b", "x")], "k string, l string")
+    lookup = spark.createDataFrame([("a", "x", 1), (None, "x", 2), ("a", None, 3), ("c", "x", 4)], "k string, l string, n int")
+    got = joins.join_lookup(big, lookup, ["k", "l"], how, min_rows=2)
+    assert rows_of(got.collect()) == rows_of(big.join(lookup, ["k", "l"], how).collect())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,31 +68,25 @@ FROM idx WHERE category IS NOT NULL
 """
 
 
-def _projected(spark: SparkSession, data_dir: str):
-    rows = _categories(spark, data_dir)
-    fitted = encoding.fit_encoding(rows)
-    vectors = fitted.with_vector(fitted.transform(rows))
-    model = encoding.fit_pca(vectors, fitted.k)
-    return fitted, model, model.transform(vectors)
-
-
 def category_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """component (1-based) and its share of the total variance."""
-    _, model, _ = _projected(spark, data_dir)
-    shares = [float(x) for x in model.explainedVariance.toArray()]
-    return spark.createDataFrame(
-        [(i + 1, v) for i, v in enumerate(shares)], "component int, explained_variance double")
+    fitted = encoding.fit_components(encoding.category_index(_categories(spark, data_dir)))
+    return spark.createDataFrame(list(enumerate(fitted.explained_variance(), 1)), "component int, explained_variance double")
 
 
 def category_pca_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """asin, category, category_index and the 15-component projection."""
-    _, _, projected = _projected(spark, data_dir)
-    return projected.select("asin", "category", "category_index",
-                            vector_to_array("pca_vec").alias("category_pca"))
+    rows = _categories(spark, data_dir)
+    index = encoding.fit_encoding(rows)
+    projections = encoding.fit_components(index.index).projections()
+    return index.attach(rows, projections.select("category", "category_index", "category_pca"))
+
+
+def encode_categories(categories: DataFrame) -> DataFrame:
+    """count_total and the mean one-hot and mean PCA vectors of any rows with a ``category``."""
+    return encoding.mean_vectors(encoding.fit_components(encoding.category_index(categories)))
 
 
 def category_encoding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """count_total and the mean one-hot and mean PCA vectors."""
-    _, _, projected = _projected(spark, data_dir)
-    return sinks.save_result(encoding.mean_vectors(projected), "category_encoding_report",
-                             source=data_dir)
+    """Save the mean category vectors of the stored catalogue."""
+    return sinks.save_result(encode_categories(_categories(spark, data_dir)), "category_encoding_report", source=data_dir)

@@ -4,9 +4,8 @@ builds its features from the catalogue and the reviews.
 Trees are fitted by Spark ML (split statistics aggregated on executors).
 The holdout is a hash of each example's key and the seed, so it does not
 depend on partitioning and a lost partition is recomputed identically; its
-two parts are persisted for the whole sweep, and the depths are fitted
-concurrently so their jobs share the cluster.  The winner is scored without
-refitting.  The end-to-end examples are built once per job and persisted.
+two parts are persisted for the whole sweep, and all depths are cut from one
+deep tree.  The winner is scored without refitting.  The end-to-end examples are built once per job and persisted.
 """
 
 from __future__ import annotations
@@ -54,22 +53,24 @@ FROM rating_examples WHERE split = 'test' AND overall IS NOT NULL
 """
 
 
-def _depth5(spark: SparkSession, data_dir: str):
-    ex = _examples(spark, data_dir)
-    model = M.tree(5).fit(M.labelled(ex, "train"))
-    return model.transform(M.labelled(ex, "test"))
+def _depth5(examples: DataFrame) -> DataFrame:
+    return M.tree(5).fit(M.labelled(examples, "train")).transform(M.labelled(examples, "test"))
 
 
 def rating_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """example_id, overall, prediction of a depth-5 tree for every test row."""
-    return _depth5(spark, data_dir).select("example_id", "overall", "prediction")
+    return _depth5(_examples(spark, data_dir)).select("example_id", "overall", "prediction")
+
+
+def evaluate_rating_model(examples: DataFrame) -> DataFrame:
+    """test_rmse of a depth-5 tree, for any labelled ``examples`` (see the table of that name)."""
+    scored = _depth5(examples)
+    return scored.agg(M.rmse(scored).alias("test_rmse"))
 
 
 def rating_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of a depth-5 tree trained on all training rows."""
-    scored = _depth5(spark, data_dir)
-    return sinks.save_result(scored.agg(M.rmse(scored).alias("test_rmse")), "rating_model_report",
-                             source=data_dir)
+    """Save the test RMSE of a depth-5 tree trained on all stored training rows."""
+    return sinks.save_result(evaluate_rating_model(_examples(spark, data_dir)), "rating_model_report", source=data_dir)
 
 
 def rating_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,21 +85,25 @@ def depth_sweep_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(scores, "max_depth int, valid_rmse double, is_best boolean")
 
 
-def depth_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of the depth chosen on the holdout, and every valid RMSE.
+def tune_depth(examples: DataFrame) -> DataFrame:
+    """Test RMSE of the depth chosen on the holdout, and every valid RMSE, for any
+    labelled ``examples``.
 
     The chosen tree is the one fitted on the fit part; it is not refitted."""
-    ex = _examples(spark, data_dir)
-    models, scores = M.sweep(M.labelled(ex, "train"))
+    models, scores = M.sweep(M.labelled(examples, "train"))
     by_depth = {d: r for d, r, _ in scores}
     best = next(d for d, _, b in scores if b)
-    test = models[best].transform(M.labelled(ex, "test"))
-    report = test.agg(
+    test = models[best].transform(M.labelled(examples, "test"))
+    return test.agg(
         M.rmse(test).alias("test_rmse"),
         *[F.lit(by_depth[d]).cast("double").alias(f"valid_rmse_depth_{d}") for d in M.DEPTHS],
         F.lit(best).cast("int").alias("best_depth"),
     )
-    return sinks.save_result(report, "depth_tuning_report", source=data_dir)
+
+
+def depth_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the depth tuning of the stored examples."""
+    return sinks.save_result(tune_depth(_examples(spark, data_dir)), "depth_tuning_report", source=data_dir)
 
 
 REVIEW_SPLIT_SEED = 7

@@ -67,25 +67,30 @@ def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.embed_titles(tokens, model)
 
 
-def word_embedding_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per probe: product rows, vocabulary size and ordered nearest words."""
-    tokens, model = _fit(spark, data_dir)
-    vectors = text.word_vectors(spark, model)
-    probes = tables.probes(spark, data_dir)
+def profile_words(products: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe word: product rows, vocabulary size and ordered nearest words, for any
+    ``products(asin, title)`` and ``probes(probe_id, word)``."""
+    tokens = text.title_tokens(products.select("asin", "title"))
+    vectors = text.word_vectors(products.sparkSession, text.fit_word_vectors(tokens.select("tokens")))
     near = text.nearest_words(vectors, probes)
     # At most ten rows per probe are collected into its list.
     lists = near.groupBy("probe_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "word", "similarity"))).alias("ranked"))
     count_total = tokens.count()
     size_vocabulary = vectors.count()
-    report = (probes.join(lists, "probe_id", "left")
-              .select(
-                  "probe_id", "word",
-                  F.lit(count_total).cast("long").alias("count_total"),
-                  F.lit(size_vocabulary).cast("long").alias("size_vocabulary"),
-                  F.coalesce(
-                      F.transform("ranked", lambda r: F.struct(r["word"].alias("word"),
-                                                               r["similarity"].alias("similarity"))),
-                      F.array().cast("array<struct<word:string,similarity:double>>"),
-                  ).alias("synonyms")))
+    return (probes.join(lists, "probe_id", "left")
+            .select(
+                "probe_id", "word",
+                F.lit(count_total).cast("long").alias("count_total"),
+                F.lit(size_vocabulary).cast("long").alias("size_vocabulary"),
+                F.coalesce(
+                    F.transform("ranked", lambda r: F.struct(r["word"].alias("word"),
+                                                             r["similarity"].alias("similarity"))),
+                    F.array().cast("array<struct<word:string,similarity:double>>"),
+                ).alias("synonyms")))
+
+
+def word_embedding_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the nearest words of the stored probes among the stored titles."""
+    report = profile_words(tables.products(spark, data_dir), tables.probes(spark, data_dir))
     return sinks.save_result(report, "word_embedding_report", source=data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import PCA
 
 from catalog_features.operators import encoding
 
@@ -29,27 +30,49 @@ def test_one_hot_drops_the_null_slot(spark):
     assert {r["category"]: list(r["one_hot_vec"].toArray()) for r in vec} == rows
 
 
-def test_pca_matches_share_covariance(spark):
-    counts = {f"c{i:02d}": 5 + 3 * i for i in range(18)}
-    counts[None] = 7
+@pytest.mark.parametrize("counts", [
+    {f"c{i:02d}": 5 + 3 * i for i in range(18)} | {None: 7},
+    {f"c{i:02d}": 5 + i // 4 for i in range(30)},  # shares that several categories have
+    {f"c{i:02d}": 2 for i in range(15)},
+    {f"c{i:02d}": 1 for i in range(20)} | {"big": 500, None: 3},
+])
+def test_components_match_share_covariance(spark, counts):
     df = categories(spark, counts)
-    fitted = encoding.fit_encoding(df)
-    vectors = fitted.with_vector(fitted.transform(df))
-    model = encoding.fit_pca(vectors, fitted.k)
-    pc = model.pc.toArray()
-    assert np.allclose(pc.T @ pc, np.eye(15), atol=1e-9)
-    total = sum(counts.values())
-    shares = np.array([r["rows"] / total for r in fitted.index.orderBy("category_index").collect()
-                       if r["category"] is not None])
-    eig = np.sort(np.linalg.eigvalsh(np.diag(shares) - np.outer(shares, shares)))[::-1]
-    assert np.allclose(model.explainedVariance.toArray(), eig[:15] / eig.sum(), atol=1e-9)
-    means = encoding.mean_vectors(model.transform(vectors)).first()
+    fitted = encoding.fit_components(encoding.category_index(df))
+    rows = sorted(fitted.projections().where("category IS NOT NULL").collect(), key=lambda r: r["category_index"])
+    axes = np.array([r["category_pca"] for r in rows])
+    assert np.allclose(axes.T @ axes, np.eye(15), atol=1e-9)
+    shares = np.array([r["rows"] for r in rows]) / sum(counts.values())
+    covariance = np.diag(shares) - np.outer(shares, shares)
+    values = np.sort(np.linalg.eigvalsh(covariance))[::-1]
+    found = np.array(fitted.explained_variance())
+    assert np.allclose(found, values[:15] / values.sum(), atol=1e-12)
+    assert np.allclose(covariance @ axes, axes * found * values.sum(), atol=1e-12)
+    means = encoding.mean_vectors(fitted).first()
+    assert means["count_total"] == sum(counts.values())
     assert np.allclose(means["meanVector_categoryOneHot"], shares)
-    assert np.allclose(means["meanVector_categoryPCA"], shares @ pc, atol=1e-9)
+    assert np.allclose(means["meanVector_categoryPCA"], shares @ axes, atol=1e-9)
 
 
-def test_pca_needs_fifteen_categories(spark):
-    df = categories(spark, {f"c{i}": 2 for i in range(5)})
+def test_components_equal_a_general_principal_component_analysis(spark):
+    df = categories(spark, {f"c{i:02d}": 5 + 3 * i for i in range(18)} | {None: 7})
     fitted = encoding.fit_encoding(df)
+    model = PCA(k=15, inputCol="one_hot_vec", outputCol="pca").fit(fitted.with_vector(fitted.transform(df)))
+    assert np.allclose(model.explainedVariance.toArray(), encoding.fit_components(fitted.index).explained_variance(), atol=1e-9)
+
+
+def test_index_is_the_same_across_ranges(spark):
+    """Many ties over many ranges: the order is that of one sorted list."""
+    counts = {f"c{i * 37 % 400:03d}": 1 + i % 3 for i in range(400)}
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = encoding.category_index(categories(spark, counts)).where("category IS NOT NULL").orderBy("category_index").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert [(r["category_index"], r["category"]) for r in found] == list(enumerate(sorted(counts, key=lambda c: (-counts[c], c))))
+
+
+def test_components_need_fifteen_categories(spark):
     with pytest.raises(ValueError):
-        encoding.fit_pca(fitted.with_vector(fitted.transform(df)), fitted.k)
+        encoding.fit_components(encoding.category_index(categories(spark, {f"c{i}": 2 for i in range(5)})))

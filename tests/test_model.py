@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import posixpath
 
+import pytest
 from pyspark.sql import functions as F
 
 from catalog_features.operators import model as M
@@ -79,3 +80,12 @@ def test_end_to_end_features_are_out_of_fold(spark, data_root):
     for _, row in te.sample(n=min(30, len(te)), random_state=2).iterrows():
         mine = tr[tr.asin == row.asin]
         assert row.countRating == len(mine)
+
+
+def test_cut_trees_predict_like_separate_fits(spark, data_root):
+    examples = spark.read.parquet(posixpath.join(data_root, "sf0.01", "rating_examples.parquet"))
+    train, test = M.labelled(examples, "train"), M.labelled(examples, "test")
+    for depth, cut in M.fit_depths(train).items():
+        alone = {r["example_id"]: r["prediction"] for r in M.tree(depth).fit(train).transform(test).collect()}
+        found = {r["example_id"]: r["prediction"] for r in cut.transform(test).collect()}
+        assert found == pytest.approx(alone, rel=1e-12)

@@ -15,7 +15,6 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 from pathlib import Path
@@ -28,7 +27,7 @@ from tokenizers import Regex, Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
-from catalog_features.llm.storage import schema_with
+from catalog_features.llm.storage import held, schema_with
 
 #: How texts are cut before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -137,9 +136,8 @@ class ByteBpe:
         return self.decode_bytes(ids).decode("utf-8", errors="replace")
 
 
-@lru_cache(maxsize=2)
 def _coder(rank_lines: bytes) -> ByteBpe:
-    return ByteBpe(rank_lines)
+    return held(rank_lines, lambda: ByteBpe(rank_lines))
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:

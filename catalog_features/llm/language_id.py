@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_features.llm.byte_bpe import slices
+from catalog_features.llm.storage import held
 
 UNDETERMINED = "und"
 #: The labelled sample per language: so many different texts, so many characters of each.
 SAMPLE_TEXTS, SAMPLE_CHARS = 48, 1500
 #: Texts are parsed in pieces of so many letters, many pieces at once.
 PIECE = 512
+#: Places tried for a state's transitions before the search begins further on.
+ROOM = 16
 #: Symbol 0 fills up short pieces, 1 stands for anything between words, 2 for unseen letters.
 FILL, GAP, UNSEEN = 0, 1, 2
 
@@ -74,6 +77,43 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return step
 
 
+class Transitions:
+    """The transitions of an automaton, laid into one another without clashes.
+
+    With symbol c, state s looks at ``cells[row[s] + c]``: the high half names the state
+    that this transition is of, the low half the next state.  Memory grows with the
+    transitions, however many symbols there are.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], width: int):
+        self.row = np.zeros(len(steps), np.int64)
+        cells: dict[int, int] = {}
+        # No row reaches below 0.  States with the most symbols come first; where they find
+        # no room for long, the search moves on.
+        begin = free = width
+        for state in sorted(range(len(steps)), key=lambda s: -len(steps[s])):
+            step = steps[state]
+            least = min(step, default=0)
+            if len(step) > 1:
+                place = begin
+                while any(place + c - least in cells for c in step):
+                    place += 1
+                if place - begin > ROOM:
+                    begin = place
+            else:
+                while free in cells:
+                    free += 1
+                place = free
+            self.row[state] = place - least
+            for c, to in step.items():
+                cells[place - least + c] = (state << 32) | to
+        self.cells = np.full(max(cells, default=0) + 2 * width, -1)
+        self.cells[list(cells)] = list(cells.values())
+        # Where a match ends, a new phrase begins with this letter.
+        self.start = np.zeros(width, np.int64)
+        self.start[list(steps[0])] = list(steps[0].values())
+
+
 class CrossParser:
     """Counts phrases of texts against a sample of each language."""
 
@@ -85,23 +125,9 @@ class CrossParser:
         self.symbol[alphabet] = np.arange(len(alphabet)) + UNSEEN
         self.symbol[0] = GAP
         self.width = len(alphabet) + UNSEEN
-        self.tables = [self._table(self.symbol[letters[name]].tolist()) for name in self.languages]
+        self.tables = [Transitions(suffix_automaton(self.symbol[letters[name]].tolist()), self.width) for name in self.languages]
         self.bits = np.array([math.log2(max(2, len(letters[name]))) for name in self.languages])
 
-    def _table(self, symbols: list[int]) -> np.ndarray:
-        """For each state and symbol: twice the offset of the next state's row,
-        plus one where the match ends and a new phrase begins."""
-        steps = suffix_automaton(symbols)
-        restart = np.full(self.width, 1, np.int32)
-        for c, to in steps[0].items():
-            restart[c] = 2 * to * self.width + 1
-        restart[FILL] = 0
-        table = np.tile(restart, (len(steps), 1))
-        for state, step in enumerate(steps):
-            for c, to in step.items():
-                table[state, c] = 2 * to * self.width
-        return table.ravel()
-
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Weighted phrases per language (columns) and letters of each text."""
         letters = [_letters(text) for text in texts]
@@ -113,15 +139,17 @@ class CrossParser:
         for x, at in zip(letters, first.tolist(), strict=True):
             grid.reshape(-1)[at * PIECE:at * PIECE + len(x)] = self.symbol[x]
         columns = np.ascontiguousarray(grid.T)
-        owner = np.repeat(np.arange(len(texts)), pieces)
+        owner, filled = np.repeat(np.arange(len(texts)), pieces), (grid == FILL).sum(axis=1)
         counts = np.empty((len(texts), len(self.languages)))
         for k, table in enumerate(self.tables):
-            at, ended = np.zeros(total, np.int32), np.ones(total, np.int32)
+            at, ended = np.zeros(total, np.int64), np.ones(total, np.int32)
             for column in columns:
-                found = table[at + column]
-                ended += found & 1
-                at = found >> 1
-            counts[:, k] = np.bincount(owner, ended, len(texts)) * self.bits[k]
+                found = table.cells[table.row[at] + column]
+                goes_on = found >> 32 == at
+                at = np.where(goes_on, found & 0xFFFFFFFF, table.start[column])
+                ended += ~goes_on
+            # What fills up a piece is no phrase.
+            counts[:, k] = np.bincount(owner, ended - filled, len(texts)) * self.bits[k]
         return counts, np.array([int((x > 0).sum()) for x in letters])
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[float]]:
@@ -161,11 +189,6 @@ def language_samples(labelled: DataFrame) -> dict[str, str]:
     return {lang: "\n".join(text for _, text in sorted(parts)[:SAMPLE_TEXTS]) for lang, parts in samples.items()}
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
-
-
 def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_bits`` for the column ``text``.
 
@@ -184,7 +207,7 @@ def identify_languages(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
 
     @F.arrow_udf("lang_pred string, lang_score double, lang_bits double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parser = _parser(shared.value)
+        parser = held(shared.value, lambda: CrossParser(dict(shared.value)))
         for column in batches:
             found = [parser.predict(texts) for texts in slices(column)]
             columns = [[x for part in found for x in part[k]] for k in range(3)]

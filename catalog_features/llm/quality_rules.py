@@ -61,7 +61,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines equal
     to an earlier one), ``n_repeat_words`` (words in three-word windows that occur
     twice or more), ``base_failed``, ``clean_text`` (the lines that pass; the text
-    itself if all do) and ``kept``.  A null or empty text has no words and is
+    itself if all do; blank lines always stay) and ``kept``.  A null or empty text has no words and is
     rejected.  All other columns stay; columns of the new names are replaced.
     Windows are compared by 64-bit fingerprints within one document.  One pass
     over whole texts, without a shuffle; work grows as n log n of a text.
@@ -69,30 +69,35 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     new = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept")
     given = docs.drop(*new)
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
+    lines = F.split(text, "\n", -1)
+    # The given columns travel as one, so none can clash with a working column.
     # Each step reads the arrays of the one before several times, so Spark
     # computes every array once per row.
-    arrays = given.select("*", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
-                          lines.alias("_lines"), F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
+    arrays = given.select(F.struct(*given.columns).alias("_row"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
+                          lines.alias("_all"), F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"))
     words, n = F.col("_words"), F.size("_words")
 
     def window(i: Column) -> Column:
         return F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
 
+    def with_words(lines: str) -> Column:
+        return F.filter(lines, lambda line: line.rlike(WORD))
+
     measured = arrays.select(
-        *given.columns, "n_symbols", "_lines", n.cast("long").alias("n_words"),
+        "_row", "n_symbols", n.cast("long").alias("n_words"), F.size("_all").alias("_count"), with_words("_all").alias("_lines"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.filter("_lines", lambda line: ~_fails(line)).alias("_passed"),
+        # Lines without a word break no rule, so paragraphs stay apart.
+        F.filter("_all", lambda line: ~_fails(line)).alias("_passed"),
         F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), window)).alias("_windows"))
+    enough = 100 * F.length(F.array_join(with_words("_passed"), "")) >= MIN_KEPT_PERCENT * F.length(F.array_join("_lines", ""))
     judged = (_with_repeated_words(measured)
+              .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
               .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                           | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-              .withColumn("clean_text", F.when(F.size("_passed") == F.size("_lines"), F.col("text"))
+              .withColumn("clean_text", F.when(F.size("_passed") == F.col("_count"), F.col("_row.text"))
                           .otherwise(F.array_join("_passed", "\n")))
-              .withColumn("kept", ~F.col("base_failed") & (
-                  100 * F.length(F.array_join("_passed", "")) >= MIN_KEPT_PERCENT * F.length(F.array_join("_lines", ""))))
-              .select(*given.columns, *new))
+              .withColumn("kept", ~F.col("base_failed") & ((F.size("_passed") == F.col("_count")) | enough))
+              .select("_row.*", *new))
     return computed_once(judged)  # so a filter on the verdict repeats nothing
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,6 +13,22 @@ from pyspark.sql import types as T
 from catalog_features.session import result_root
 
 
+Tables = TypeVar("Tables")
+_held: dict = {}
+
+
+def held(key: Hashable, make: Callable[[], Tables]) -> Tables:
+    """What ``make`` returns, remembered in this Python worker until another key asks.
+
+    Workers outlive stages.  One operator's tables at a time keep their memory in bounds,
+    however many operators follow each other.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back.
 

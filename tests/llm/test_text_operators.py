@@ -173,9 +173,18 @@ def test_quality_measures_equal_brute_force(docs):
         windows = Counter(tuple(found[i:i + 3]) for i in range(len(found) - 2))
         repeated = {i + k for i in range(len(found) - 2) if windows[tuple(found[i:i + 3])] > 1 for k in range(3)}
         assert (row["n_words"], row["word_chars"], row["n_repeat_words"]) == (len(found), sum(map(len, found)), len(repeated))
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row["n_symbols"], row["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert row["base_failed"] == (len(found) < 50 or 100 * len(repeated) > 50 * len(found))
 
 
+def test_quality_counts_symbols_and_repeated_lines(spark):
+    """Names of working columns in the table don't disturb the rules."""
+    text = "a # b\n\na # b\n <|> \nc\na # b\n\n$"
+    row = quality_rules.judge_documents(spark.createDataFrame([(text, "x", "y")], "text string, _words string, _row string")).first()
+    assert (row["n_symbols"], row["n_dup_lines"], row["_words"], row["_row"]) == (7, 2, "x", "y")
+
+
 def test_failing_lines_go_and_good_ones_stay(spark):
     good = " ".join(f"word{i}" for i in range(60)) + "."
     rows = [(1, good), (2, f"{good}\nHome | About | News | Contact\nAll rights reserved."), (3, "a | b | c | d | e\n" * 30)]

@@ -44,11 +44,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near copies.
 
-    Rows that repeat a ``doc_id`` are copies of one document; one of them stays.
-    Rows without one are told apart by their text, and come after all others.
+    A row is known by its ``doc_id`` and its text together, so different texts under one
+    ``doc_id`` are different documents, and only equal rows count as one.  Rows without
+    a ``doc_id`` come after all others.
     """
-    key = F.struct(F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("print"), "doc_id")
-    keyed = docs.withColumn("_key", key)
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("print")))
     kept = (near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
             .where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct())
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

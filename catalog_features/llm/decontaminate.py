@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
-from catalog_features.llm.words import SHINGLE_WORDS, runs_of_words, word_hashes
+from catalog_features.llm.words import SHINGLE_WORDS, runs_of_words, text_parts, word_hashes
 
 MIN_SIMILARITY = 0.75
 #: Bits in which fingerprints of similar texts may differ.  At the least
@@ -91,6 +91,13 @@ class Benchmark:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """Matches as (row, item, similarity, first word), the best window of each."""
+        done = 0
+        for part in text_parts(texts):
+            for row, *match in self._search_part(part):
+                yield done + row, *match
+            done += len(part)
+
+    def _search_part(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         words, bounds = word_hashes(texts)
         for width in self.widths:  # none without items
             runs = runs_of_words(words, width)

@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes worked on at once; longer texts are cut between words.
 BLOCK_BYTES = 1 << 20
+#: Bytes of the texts whose fingerprints are held at once; a longer text goes alone.
+PART_BYTES = 4 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -73,6 +76,17 @@ def _block_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
     return _mix(sums * down[starts]), starts
 
 
+def text_parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A text column in parts of about PART_BYTES, to bound what a worker holds at once."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        stop = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_BYTES, side="right"))
+        yield texts.slice(start, max(1, stop - start))
+        start = max(start + 1, stop)
+    pa.default_memory_pool().release_unused()
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All words of a text column: (fingerprints, bounds).
 
@@ -137,10 +151,11 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
     A text of fewer than ``width`` words has one shingle, its whole sequence;
     a text without words has none.
     """
-    words, bounds = word_hashes(texts)
-    runs = runs_of_words(words, width)
-    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if b - a >= width:
-            yield np.unique(runs[a:b - width + 1])
-        else:
-            yield runs_of_words(words[a:b], b - a) if b > a else runs[:0]
+    for part in text_parts(texts):
+        words, bounds = word_hashes(part)
+        runs = runs_of_words(words, width)
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if b - a >= width:
+                yield np.unique(runs[a:b - width + 1])
+            else:
+                yield runs_of_words(words[a:b], b - a) if b > a else runs[:0].copy()

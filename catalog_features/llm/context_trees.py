@@ -10,6 +10,10 @@ so the tree grows with the text.  A byte in a rarer context counts in the longes
 node that fits.  The tree is never in one place: runs of DEPTH + 1 bytes (a context
 and the byte after it) are dealt out by the end of the context, each part is a
 subtree, and only the nodes of up to TOP bytes are weighed on the driver.
+
+Texts are gathered into slices of some megabytes.  A slice sends each of its different
+runs once, in packed pieces of many runs a row, to the subtrees that they belong to, and
+gets a score for each run back in the same order.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from catalog_features.llm.byte_bpe import slices
 from catalog_features.llm.storage import written
@@ -35,10 +39,14 @@ DEPTH = 7
 MIN_OCCURRENCES = 16
 #: Contexts up to this length are weighed on the driver; there are at most 256**TOP of the longest.
 TOP = 2
-#: Runs weighed at once, and runs that a task gathers before it passes them on.
-CHUNK, GATHERED = 250_000, 4_000_000
-#: The most frequent runs are looked up in a broadcast table, all others by a join.
-FREQUENT_RUNS = 2_000_000
+#: Bytes of text in a slice; a longer text is a slice of its own.
+SLICE_BYTES = 8 << 20
+#: Runs in one packed row, and runs weighed at once (more if one subtree has more).
+PIECE, CHUNK = 2048, 100_000
+#: Runs that a task gathers before it adds up those that are equal.
+GATHERED = 4_000_000
+#: Bytes of text for each bucket of subtrees, and the fewest and most buckets.
+BUCKET_BYTES, BUCKETS = 4 << 20, (64, 1 << 16)
 #: Words counted in a broadcast table: those at least one in so many tokens.
 FREQUENT_WORDS = 200_000
 #: The fingerprint of the token that ends each text, and the row that counts texts.
@@ -83,31 +91,119 @@ def _summed(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]
     return [(runs[order][first], *(np.add.reduceat(n[order], first) for n in counts))]
 
 
-def count_runs(rows: DataFrame) -> DataFrame:
-    """``run, n, uses`` of all runs in ``rows(text, held_out)``: how often each comes in
-    texts that aren't held out, and in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def batch_of(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(part[0].view(np.int64)), *map(pa.array, part[1:])], ["run", "n", "uses"])
+def packed(values: np.ndarray) -> bytes:
+    """An array in few bytes: first bytes of all values together, then the second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind)[:, 0]
+
+
+def pack_runs(runs: np.ndarray) -> bytes:
+    """Runs in rising order, by their distances."""
+    return packed(np.diff(runs, prepend=np.uint64(0)))
+
+
+def unpack_runs(data: bytes, size: int) -> np.ndarray:
+    return np.cumsum(unpacked(data, size, np.uint64), dtype=np.uint64)
+
+
+def _subtree(runs: np.ndarray) -> np.ndarray:
+    return runs >> np.uint64(8 * (DEPTH - TOP))
+
+
+def _buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each run.  All runs of a subtree share one."""
+    return ((_subtree(runs) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
+
+
+def slice_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+    """``row, doc_id, held_out, slice, n_tokens, n_bytes, text`` with normalised texts.
+
+    ``row`` is unique.  A slice holds texts of one task that are all held out or all not.
+    """
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slice_of, size = [0, 0], [SLICE_BYTES, SLICE_BYTES]
+        for batch in batches:
+            texts = [normalised(text) for part in slices(batch.column("text")) for text in part]
+            ids = []
+            for row, kind, (text, _) in zip(batch.column("row").to_pylist(), batch.column("held_out").to_pylist(), texts, strict=True):
+                size[kind] += len(text)
+                if size[kind] > SLICE_BYTES:
+                    slice_of[kind], size[kind] = row, len(text)
+                ids.append(slice_of[kind])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(ids, pa.int64()),
+                 pa.array([n for _, n in texts], pa.int64()), pa.array([len(text) for text, _ in texts], pa.int64()),
+                 pa.array([text for text, _ in texts], pa.binary()).cast(pa.string())],
+                ["row", "doc_id", "held_out", "slice", "n_tokens", "n_bytes", "text"])
 
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    return rows.mapInArrow(clean, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
+                                  "slice long, n_tokens long, n_bytes long, text string")
+
+
+def count_runs(texts: DataFrame, buckets: int) -> DataFrame:
+    """``slice, part, bucket, size, runs, n``: the different runs of each slice, packed, and
+    how often each comes in it (0 if the slice is held out).  Parts are in the order of
+    bucket and run."""
+    def count(table: pa.Table) -> pa.Table:
         parts, size = [], 0
+        for part in slices(table.column("text")):
+            parts.append(np.unique(_runs(*_joined([text.encode() for text in part])), return_counts=True))
+            size += len(parts[-1][0])
+            if size > GATHERED:
+                parts = _summed(parts)
+                size = len(parts[0][0])
+        runs, n = _summed(parts)[0]
+        n = n * (not table.column("held_out")[0].as_py())
+        bucket = _buckets(runs, buckets)
+        order = np.argsort(bucket, kind="stable")
+        runs, n, bucket = runs[order], n[order], bucket[order]
+        rows = [(a, min(a + PIECE, b)) for first in [_firsts(bucket)]
+                for start, b in zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True) for a in range(start, b, PIECE)]
+        return pa.table({
+            "slice": pa.array([table.column("slice")[0].as_py()] * len(rows), pa.int64()), "part": pa.array(range(len(rows)), pa.int32()),
+            "bucket": pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), "size": pa.array([b - a for a, b in rows], pa.int32()),
+            "runs": [pack_runs(runs[a:b]) for a, b in rows], "n": [packed(n[a:b]) for a, b in rows]})
+
+    return texts.select("slice", "held_out", "text").groupBy("slice").applyInArrow(
+        count, "slice long, part int, bucket int, size int, runs binary, n binary")
+
+
+def add_up(pieces: DataFrame) -> DataFrame:
+    """``bucket, size, runs, n`` over all slices, each row with whole subtrees."""
+    def rows_of(bucket: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        runs, n = _summed(parts)[0]
+        first = _firsts(_subtree(runs))
+        cuts = [*first[_firsts(first // CHUNK)].tolist(), len(runs)]
+        rows = list(zip(cuts[:-1], cuts[1:], strict=True))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([bucket] * len(rows), pa.int32()), pa.array([b - a for a, b in rows], pa.int32()),
+             pa.array([pack_runs(runs[a:b]) for a, b in rows]), pa.array([packed(n[a:b]) for a, b in rows])],
+            ["bucket", "size", "runs", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, size = None, [], 0
         for batch in batches:
-            for held_out in (False, True):
-                for texts in slices(batch.filter(pc.equal(batch.column("held_out"), held_out)).column("text")):
-                    runs, uses = np.unique(_runs(*_joined([normalised(text)[0] for text in texts])), return_counts=True)
-                    parts.append((runs, uses * (not held_out), uses))
-                    size += len(runs)
-                    if size > GATHERED:
-                        parts = _summed(parts)
-                        size = len(parts[0][0])
-                        if size > GATHERED // 2:
-                            yield batch_of(parts[0])
-                            parts, size = [], 0
-        if size:
-            yield batch_of(_summed(parts)[0])
-
-    return (rows.select("text", "held_out").mapInArrow(count, "run long, n long, uses long")
-            .groupBy("run").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")))
+            for bucket, k, runs, n in zip(*(batch.column(c).to_pylist() for c in ("bucket", "size", "runs", "n")), strict=True):
+                if bucket != current and parts:
+                    yield rows_of(current, parts)
+                    parts, size = [], 0
+                current = bucket
+                parts.append((unpack_runs(runs, k), unpacked(n, k, np.int64)))
+                size += k
+                if size > GATHERED and len(parts) > 1 and size > 2 * len(parts[0][0]):
+                    parts = _summed(parts)
+                    size = len(parts[0][0])
+        if parts:
+            yield rows_of(current, parts)
+
+    return (pieces.select("bucket", "size", "runs", "n").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(add, "bucket int, size int, runs binary, n binary"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -119,9 +215,23 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(shift)
 
 
+#: Logarithms of gamma at n + 1/2 and n + 1 for small n.
+_SMALL = np.arange(1 << 16, dtype=np.float64)
+_AT_HALF, _AT_ONE = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1)
+
+
+def _log_gamma_after(n: np.ndarray, more: float, small: np.ndarray) -> np.ndarray:
+    found = small[np.minimum(n, len(small) - 1).astype(np.int64)]
+    large = n >= len(small)
+    if large.any():
+        found[large] = _log_gamma(n[large] + more)
+    return found
+
+
 def _log_evidence(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that a KT estimator gives to a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return (_log_gamma_after(zeros, 0.5, _AT_HALF) + _log_gamma_after(ones, 0.5, _AT_HALF)
+            - _log_gamma_after(zeros + ones, 1.0, _AT_ONE) - np.log(np.pi))
 
 
 class Level(NamedTuple):
@@ -207,70 +317,84 @@ def mix_down(levels: list[Level], weighed: list, above: np.ndarray, weight: np.n
     return above, weight, score
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs in order, their ``n`` and ``uses``, about CHUNK at once, never cut inside a subtree."""
-    kept = [np.zeros(0, np.int64)] * 3
-    waiting, size = [], 0
+def _unpacked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Bucket, runs and counts of each row of ``add_up``."""
     for batch in batches:
-        waiting.append([batch.column(name).to_numpy(zero_copy_only=False) for name in ("run", "n", "uses")])
-        size += len(batch)
-        if size >= CHUNK:
-            kept = [np.concatenate(parts) for parts in zip(kept, *waiting, strict=True)]
-            cut = _firsts(kept[0] >> 8 * (DEPTH - TOP))[-1]
-            waiting, size = [], 0
-            if cut:
-                yield kept[0][:cut].view(np.uint64), kept[1][:cut], kept[2][:cut]
-                kept = [part[cut:] for part in kept]
-    kept = [np.concatenate(parts) for parts in zip(kept, *waiting, strict=True)]
-    if len(kept[0]):
-        yield kept[0].view(np.uint64), kept[1], kept[2]
-
-
-def score_runs(runs: DataFrame) -> DataFrame:
-    """``run, uses, score``: log10 probability of the last byte of each of ``runs(run, n, uses)``
-    after the others, by a tree of all runs with their ``n``."""
+        for bucket, size, runs, n in zip(*batch.columns, strict=True):
+            yield bucket.as_py(), unpack_runs(runs.as_py(), size.as_py()), unpacked(n.as_py(), size.as_py(), np.int64)
+
+
+def score_runs(counts: DataFrame) -> DataFrame:
+    """``bucket, size, runs, scores``: log10 probability of the last byte of each run
+    after the others, by a tree of all runs in ``counts`` (the result of ``add_up``)."""
     lower, upper = range(DEPTH, TOP, -1), range(TOP, -1, -1)
-    dealt = runs.repartition(F.shiftrightunsigned("run", 8 * (DEPTH - TOP))).sortWithinPartitions("run")
+    counts = counts.select("bucket", "size", "runs", "n")
     bits = [f"bit{bit}" for bit in range(8)]
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cells, n, _ in _subtrees(batches):
+        for _, cells, n in _unpacked_rows(batches):
             levels, (top, full, ended) = make_levels(cells, n, n, lower)
             below = weigh_up(levels, None)[1]
             yield pa.RecordBatch.from_arrays([pa.array(top.view(np.int64)), *map(pa.array, (full, ended, *below.T))],
                                              ["cell", "full", "ended", *bits])
 
-    sums = dealt.mapInArrow(weigh, "cell long, full double, ended double, " + ", ".join(f"{bit} double" for bit in bits))
-    table = sums.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("full", "ended", *bits))).toArrow().sort_by("cell")
+    sums = counts.mapInArrow(weigh, "cell long, full double, ended double, " + ", ".join(f"{bit} double" for bit in bits))
+    table = sums.groupBy("cell").agg(*(F.sum(c).alias(c) for c in ("full", "ended", *bits))).toArrow()
     cells, full, ended, *below = (column.to_numpy() for column in table.columns)
     cells = cells.view(np.uint64)
+    order = np.argsort(cells)
+    cells, full, ended, below = cells[order], full[order], ended[order], np.column_stack(below)[order]
     levels, (root, _, _) = make_levels(cells, full, ended, upper)
-    weighed = weigh_up(levels, np.column_stack(below))[0]
+    weighed = weigh_up(levels, below)[0]
     mixed = mix_down(levels, weighed, np.zeros((len(root), 8)), np.ones((len(root), 8)), np.zeros(len(root)))
-    shared = runs.sparkSession.sparkContext.broadcast((cells, *mixed))
+    shared = counts.sparkSession.sparkContext.broadcast((cells, *mixed))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, *mixed = shared.value
-        for cells, n, uses in _subtrees(batches):
+        for bucket, cells, n in _unpacked_rows(batches):
             levels, (top, _, _) = make_levels(cells, n, n, lower)
             at = np.searchsorted(known, top)
-            scores = mix_down(levels, weigh_up(levels, None)[0], *(part[at] for part in mixed))[2]
-            yield pa.RecordBatch.from_arrays([pa.array(cells.view(np.int64)), pa.array(uses), pa.array(scores.astype(np.float32))],
-                                             ["run", "uses", "score"])
+            scores = mix_down(levels, weigh_up(levels, None)[0], *(part[at] for part in mixed))[2].astype(np.float32)
+            rows = [slice(a, a + PIECE) for a in range(0, len(cells), PIECE)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([bucket] * len(rows), pa.int32()), pa.array([len(cells[row]) for row in rows], pa.int32()),
+                 pa.array([pack_runs(cells[row]) for row in rows]), pa.array([packed(scores[row]) for row in rows])],
+                ["bucket", "size", "runs", "scores"])
 
-    return dealt.mapInArrow(score, "run long, uses long, score float")
+    return counts.mapInArrow(score, "bucket int, size int, runs binary, scores binary")
 
 
-def frequent_runs(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``scores`` in two parts: at most FREQUENT_RUNS of the most used runs, and the others."""
-    size = F.floor(F.log2("uses") * 8)
-    least, total = 0, 0
-    for row in sorted(scores.groupBy(size.alias("size")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > FREQUENT_RUNS:
-            least = row["size"] + 1
-            break
-    return scores.where(size >= least), scores.where(size < least)
+def scores_of_slices(pieces: DataFrame, scores: DataFrame) -> DataFrame:
+    """``slice, part, size, scores``: the scores of the runs in each of ``pieces``, in their order.
+
+    A task holds the scores of one bucket, and the pieces of all slices pass by.
+    """
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, table, known = None, [], None
+        for batch in batches:
+            found = []
+            for bucket, slice_id, part, size, runs, logs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if bucket != current:
+                    current, table, known = bucket, [], None
+                runs = unpack_runs(runs, size)
+                if slice_id is None:
+                    table.append((runs, unpacked(logs, size, np.float32)))
+                    continue
+                if known is None:
+                    cells, values = map(np.concatenate, zip(*table, strict=True))
+                    order = np.argsort(cells)
+                    known, table = (cells[order], values[order]), []
+                found.append((slice_id, part, size, packed(known[1][np.searchsorted(known[0], runs)])))
+            columns = list(zip(*found, strict=True)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.binary()), strict=True)],
+                ["slice", "part", "size", "scores"])
+
+    columns = ["bucket", "slice", "part", "size", "runs", "scores"]
+    both = scores.withColumns({"slice": F.lit(None).cast("long"), "part": F.lit(None).cast("int")}).select(columns).unionByName(
+        pieces.withColumn("scores", F.lit(None).cast("binary")).select(columns))
+    return (both.repartition("bucket").sortWithinPartitions("bucket", F.asc_nulls_first("slice"))
+            .mapInArrow(look_up, "slice long, part int, size int, scores binary"))
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -298,45 +422,33 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     or empty text is one end token.  Repeated rows each get a row and count each
     time in training.  Without training text every byte costs eight bits.
     """
-    rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = rows.where(~F.col("held_out"))
-    frequent, others = frequent_runs(written(score_runs(written(count_runs(rows), "runs")), "run-scores"))
-    runs, scores = (column.to_numpy() for column in frequent.select("run", "score").toArrow().columns)
-    order = np.argsort(runs.view(np.uint64))
-    tree = runs.view(np.uint64)[order], scores[order]
-    counts = written(count_words(training), "words")
+    texts = written(slice_texts(docs, held_out), "texts")
+    size = texts.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
+    buckets = min(max(BUCKETS[0], size // BUCKET_BYTES), BUCKETS[1])
+    pieces = written(count_runs(texts, buckets), "runs")
+    run_scores = scores_of_slices(pieces, score_runs(written(add_up(pieces), "run-counts")))
+    counts = written(count_words(texts.where(~F.col("held_out"))), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, times = (column.to_numpy() for column in counts.where(F.col("n") * FREQUENT_WORDS >= total).toArrow().columns)
     order = np.argsort(words.view(np.uint64))
-    known = words.view(np.uint64)[order], times[order]
-    shared = docs.sparkSession.sparkContext.broadcast((tree, known))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, table = shared.value
-        for batch in batches:
-            columns = [[], [], [], [], []]
-            for texts in slices(batch.column("text")):
-                clean = [normalised(text) for text in texts]
-                for column, values in zip(columns, (
-                        [n for _, n in clean], [len(text) for text, _ in clean],
-                        map(_fingerprint, (text for text, _ in clean)), *_known_runs([text for text, _ in clean], *tree)), strict=True):
-                    column.extend(values)
-            found, logs = _known_words(batch.column("text"), *table)[:2]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), *map(pa.array, columns[:4]),
-                 pa.array(columns[4], pa.list_(pa.int64())), pa.array(found), pa.array(logs)],
-                ["row", "doc_id", "held_out", "n_tokens", "n_bytes", "print", "score", "other_runs", "found", "logs"])
+    shared = docs.sparkSession.sparkContext.broadcast((words.view(np.uint64)[order], times[order]))
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def score(rows: pa.Table, parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("part")
+        scores = np.concatenate([unpacked(data, size, np.float32) for data, size in
+                                 zip(parts.column("scores").to_pylist(), parts.column("size").to_pylist(), strict=True)])
+        clean = [[text.encode() for text in part] for part in slices(rows.column("text"))]
+        found, logs = _known_words(rows.column("text").combine_chunks(), *shared.value)[:2]
+        return pa.table({
+            "doc_id": rows.column("doc_id").cast(id_type), "held_out": rows.column("held_out"), "n_tokens": rows.column("n_tokens"),
+            "n_bytes": rows.column("n_bytes"), "print": pa.array([_fingerprint(text) for part in clean for text in part], pa.int64()),
+            "score": _text_scores(clean, scores, buckets), "found": found, "logs": logs})
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    scored = written(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
-        score, f"row long, doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, "
-               "score double, other_runs array<long>, found long, logs double"), "scores")
-    more = (scored.select("row", F.explode("other_runs").alias("run")).join(others.select("run", "score"), "run")
-            .groupBy("row").agg(F.sum("score").alias("more_score")))
-    # The join below reads these small rows several times.
-    scored = written(scored.drop("other_runs").join(more, "row", "left")
-                     .withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0))).drop("row", "more_score"), "sums")
-    rare = written(_rare_words(rows, counts, shared), "rare")
+    scored = written(texts.groupBy("slice").cogroup(run_scores.groupBy("slice")).applyInArrow(
+        score, f"doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, score double, found long, logs double"), "scores")
+    rare = written(_rare_words(texts, counts, shared), "rare")
     smoothing = float(np.log10(total + 0.5 * (distinct + 1)))
     return join_lookup(scored, rare, ["print"], "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("found") + F.coalesce("more_found", F.lit(0))).alias("n_known"),
@@ -345,18 +457,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "score", (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
 
 
-def _known_runs(texts: list[bytes], known: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Per text: the sum of scores of runs in the table, and all runs outside it."""
-    runs, place = np.unique(_runs(*_joined(texts)), return_inverse=True)
-    at = np.searchsorted(known, runs)
-    hit = np.append(known, np.uint64(0))[at] == runs
-    hit &= at < len(known)
-    values = np.where(hit, np.append(scores, np.float32(0))[at], 0)[place]
-    sizes = [len(text) for text in texts]
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    other = ~hit[place]
-    bounds = np.cumsum(np.bincount(owner[other], minlength=len(texts)))[:-1]
-    return np.bincount(owner, values, len(texts)), np.split(runs[place[other]].view(np.int64), bounds)
+def _text_scores(parts: list[list[bytes]], scores: np.ndarray, buckets: int) -> np.ndarray:
+    """Per text of a slice, the sum of the scores of its runs.  ``scores`` has one for each
+    different run of the slice, in the order of ``count_runs``."""
+    places = [np.unique(_runs(*_joined(texts)), return_inverse=True) for texts in parts]
+    runs = np.unique(np.concatenate([runs for runs, _ in places]))
+    known = np.empty(len(runs), np.float32)
+    known[np.argsort(_buckets(runs, buckets), kind="stable")] = scores
+    return np.concatenate([
+        np.bincount(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), known[np.searchsorted(runs, own)][place], len(texts))
+        for texts, (own, place) in zip(parts, places, strict=True)])
 
 
 def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -384,7 +494,7 @@ def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
         for batch in batches:
             texts = {_fingerprint(normalised(t)[0]): t for part in slices(batch.column("text")) for t in part}
             prints = np.fromiter(texts, np.int64, len(texts))
-            words, owner = _known_words(pa.array(list(texts.values()), pa.string()), *shared.value[1])[2:]
+            words, owner = _known_words(pa.array(list(texts.values()), pa.string()), *shared.value)[2:]
             order = np.lexsort((words, owner))
             words, owner = words[order], owner[order]
             new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))) if len(words) else order

@@ -272,7 +272,7 @@ def test_license_notices_are_found(spark):
     assert next(r["first_word"] for r in found if r["license"] == "Apache-2.0") == 2
 
 
-def test_word_scores_equal_brute_force_and_tree_is_a_distribution(spark, docs):
+def test_word_scores_equal_brute_force(spark, docs):
     held_out = F.col("doc_id") % 5 == 1
     rows = docs.collect()
     tokens = {r["doc_id"]: [*words_of(r["text"]), None] for r in rows}
@@ -283,15 +283,26 @@ def test_word_scores_equal_brute_force_and_tree_is_a_distribution(spark, docs):
         base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (len(counts) + 1))) for t in own)
         assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
-    # Every byte after every context of the texts, also those that never follow.
-    runs = context_trees.count_runs(docs.withColumn("held_out", F.lit(False)))
-    context = F.shiftrightunsigned("run", 8)
-    every = runs.select(F.shiftleft(context, 8).alias("first")).distinct().limit(3000).crossJoin(spark.range(256)).select(
-        (F.col("first") + F.col("id")).alias("run"), F.lit(0).alias("n"), F.lit(1).alias("uses"))
-    whole = runs.unionByName(every).groupBy("run").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
-    sums = (context_trees.score_runs(whole).groupBy(context).agg(F.count("*").alias("n"), F.sum(F.pow(F.lit(10.0), "score")).alias("p"))
-            .where("n = 256").toPandas()["p"])
-    assert len(sums) > 1000 and sums.to_numpy() == pytest.approx(1, abs=1e-4)
+
+
+def test_tree_is_a_distribution(spark, docs):
+    """Every byte after every context of the texts, also those that never follow."""
+    texts = context_trees.slice_texts(docs, F.lit(False)).cache()
+    counts = context_trees.add_up(context_trees.count_runs(texts, 64)).collect()
+    runs = np.concatenate([context_trees.unpack_runs(r["runs"], r["size"]) for r in counts])
+    n = np.concatenate([context_trees.unpacked(r["n"], r["size"], np.int64) for r in counts])
+    assert n.sum() == texts.agg(F.sum("n_bytes")).first()[0] and len(np.unique(runs)) == len(runs)
+    contexts = np.unique(runs >> np.uint64(8))[:3000] << np.uint64(8)
+    every = np.unique(np.concatenate([runs, np.add.outer(contexts, np.arange(256, dtype=np.uint64)).ravel()]))
+    times = np.zeros(len(every), np.int64)
+    times[np.searchsorted(every, runs)] = n
+    whole = spark.createDataFrame([(0, len(every), context_trees.pack_runs(every), context_trees.packed(times))],
+                                  "bucket int, size int, runs binary, n binary")
+    rows = context_trees.score_runs(whole).collect()
+    found = np.concatenate([context_trees.unpack_runs(r["runs"], r["size"]) for r in rows])
+    scores = np.concatenate([context_trees.unpacked(r["scores"], r["size"], np.float32) for r in rows])
+    sums = 10.0 ** scores[np.isin(found >> np.uint64(8) << np.uint64(8), contexts)].reshape(-1, 256)
+    assert len(sums) == len(contexts) > 1000 and sums.sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
 def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
@@ -347,11 +358,12 @@ def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float
     return [sum(byte_score(text[i - depth:i], text[i]) for i in range(depth, len(text))) for text in padded]
 
 
-@pytest.mark.parametrize("frequent", [0, 100, 10**6])
-def test_tree_scores_equal_plain_recursion(spark, monkeypatch, frequent):
+@pytest.mark.parametrize("slice_bytes", [1, 500, 10**6])
+def test_tree_scores_equal_plain_recursion(spark, monkeypatch, slice_bytes):
     """A context with enough occurrences over all tasks is a node, however much other text there is."""
-    monkeypatch.setattr(context_trees, "FREQUENT_RUNS", frequent)
+    monkeypatch.setattr(context_trees, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(context_trees, "CHUNK", 50)
+    monkeypatch.setattr(context_trees, "PIECE", 7)
     rng = random.Random(7)
     rows = [(i, " ".join(story(rng, 12, 30)) + (" 的é zebra" if i % 5 == 0 else "")) for i in range(150)]
     table = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)

@@ -48,7 +48,7 @@ GATHERED = 4_000_000
 #: Bytes of text for each bucket of subtrees, and the fewest and most buckets.
 BUCKET_BYTES, BUCKETS = 4 << 20, (64, 1 << 16)
 #: Words counted in a broadcast table: those at least one in so many tokens.
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 1_000_000
 #: The fingerprint of the token that ends each text, and the row that counts texts.
 END, TEXT = np.uint64(1), 0
 
@@ -72,10 +72,9 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _runs(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The DEPTH bytes before each place, the last one highest, and the byte there lowest."""
-    runs = np.zeros(len(places), np.uint64)
-    for back in range(1, DEPTH + 1):
-        runs = (runs << np.uint64(8)) | data[places - back]
-    return (runs << np.uint64(8)) | data[places]
+    # Eight neighbouring bytes read as one number, the last one highest; it then moves to the end.
+    windows = np.ndarray((max(0, len(data) - DEPTH),), "<u8", data, strides=(1,))[places - DEPTH]
+    return (windows << np.uint64(8)) | (windows >> np.uint64(56))
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -151,14 +150,10 @@ def count_runs(texts: DataFrame, buckets: int) -> DataFrame:
     how often each comes in it (0 if the slice is held out).  Parts are in the order of
     bucket and run."""
     def count(table: pa.Table) -> pa.Table:
-        parts, size = [], 0
-        for part in slices(table.column("text")):
-            parts.append(np.unique(_runs(*_joined([text.encode() for text in part])), return_counts=True))
-            size += len(parts[-1][0])
-            if size > GATHERED:
-                parts = _summed(parts)
-                size = len(parts[0][0])
-        runs, n = _summed(parts)[0]
+        every = np.concatenate([_runs(*_joined([text.encode() for text in part])) for part in slices(table.column("text"))])
+        every.sort()
+        first = _firsts(every)
+        runs, n = every[first], np.diff(np.append(first, len(every)))
         n = n * (not table.column("held_out")[0].as_py())
         bucket = _buckets(runs, buckets)
         order = np.argsort(bucket, kind="stable")
@@ -461,7 +456,8 @@ def _text_scores(parts: list[list[bytes]], scores: np.ndarray, buckets: int) ->
     """Per text of a slice, the sum of the scores of its runs.  ``scores`` has one for each
     different run of the slice, in the order of ``count_runs``."""
     places = [np.unique(_runs(*_joined(texts)), return_inverse=True) for texts in parts]
-    runs = np.unique(np.concatenate([runs for runs, _ in places]))
+    runs = np.sort(np.concatenate([runs for runs, _ in places]))
+    runs = runs[_firsts(runs)]
     known = np.empty(len(runs), np.float32)
     known[np.argsort(_buckets(runs, buckets), kind="stable")] = scores
     return np.concatenate([
@@ -488,11 +484,11 @@ def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tupl
 def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
     """``print, more_found, more_logs``: what tokens outside the broadcast table add.
 
-    Copies of a text come once per batch; the row TEXT counts how often.
+    ``rows`` have normalised texts.  Copies of a text come once per batch; the row TEXT counts how often.
     """
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = {_fingerprint(normalised(t)[0]): t for part in slices(batch.column("text")) for t in part}
+            texts = {_fingerprint(t.encode()): t for t in batch.column("text").to_pylist()}
             prints = np.fromiter(texts, np.int64, len(texts))
             words, owner = _known_words(pa.array(list(texts.values()), pa.string()), *shared.value)[2:]
             order = np.lexsort((words, owner))

@@ -40,7 +40,7 @@ MIN_OCCURRENCES = 16
 #: Contexts up to this length are weighed on the driver; there are at most 256**TOP of the longest.
 TOP = 2
 #: Bytes of text in a slice; a longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 #: Runs in one packed row, and runs weighed at once (more if one subtree has more).
 PIECE, CHUNK = 2048, 100_000
 #: Runs that a task gathers before it adds up those that are equal.
@@ -101,15 +101,6 @@ def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind)[:, 0]
 
 
-def pack_runs(runs: np.ndarray) -> bytes:
-    """Runs in rising order, by their distances."""
-    return packed(np.diff(runs, prepend=np.uint64(0)))
-
-
-def unpack_runs(data: bytes, size: int) -> np.ndarray:
-    return np.cumsum(unpacked(data, size, np.uint64), dtype=np.uint64)
-
-
 def _subtree(runs: np.ndarray) -> np.ndarray:
     return runs >> np.uint64(8 * (DEPTH - TOP))
 
@@ -120,53 +111,77 @@ def _buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def slice_texts(docs: DataFrame, held_out: Column) -> DataFrame:
-    """``row, doc_id, held_out, slice, n_tokens, n_bytes, text`` with normalised texts.
+    """``slice, held_out, n_bytes, rows``: about SLICE_BYTES of normalised texts in each row.
 
-    ``row`` is unique.  A slice holds texts of one task that are all held out or all not.
+    ``rows`` is an Arrow table of ``doc_id, n_tokens, text``.  The texts of a slice are all
+    held out or all not.
     """
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slice_of, size = [0, 0], [SLICE_BYTES, SLICE_BYTES]
-        for batch in batches:
-            texts = [normalised(text) for part in slices(batch.column("text")) for text in part]
-            ids = []
-            for row, kind, (text, _) in zip(batch.column("row").to_pylist(), batch.column("held_out").to_pylist(), texts, strict=True):
-                size[kind] += len(text)
-                if size[kind] > SLICE_BYTES:
-                    slice_of[kind], size[kind] = row, len(text)
-                ids.append(slice_of[kind])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(ids, pa.int64()),
-                 pa.array([n for _, n in texts], pa.int64()), pa.array([len(text) for text, _ in texts], pa.int64()),
-                 pa.array([text for text, _ in texts], pa.binary()).cast(pa.string())],
-                ["row", "doc_id", "held_out", "slice", "n_tokens", "n_bytes", "text"])
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def row_of(held_out: bool, rows: list[tuple]) -> pa.RecordBatch:
+        ids, doc_ids, counts, texts = zip(*rows, strict=True)
+        table = pa.table({"doc_id": pa.array(doc_ids, id_type), "n_tokens": pa.array(counts, pa.int64()), "text": pa.array(texts, pa.large_binary())})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(table)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([ids[0]], pa.int64()), pa.array([held_out]), pa.array([sum(map(len, texts))], pa.int64()), pa.array([sink.getvalue().to_pybytes()])],
+            ["slice", "held_out", "n_bytes", "rows"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    return rows.mapInArrow(clean, f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, "
-                                  "slice long, n_tokens long, n_bytes long, text string")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = {False: [], True: []}, {False: 0, True: 0}
+        for batch in batches:
+            for row, doc_id, kind, text in zip(*batch.columns, strict=True):
+                clean, n = normalised(text.as_py() or "")
+                kind = kind.as_py()
+                if rows[kind] and size[kind] + len(clean) > SLICE_BYTES:
+                    yield row_of(kind, rows[kind])
+                    rows[kind], size[kind] = [], 0
+                rows[kind].append((row.as_py(), doc_id.as_py(), n, clean))
+                size[kind] += len(clean)
+        for kind, rest in rows.items():
+            if rest:
+                yield row_of(kind, rest)
+
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text").mapInArrow(
+        gather, "slice long, held_out boolean, n_bytes long, rows binary")
+
+
+def _rows_in(data: bytes) -> tuple[pa.Table, list[list[bytes]]]:
+    """The rows of a slice, and their texts in parts of about a megabyte."""
+    table = pa.ipc.open_stream(data).read_all()
+    texts = table.column("text").to_pylist()
+    part = np.cumsum([len(text) for text in texts]) >> 20
+    cuts = [*_firsts(part).tolist(), len(texts)]
+    return table, [texts[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def count_runs(texts: DataFrame, buckets: int) -> DataFrame:
     """``slice, part, bucket, size, runs, n``: the different runs of each slice, packed, and
     how often each comes in it (0 if the slice is held out).  Parts are in the order of
     bucket and run."""
-    def count(table: pa.Table) -> pa.Table:
-        every = np.concatenate([_runs(*_joined([text.encode() for text in part])) for part in slices(table.column("text"))])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slice_id, held_out, rows in zip(*batch.columns, strict=True):
+                yield pieces(slice_id.as_py(), held_out.as_py(), _rows_in(rows.as_py())[1])
+
+    def pieces(slice_id: int, held_out: bool, parts: list[list[bytes]]) -> pa.RecordBatch:
+        every = np.concatenate([_runs(*_joined(part)) for part in parts])
         every.sort()
         first = _firsts(every)
-        runs, n = every[first], np.diff(np.append(first, len(every)))
-        n = n * (not table.column("held_out")[0].as_py())
+        runs, n = every[first], np.diff(np.append(first, len(every))) * (not held_out)
         bucket = _buckets(runs, buckets)
         order = np.argsort(bucket, kind="stable")
         runs, n, bucket = runs[order], n[order], bucket[order]
         rows = [(a, min(a + PIECE, b)) for first in [_firsts(bucket)]
                 for start, b in zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True) for a in range(start, b, PIECE)]
-        return pa.table({
-            "slice": pa.array([table.column("slice")[0].as_py()] * len(rows), pa.int64()), "part": pa.array(range(len(rows)), pa.int32()),
-            "bucket": pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), "size": pa.array([b - a for a, b in rows], pa.int32()),
-            "runs": [pack_runs(runs[a:b]) for a, b in rows], "n": [packed(n[a:b]) for a, b in rows]})
+        return pa.RecordBatch.from_arrays(
+            [pa.array([slice_id] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()),
+             pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), pa.array([b - a for a, b in rows], pa.int32()),
+             pa.array([packed(runs[a:b]) for a, b in rows]), pa.array([packed(n[a:b]) for a, b in rows])],
+            ["slice", "part", "bucket", "size", "runs", "n"])
 
-    return texts.select("slice", "held_out", "text").groupBy("slice").applyInArrow(
-        count, "slice long, part int, bucket int, size int, runs binary, n binary")
+    return texts.select("slice", "held_out", "rows").mapInArrow(count, "slice long, part int, bucket int, size int, runs binary, n binary")
 
 
 def add_up(pieces: DataFrame) -> DataFrame:
@@ -178,7 +193,7 @@ def add_up(pieces: DataFrame) -> DataFrame:
         rows = list(zip(cuts[:-1], cuts[1:], strict=True))
         return pa.RecordBatch.from_arrays(
             [pa.array([bucket] * len(rows), pa.int32()), pa.array([b - a for a, b in rows], pa.int32()),
-             pa.array([pack_runs(runs[a:b]) for a, b in rows]), pa.array([packed(n[a:b]) for a, b in rows])],
+             pa.array([packed(runs[a:b]) for a, b in rows]), pa.array([packed(n[a:b]) for a, b in rows])],
             ["bucket", "size", "runs", "n"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +204,7 @@ def add_up(pieces: DataFrame) -> DataFrame:
                     yield rows_of(current, parts)
                     parts, size = [], 0
                 current = bucket
-                parts.append((unpack_runs(runs, k), unpacked(n, k, np.int64)))
+                parts.append((unpacked(runs, k, np.uint64), unpacked(n, k, np.int64)))
                 size += k
                 if size > GATHERED and len(parts) > 1 and size > 2 * len(parts[0][0]):
                     parts = _summed(parts)
@@ -316,7 +331,7 @@ def _unpacked_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.
     """Bucket, runs and counts of each row of ``add_up``."""
     for batch in batches:
         for bucket, size, runs, n in zip(*batch.columns, strict=True):
-            yield bucket.as_py(), unpack_runs(runs.as_py(), size.as_py()), unpacked(n.as_py(), size.as_py(), np.int64)
+            yield bucket.as_py(), unpacked(runs.as_py(), size.as_py(), np.uint64), unpacked(n.as_py(), size.as_py(), np.int64)
 
 
 def score_runs(counts: DataFrame) -> DataFrame:
@@ -350,10 +365,12 @@ def score_runs(counts: DataFrame) -> DataFrame:
             levels, (top, _, _) = make_levels(cells, n, n, lower)
             at = np.searchsorted(known, top)
             scores = mix_down(levels, weigh_up(levels, None)[0], *(part[at] for part in mixed))[2].astype(np.float32)
+            # Twelve binary digits are exact enough for sums, and take half the room.
+            scores = ((scores.view(np.uint32) + np.uint32(1 << 10)) & np.uint32(0xFFFFF800)).view(np.float32)
             rows = [slice(a, a + PIECE) for a in range(0, len(cells), PIECE)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket] * len(rows), pa.int32()), pa.array([len(cells[row]) for row in rows], pa.int32()),
-                 pa.array([pack_runs(cells[row]) for row in rows]), pa.array([packed(scores[row]) for row in rows])],
+                 pa.array([packed(cells[row]) for row in rows]), pa.array([packed(scores[row]) for row in rows])],
                 ["bucket", "size", "runs", "scores"])
 
     return counts.mapInArrow(score, "bucket int, size int, runs binary, scores binary")
@@ -371,7 +388,7 @@ def scores_of_slices(pieces: DataFrame, scores: DataFrame) -> DataFrame:
             for bucket, slice_id, part, size, runs, logs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 if bucket != current:
                     current, table, known = bucket, [], None
-                runs = unpack_runs(runs, size)
+                runs = unpacked(runs, size, np.uint64)
                 if slice_id is None:
                     table.append((runs, unpacked(logs, size, np.float32)))
                     continue
@@ -417,33 +434,35 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     or empty text is one end token.  Repeated rows each get a row and count each
     time in training.  Without training text every byte costs eight bits.
     """
+    rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     texts = written(slice_texts(docs, held_out), "texts")
     size = texts.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     buckets = min(max(BUCKETS[0], size // BUCKET_BYTES), BUCKETS[1])
-    pieces = written(count_runs(texts, buckets), "runs")
+    # Cheap to make from the slices, so the pieces are made twice rather than stored.
+    pieces = count_runs(texts, buckets)
     run_scores = scores_of_slices(pieces, score_runs(written(add_up(pieces), "run-counts")))
-    counts = written(count_words(texts.where(~F.col("held_out"))), "words")
+    counts = written(count_words(rows.where(~F.col("held_out"))), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, times = (column.to_numpy() for column in counts.where(F.col("n") * FREQUENT_WORDS >= total).toArrow().columns)
     order = np.argsort(words.view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast((words.view(np.uint64)[order], times[order]))
-    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
 
-    def score(rows: pa.Table, parts: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, parts: pa.Table) -> pa.Table:
         parts = parts.sort_by("part")
         scores = np.concatenate([unpacked(data, size, np.float32) for data, size in
                                  zip(parts.column("scores").to_pylist(), parts.column("size").to_pylist(), strict=True)])
-        clean = [[text.encode() for text in part] for part in slices(rows.column("text"))]
-        found, logs = _known_words(rows.column("text").combine_chunks(), *shared.value)[:2]
+        table, clean = _rows_in(texts.column("rows")[0].as_py())
+        found, logs = _known_words(table.column("text").combine_chunks(), *shared.value)[:2]
         return pa.table({
-            "doc_id": rows.column("doc_id").cast(id_type), "held_out": rows.column("held_out"), "n_tokens": rows.column("n_tokens"),
-            "n_bytes": rows.column("n_bytes"), "print": pa.array([_fingerprint(text) for part in clean for text in part], pa.int64()),
+            "doc_id": table.column("doc_id"), "held_out": pa.array([texts.column("held_out")[0].as_py()] * len(table)),
+            "n_tokens": table.column("n_tokens"), "n_bytes": pa.array([len(text) for part in clean for text in part], pa.int64()),
+            "print": pa.array([_fingerprint(text) for part in clean for text in part], pa.int64()),
             "score": _text_scores(clean, scores, buckets), "found": found, "logs": logs})
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     scored = written(texts.groupBy("slice").cogroup(run_scores.groupBy("slice")).applyInArrow(
         score, f"doc_id {doc_id}, held_out boolean, n_tokens long, n_bytes long, print long, score double, found long, logs double"), "scores")
-    rare = written(_rare_words(texts, counts, shared), "rare")
+    rare = written(_rare_words(rows, counts, shared), "rare")
     smoothing = float(np.log10(total + 0.5 * (distinct + 1)))
     return join_lookup(scored, rare, ["print"], "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("found") + F.coalesce("more_found", F.lit(0))).alias("n_known"),
@@ -455,7 +474,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 def _text_scores(parts: list[list[bytes]], scores: np.ndarray, buckets: int) -> np.ndarray:
     """Per text of a slice, the sum of the scores of its runs.  ``scores`` has one for each
     different run of the slice, in the order of ``count_runs``."""
-    places = [np.unique(_runs(*_joined(texts)), return_inverse=True) for texts in parts]
+    places = []
+    for texts in parts:
+        own, place = np.unique(_runs(*_joined(texts)), return_inverse=True)
+        places.append((own, place.astype(np.int32)))
     runs = np.sort(np.concatenate([runs for runs, _ in places]))
     runs = runs[_firsts(runs)]
     known = np.empty(len(runs), np.float32)
@@ -484,11 +506,11 @@ def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tupl
 def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
     """``print, more_found, more_logs``: what tokens outside the broadcast table add.
 
-    ``rows`` have normalised texts.  Copies of a text come once per batch; the row TEXT counts how often.
+    Copies of a text come once per batch; the row TEXT counts how often.
     """
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = {_fingerprint(t.encode()): t for t in batch.column("text").to_pylist()}
+            texts = {_fingerprint(normalised(t)[0]): t for part in slices(batch.column("text")) for t in part}
             prints = np.fromiter(texts, np.int64, len(texts))
             words, owner = _known_words(pa.array(list(texts.values()), pa.string()), *shared.value)[2:]
             order = np.lexsort((words, owner))

@@ -289,17 +289,17 @@ def test_tree_is_a_distribution(spark, docs):
     """Every byte after every context of the texts, also those that never follow."""
     texts = context_trees.slice_texts(docs, F.lit(False)).cache()
     counts = context_trees.add_up(context_trees.count_runs(texts, 64)).collect()
-    runs = np.concatenate([context_trees.unpack_runs(r["runs"], r["size"]) for r in counts])
+    runs = np.concatenate([context_trees.unpacked(r["runs"], r["size"], np.uint64) for r in counts])
     n = np.concatenate([context_trees.unpacked(r["n"], r["size"], np.int64) for r in counts])
     assert n.sum() == texts.agg(F.sum("n_bytes")).first()[0] and len(np.unique(runs)) == len(runs)
     contexts = np.unique(runs >> np.uint64(8))[:3000] << np.uint64(8)
     every = np.unique(np.concatenate([runs, np.add.outer(contexts, np.arange(256, dtype=np.uint64)).ravel()]))
     times = np.zeros(len(every), np.int64)
     times[np.searchsorted(every, runs)] = n
-    whole = spark.createDataFrame([(0, len(every), context_trees.pack_runs(every), context_trees.packed(times))],
+    whole = spark.createDataFrame([(0, len(every), context_trees.packed(every), context_trees.packed(times))],
                                   "bucket int, size int, runs binary, n binary")
     rows = context_trees.score_runs(whole).collect()
-    found = np.concatenate([context_trees.unpack_runs(r["runs"], r["size"]) for r in rows])
+    found = np.concatenate([context_trees.unpacked(r["runs"], r["size"], np.uint64) for r in rows])
     scores = np.concatenate([context_trees.unpacked(r["scores"], r["size"], np.float32) for r in rows])
     sums = 10.0 ** scores[np.isin(found >> np.uint64(8) << np.uint64(8), contexts)].reshape(-1, 256)
     assert len(sums) == len(contexts) > 1000 and sums.sum(axis=1) == pytest.approx(1, abs=1e-4)

@@ -134,7 +134,7 @@ def share_components(shares: np.ndarray, many: np.ndarray, components: int = COM
             found.append(Component(pole, pole, 0.0, (place * (place + 1)) ** 0.5, first, place))
         if len(found) >= components:
             break
-        low, high = 0.0, pole - (shares[i + 1] if i + 1 < len(shares) else 0.0)
+        low, high = 0.0, pole - (float(shares[i + 1]) if i + 1 < len(shares) else 0.0)
         for _ in range(200):
             below = (low + high) / 2
             if below in (low, high):

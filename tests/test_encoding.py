@@ -54,6 +54,13 @@ def test_components_match_share_covariance(spark, counts):
     assert np.allclose(means["meanVector_categoryPCA"], shares @ axes, atol=1e-9)
 
 
+def test_variance_shares_are_plain_numbers(spark):
+    """Neighbouring shares and a last one, whose intervals are bounded in different ways."""
+    for counts in ({f"c{i:02d}": 5 + 3 * i for i in range(18)}, {f"c{i:02d}": 5 + i for i in range(15)}):
+        fitted = encoding.fit_components(encoding.category_index(categories(spark, counts)))
+        assert {type(x) for x in fitted.explained_variance()} == {float}
+
+
 def test_components_equal_a_general_principal_component_analysis(spark):
     df = categories(spark, {f"c{i:02d}": 5 + 3 * i for i in range(18)} | {None: 7})
     fitted = encoding.fit_encoding(df)

@@ -74,3 +74,12 @@ def test_projections_depend_only_on_the_category(spark, data_dir):
         by_category.setdefault(r["category"], set()).add(tuple(np.round(r["category_pca"], 12)))
     assert all(len(v) == 1 for v in by_category.values())
     assert by_category[None] == {tuple([0.0] * 15)}
+
+
+def test_variance_shares_equal_those_of_the_share_covariance(spark, data_dir):
+    found = encoding.category_pca_variance(spark, data_dir).orderBy("component").collect()
+    rows = [r["rows"] for r in encoding.category_index(spark, data_dir).collect() if r["category"] is not None]
+    shares = np.array(rows) / encoding.category_one_hot(spark, data_dir).count()
+    values = np.sort(np.linalg.eigvalsh(np.diag(shares) - np.outer(shares, shares)))[::-1]
+    assert [r["component"] for r in found] == list(range(1, 16))
+    assert np.allclose([r["explained_variance"] for r in found], values[:15] / values.sum(), atol=1e-12)

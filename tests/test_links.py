@@ -7,6 +7,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catalog_features.operators import links, suggestions
@@ -74,3 +75,27 @@ def test_reviewers_of_everything_are_split(spark, monkeypatch, scratch_dir):
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet/*.parquet'")
     found = features.also_viewed_suggestions(spark, folder).collect()
     assert rows_of(found) == rows_of(con.sql(features.ALSO_VIEWED_SUGGESTIONS_SQL).fetchall()) and len(found) == 18
+
+
+def test_only_the_best_pairs_of_an_active_reviewer_travel(spark, monkeypatch):
+    """One reviewer of 60 products has 3540 pairs, of which two for each product leave a task."""
+    monkeypatch.setattr(suggestions, "BLOCK", 50)
+    asins = [f"P{i:02d}" for i in range(60)]
+    products = spark.createDataFrame([(a, None) for a in asins], "asin string, related map<string,array<string>>")
+    reviews = spark.createDataFrame([("R", a) for a in asins] + [("S", a) for a in asins[40:44]], "reviewerID string, asin string")
+    every = suggestions.shared_reviewers(products, reviews)
+    shared = {(a, b): 1 + (a in asins[40:44] and b in asins[40:44]) for a in asins for b in asins if a != b}
+    assert {(r["asin"], r["suggested_asin"]): r["shared_reviewers"] for r in every.collect()} == shared
+    assert suggestions.shared_reviewers(products, reviews, best=2).count() == 2 * 2 * 60  # two groups to suggest from
+    found = {(r["asin"], r["rank"]): r["suggested_asin"] for r in suggestions.suggest_links(products, reviews, k=2).collect()}
+    best = {a: sorted((b for b in asins if b != a), key=lambda b: (-shared[a, b], b))[:2] for a in asins}
+    assert found == {(a, i): b for a, two in best.items() for i, b in enumerate(two, 1)}
+
+
+def test_pairs_are_counted_in_parts(monkeypatch):
+    monkeypatch.setattr(suggestions, "PAIRS", 5)
+    lists = [(["b", "a"], ["a", "b", "c"]), (["b"], ["c", "b"]), (["d"], ["a", "d"]), (["a"], ["a"])]
+    left, right = (pa.array(part, pa.list_(pa.string())) for part in zip(*lists, strict=True))
+    every = [("a", "b", 1), ("a", "c", 1), ("b", "a", 1), ("b", "c", 2), ("d", "a", 1)]
+    assert sorted(tuple(r.values()) for r in suggestions.count_pairs(left, right).to_pylist()) == every
+    assert sorted(tuple(r.values()) for r in suggestions.count_pairs(left, right, 1).to_pylist()) == [every[i] for i in (0, 3, 4)]

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from catalog_features.llm.byte_bpe import slices
 from catalog_features.llm.storage import written
-from catalog_features.llm.words import word_hashes
+from catalog_features.llm.words import text_parts, word_hashes
 from catalog_features.operators.joins import join_lookup
 
 #: Longest context in bytes.
@@ -166,7 +166,11 @@ def count_runs(texts: DataFrame, buckets: int) -> DataFrame:
                 yield pieces(slice_id.as_py(), held_out.as_py(), _rows_in(rows.as_py())[1])
 
     def pieces(slice_id: int, held_out: bool, parts: list[list[bytes]]) -> pa.RecordBatch:
-        every = np.concatenate([_runs(*_joined(part)) for part in parts])
+        every, at = np.empty(sum(len(text) for part in parts for text in part), np.uint64), 0
+        for part in parts:
+            runs = _runs(*_joined(part))
+            every[at:at + len(runs)] = runs
+            at += len(runs)
         every.sort()
         first = _firsts(every)
         runs, n = every[first], np.diff(np.append(first, len(every))) * (not held_out)
@@ -412,10 +416,10 @@ def scores_of_slices(pieces: DataFrame, scores: DataFrame) -> DataFrame:
 def count_words(training: DataFrame) -> DataFrame:
     """``word, n``: how often each token comes in ``training(text)``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, counts = np.unique(word_hashes(batch.column("text"))[0], return_counts=True)
+        for texts in (part for batch in batches for part in text_parts(batch.column("text"))):
+            words, counts = np.unique(word_hashes(texts)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(words, END).view(np.int64)), pa.array(np.append(counts, len(batch)), pa.int64())],
+                [pa.array(np.append(words, END).view(np.int64)), pa.array(np.append(counts, len(texts)), pa.int64())],
                 ["word", "n"])
 
     return training.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -452,7 +456,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         scores = np.concatenate([unpacked(data, size, np.float32) for data, size in
                                  zip(parts.column("scores").to_pylist(), parts.column("size").to_pylist(), strict=True)])
         table, clean = _rows_in(texts.column("rows")[0].as_py())
-        found, logs = _known_words(table.column("text").combine_chunks(), *shared.value)[:2]
+        found, logs = map(np.concatenate, zip(*(
+            _known_words(part, *shared.value)[:2] for part in text_parts(table.column("text").combine_chunks())), strict=True))
         return pa.table({
             "doc_id": table.column("doc_id"), "held_out": pa.array([texts.column("held_out")[0].as_py()] * len(table)),
             "n_tokens": table.column("n_tokens"), "n_bytes": pa.array([len(text) for part in clean for text in part], pa.int64()),
@@ -503,6 +508,29 @@ def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tupl
     return found, np.bincount(owner, np.log10(n + 0.5), len(texts)), words[~hit], owner[~hit]
 
 
+def rare_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``print, word, k``: how often tokens outside the table come in each text, and a row TEXT for it.
+
+    Copies of a text come once.  A batch of long texts has very many tokens, so they are
+    counted in parts of about a megabyte.
+    """
+    done: set[int] = set()
+    for part in slices(texts):
+        new = {key: text for key, text in ((_fingerprint(normalised(text)[0]), text) for text in part) if key not in done}
+        if not new:
+            continue
+        done.update(new)
+        prints = np.fromiter(new, np.int64, len(new))
+        words, owner = _known_words(pa.array(list(new.values()), pa.string()), known, counts)[2:]
+        order = np.lexsort((words, owner))
+        words, owner = words[order], owner[order]
+        first = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))) if len(words) else order
+        times = np.diff(np.append(first, len(words)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(prints[owner[first]], prints)), pa.array(np.append(words[first].view(np.int64), np.full(len(prints), TEXT))),
+             pa.array(np.append(times, np.ones(len(prints), np.int64)))], ["print", "word", "k"])
+
+
 def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
     """``print, more_found, more_logs``: what tokens outside the broadcast table add.
 
@@ -510,16 +538,7 @@ def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
     """
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = {_fingerprint(normalised(t)[0]): t for part in slices(batch.column("text")) for t in part}
-            prints = np.fromiter(texts, np.int64, len(texts))
-            words, owner = _known_words(pa.array(list(texts.values()), pa.string()), *shared.value)[2:]
-            order = np.lexsort((words, owner))
-            words, owner = words[order], owner[order]
-            new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))) if len(words) else order
-            times = np.diff(np.append(new, len(words)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(prints[owner[new]], prints)), pa.array(np.append(words[new].view(np.int64), np.full(len(prints), TEXT))),
-                 pa.array(np.append(times, np.ones(len(prints), np.int64)))], ["print", "word", "k"])
+            yield from rare_words(batch.column("text"), *shared.value)
 
     words = rows.select("text").mapInArrow(rare, "print long, word long, k long")
     is_text = F.col("word") == TEXT

@@ -11,10 +11,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -305,6 +307,20 @@ def test_tree_is_a_distribution(spark, docs):
     assert len(sums) == len(contexts) > 1000 and sums.sum(axis=1) == pytest.approx(1, abs=1e-4)
 
 
+def test_rare_words_of_a_large_batch_take_little_memory():
+    """Made-up texts of 20 MB in one batch, each twice."""
+    texts = [" ".join(f"w{i * 997 + k}" for k in range(2000)) for i in range(700)] * 2
+    none = np.zeros(0, np.uint64)
+    tracemalloc.start()
+    try:
+        found = [(len(batch), pc.sum(batch.column("k")).as_py()) for batch in context_trees.rare_words(pa.array(texts), none, none)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [sum(n) for n in zip(*found, strict=True)] == [700 * 2002] * 2  # words, the end and the text itself
+    assert peak < 60 << 20
+
+
 def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by plain recursion over all contexts."""
     depth, least = context_trees.DEPTH, context_trees.MIN_OCCURRENCES

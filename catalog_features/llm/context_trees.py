@@ -49,6 +49,8 @@ GATHERED = 4_000_000
 BUCKET_BYTES, BUCKETS = 4 << 20, (64, 1 << 16)
 #: Words counted in a broadcast table: those at least one in so many tokens.
 FREQUENT_WORDS = 1_000_000
+#: An odd factor that spreads the bits of a number.
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: The fingerprint of the token that ends each text, and the row that counts texts.
 END, TEXT = np.uint64(1), 0
 
@@ -60,21 +62,19 @@ def normalised(text: str) -> tuple[bytes, int]:
     return b" ".join(words) + b"\n", len(words) + 1
 
 
-def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each after DEPTH newlines, and the places of their bytes."""
-    data = np.frombuffer(b"".join(b"\n" * DEPTH + text for text in texts), np.uint8)
-    sizes = np.array([len(text) for text in texts])
-    ends = np.cumsum(sizes + DEPTH)
-    inside = np.ones(len(data), bool)
-    inside[np.add.outer(ends - sizes - DEPTH, np.arange(DEPTH)).ravel()] = False
-    return data, np.flatnonzero(inside)
-
-
-def _runs(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The DEPTH bytes before each place, the last one highest, and the byte there lowest."""
+def _runs(texts: list[bytes]) -> np.ndarray:
+    """For each byte of the texts, the DEPTH bytes before it, the last one highest, and the
+    byte itself lowest.  Newlines stand before each text."""
+    data = b"".join([b"\n" * DEPTH + text for text in texts])
     # Eight neighbouring bytes read as one number, the last one highest; it then moves to the end.
-    windows = np.ndarray((max(0, len(data) - DEPTH),), "<u8", data, strides=(1,))[places - DEPTH]
-    return (windows << np.uint64(8)) | (windows >> np.uint64(56))
+    runs = np.ndarray((max(0, len(data) - DEPTH),), "<u8", data, strides=(1,)).copy()
+    last = runs >> np.uint64(56)
+    runs <<= np.uint64(8)
+    runs |= last
+    inside = np.ones(len(runs), bool)
+    ends = np.cumsum([len(text) + DEPTH for text in texts])[:-1] - DEPTH
+    inside[np.add.outer(ends, np.arange(DEPTH)).ravel()] = False
+    return runs[inside]
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -106,8 +106,11 @@ def _subtree(runs: np.ndarray) -> np.ndarray:
 
 
 def _buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
-    """The bucket of each run.  All runs of a subtree share one."""
-    return ((_subtree(runs) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
+    """The bucket of each of the sorted runs.  All runs of a subtree share one."""
+    subtrees = _subtree(runs)
+    first = _firsts(subtrees)
+    found = ((subtrees[first] * MIX >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
+    return np.repeat(found, np.diff(np.append(first, len(runs))))
 
 
 def slice_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -148,41 +151,48 @@ def slice_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
 
 def _rows_in(data: bytes) -> tuple[pa.Table, list[list[bytes]]]:
-    """The rows of a slice, and their texts in parts of about a megabyte."""
+    """The rows of a slice, and their texts in parts small enough for a processor's cache."""
     table = pa.ipc.open_stream(data).read_all()
     texts = table.column("text").to_pylist()
-    part = np.cumsum([len(text) for text in texts]) >> 20
+    part = np.cumsum([len(text) for text in texts]) >> 17
     cuts = [*_firsts(part).tolist(), len(texts)]
     return table, [texts[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def count_runs(texts: DataFrame, buckets: int) -> DataFrame:
+def _sorted_runs(parts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of a slice in order, and how often each comes."""
+    every, at = np.empty(sum(len(text) for part in parts for text in part), np.uint64), 0
+    for part in parts:
+        runs = _runs(part)
+        every[at:at + len(runs)] = runs
+        at += len(runs)
+    every.sort()
+    first = _firsts(every)
+    return every[first], np.diff(np.append(first, len(every)))
+
+
+def count_runs(texts: DataFrame, buckets: int, counted: bool = True) -> DataFrame:
     """``slice, part, bucket, size, runs, n``: the different runs of each slice, packed, and
-    how often each comes in it (0 if the slice is held out).  Parts are in the order of
-    bucket and run."""
+    how often each comes in it (0 if the slice is held out; null unless ``counted``).  Parts
+    are in the order of bucket and run."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slice_id, held_out, rows in zip(*batch.columns, strict=True):
                 yield pieces(slice_id.as_py(), held_out.as_py(), _rows_in(rows.as_py())[1])
 
     def pieces(slice_id: int, held_out: bool, parts: list[list[bytes]]) -> pa.RecordBatch:
-        every, at = np.empty(sum(len(text) for part in parts for text in part), np.uint64), 0
-        for part in parts:
-            runs = _runs(*_joined(part))
-            every[at:at + len(runs)] = runs
-            at += len(runs)
-        every.sort()
-        first = _firsts(every)
-        runs, n = every[first], np.diff(np.append(first, len(every))) * (not held_out)
+        runs, n = _sorted_runs(parts)
         bucket = _buckets(runs, buckets)
         order = np.argsort(bucket, kind="stable")
-        runs, n, bucket = runs[order], n[order], bucket[order]
+        runs, bucket = runs[order], bucket[order]
+        n = (n[order] * (not held_out)).astype(np.int32) if counted else None
         rows = [(a, min(a + PIECE, b)) for first in [_firsts(bucket)]
                 for start, b in zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True) for a in range(start, b, PIECE)]
         return pa.RecordBatch.from_arrays(
             [pa.array([slice_id] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()),
              pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), pa.array([b - a for a, b in rows], pa.int32()),
-             pa.array([packed(runs[a:b]) for a, b in rows]), pa.array([packed(n[a:b]) for a, b in rows])],
+             pa.array([packed(runs[a:b]) for a, b in rows]),
+             pa.array([packed(n[a:b]) if counted else None for a, b in rows], pa.binary())],
             ["slice", "part", "bucket", "size", "runs", "n"])
 
     return texts.select("slice", "held_out", "rows").mapInArrow(count, "slice long, part int, bucket int, size int, runs binary, n binary")
@@ -208,7 +218,7 @@ def add_up(pieces: DataFrame) -> DataFrame:
                     yield rows_of(current, parts)
                     parts, size = [], 0
                 current = bucket
-                parts.append((unpacked(runs, k, np.uint64), unpacked(n, k, np.int64)))
+                parts.append((unpacked(runs, k, np.uint64), unpacked(n, k, np.int32).astype(np.int64)))
                 size += k
                 if size > GATHERED and len(parts) > 1 and size > 2 * len(parts[0][0]):
                     parts = _summed(parts)
@@ -443,8 +453,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     size = texts.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     buckets = min(max(BUCKETS[0], size // BUCKET_BYTES), BUCKETS[1])
     # Cheap to make from the slices, so the pieces are made twice rather than stored.
-    pieces = count_runs(texts, buckets)
-    run_scores = scores_of_slices(pieces, score_runs(written(add_up(pieces), "run-counts")))
+    run_counts = written(add_up(count_runs(texts, buckets)), "run-counts")
+    run_scores = scores_of_slices(count_runs(texts, buckets, counted=False), score_runs(run_counts))
     counts = written(count_words(rows.where(~F.col("held_out"))), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, times = (column.to_numpy() for column in counts.where(F.col("n") * FREQUENT_WORDS >= total).toArrow().columns)
@@ -476,20 +486,40 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "score", (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """The order of numbers whose high bits differ.  Sorting numbers is much faster than
+    sorting places, so each takes its place along in its low bits."""
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    order = (np.sort(values & ~low | np.arange(len(values), dtype=np.uint64)) & low).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")]
+
+
 def _text_scores(parts: list[list[bytes]], scores: np.ndarray, buckets: int) -> np.ndarray:
     """Per text of a slice, the sum of the scores of its runs.  ``scores`` has one for each
     different run of the slice, in the order of ``count_runs``."""
-    places = []
-    for texts in parts:
-        own, place = np.unique(_runs(*_joined(texts)), return_inverse=True)
-        places.append((own, place.astype(np.int32)))
-    runs = np.sort(np.concatenate([runs for runs, _ in places]))
-    runs = runs[_firsts(runs)]
+    runs = _sorted_runs(parts)[0]
     known = np.empty(len(runs), np.float32)
     known[np.argsort(_buckets(runs, buckets), kind="stable")] = scores
-    return np.concatenate([
-        np.bincount(np.repeat(np.arange(len(texts)), [len(text) for text in texts]), known[np.searchsorted(runs, own)][place], len(texts))
-        for texts, (own, place) in zip(parts, places, strict=True)])
+    sizes = [np.array([len(text) for text in part]) for part in parts]
+    first_text = np.cumsum([0, *map(len, sizes)])
+    owners = (np.repeat(np.arange(a, a + len(n), dtype=np.uint64), n) for a, n in zip(first_text[:-1], sizes, strict=True))
+    # The high bits of a mixed run and the number of its text make one number.  In order,
+    # these have the same groups as the mixed runs.
+    low = np.uint64((1 << int(first_text[-1]).bit_length()) - 1)
+    mixed = runs * MIX
+    order = _order(mixed)
+    mixed = mixed[order]
+    if ((mixed[1:] ^ mixed[:-1]) <= low).any():  # different runs agree in their high bits
+        return sum(np.bincount(owner.view(np.int64), known[np.searchsorted(runs, _runs(part))], first_text[-1])
+                   for part, owner in zip(parts, owners, strict=True))
+    every, at = np.empty(sum(int(n.sum()) for n in sizes), np.uint64), 0
+    for part, owner in zip(parts, owners, strict=True):
+        every[at:at + len(owner)] = _runs(part) * MIX & ~low | owner
+        at += len(owner)
+    every.sort()
+    first = np.flatnonzero(np.append(True, (every[1:] ^ every[:-1]) > low))
+    every &= low
+    return np.bincount(every.view(np.int64), np.repeat(known[order], np.diff(np.append(first, at))), first_text[-1])
 
 
 def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -542,10 +572,12 @@ def _rare_words(rows: DataFrame, counts: DataFrame, shared) -> DataFrame:
 
     words = rows.select("text").mapInArrow(rare, "print long, word long, k long")
     is_text = F.col("word") == TEXT
+    # The texts are read once: their own rows pass through the join, each by a key of its own.
+    keyed = words.withColumn("key", F.when(is_text, F.col("print")).otherwise(F.col("word")))
+    joined = keyed.join(counts.select(F.col("word").alias("key"), "n"), "key", "left").where(is_text | F.col("n").isNotNull())
     # log10(0 + 0.5) has been counted for every one of these tokens.
     more = F.col("k") * (F.log10(F.col("n") + 0.5) - float(np.log10(0.5)))
-    joined = words.where(~is_text).join(counts, "word").select("print", "k", more.alias("logs"), F.lit(0).alias("texts"))
-    texts = words.where(is_text).select("print", F.lit(0).alias("k"), F.lit(0.0).alias("logs"), F.lit(1).alias("texts"))
-    sums = joined.unionByName(texts).groupBy("print").agg(*(F.sum(c).alias(c) for c in ("k", "logs", "texts")))
+    sums = joined.groupBy("print").agg(
+        F.sum(F.when(~is_text, F.col("k"))).alias("k"), F.sum(F.when(~is_text, more)).alias("logs"), F.count_if(is_text).alias("texts"))
     return sums.where("k > 0").select("print", (F.col("k") / F.col("texts")).cast("long").alias("more_found"),
                                       (F.col("logs") / F.col("texts")).alias("more_logs"))

@@ -374,6 +374,31 @@ def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float
     return [sum(byte_score(text[i - depth:i], text[i]) for i in range(depth, len(text))) for text in padded]
 
 
+def test_rare_words_read_the_texts_once(spark, docs):
+    counts = spark.createDataFrame([(5, 1)], "word long, n long")
+    none = spark.sparkContext.broadcast((np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    plan = context_trees._rare_words(docs, counts, none)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("mix", [context_trees.MIX, np.uint64(0)])
+def test_text_scores_are_sums_over_runs(monkeypatch, mix):
+    """Also if all runs agree in the bits that they are grouped by."""
+    monkeypatch.setattr(context_trees, "MIX", mix)
+    rng = random.Random(3)
+    parts = [[" ".join(story(rng, 5, 9)).encode() + b"\n" for _ in range(20)] + [b"\n", b"\0" * 9 + b"\n"] for _ in range(3)]
+    runs = [[text[max(0, i - context_trees.DEPTH):i + 1].rjust(context_trees.DEPTH + 1, b"\n") for i in range(len(text))]
+            for part in parts for text in part]
+    # A run counts as one number, the byte before its last one highest.
+    different = np.array(sorted({int.from_bytes(run[-2::-1] + run[-1:]) for text in runs for run in text}), np.uint64)
+    buckets = context_trees._buckets(different, 7)
+    different = different[np.argsort(buckets, kind="stable")]
+    scores = np.arange(1, len(different) + 1, dtype=np.float32)
+    known = dict(zip(different.tolist(), scores.tolist(), strict=True))
+    expected = [sum(known[int.from_bytes(run[-2::-1] + run[-1:])] for run in text) for text in runs]
+    assert context_trees._text_scores(parts, scores, 7).tolist() == expected
+
+
 @pytest.mark.parametrize("slice_bytes", [1, 500, 10**6])
 def test_tree_scores_equal_plain_recursion(spark, monkeypatch, slice_bytes):
     """A context with enough occurrences over all tasks is a node, however much other text there is."""

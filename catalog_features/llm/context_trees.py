@@ -41,10 +41,14 @@ MIN_OCCURRENCES = 16
 TOP = 2
 #: Bytes of text in a slice; a longer text is a slice of its own.
 SLICE_BYTES = 8 << 20
+#: Bytes of text worked on at once, few enough for a processor's cache.
+CACHED = 1 << 17
+#: Times that a slice is gone over, each time for the runs of other buckets.
+ROUNDS = 8
 #: Runs in one packed row, and runs weighed at once (more if one subtree has more).
 PIECE, CHUNK = 2048, 100_000
-#: Runs that a task gathers before it adds up those that are equal.
-GATHERED = 4_000_000
+#: Runs that a task gathers before it adds them up and passes on those of complete subtrees.
+GATHERED = 500_000
 #: Bytes of text for each bucket of subtrees, and the fewest and most buckets.
 BUCKET_BYTES, BUCKETS = 4 << 20, (64, 1 << 16)
 #: Words counted in a broadcast table: those at least one in so many tokens.
@@ -62,19 +66,14 @@ def normalised(text: str) -> tuple[bytes, int]:
     return b" ".join(words) + b"\n", len(words) + 1
 
 
-def _runs(texts: list[bytes]) -> np.ndarray:
-    """For each byte of the texts, the DEPTH bytes before it, the last one highest, and the
-    byte itself lowest.  Newlines stand before each text."""
-    data = b"".join([b"\n" * DEPTH + text for text in texts])
+def _runs(data: bytes, places: np.ndarray | slice) -> np.ndarray:
+    """The run that begins at each place: the first DEPTH bytes, the last one highest, and the
+    byte after them lowest."""
     # Eight neighbouring bytes read as one number, the last one highest; it then moves to the end.
-    runs = np.ndarray((max(0, len(data) - DEPTH),), "<u8", data, strides=(1,)).copy()
-    last = runs >> np.uint64(56)
-    runs <<= np.uint64(8)
-    runs |= last
-    inside = np.ones(len(runs), bool)
-    ends = np.cumsum([len(text) + DEPTH for text in texts])[:-1] - DEPTH
-    inside[np.add.outer(ends, np.arange(DEPTH)).ravel()] = False
-    return runs[inside]
+    found = np.ndarray((len(data) - DEPTH,), "<u8", data, strides=(1,))[places]
+    runs = found << np.uint64(8)
+    runs |= found >> np.uint64(56)
+    return runs
 
 
 def _firsts(values: np.ndarray) -> np.ndarray:
@@ -82,17 +81,19 @@ def _firsts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
 
 
-def _summed(parts: list[tuple[np.ndarray, ...]]) -> list[tuple[np.ndarray, ...]]:
-    """One part with each run once and its counts added up."""
-    runs, *counts = map(np.concatenate, zip(*parts, strict=True))
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each run of all parts once, in order, and its counts added up."""
+    runs, n = map(np.concatenate, zip(*parts, strict=True))
     order = np.argsort(runs)
-    first = _firsts(runs[order])
-    return [(runs[order][first], *(np.add.reduceat(n[order], first) for n in counts))]
+    runs = runs[order]
+    first = _firsts(runs)
+    return runs[first], np.add.reduceat(n[order], first)
 
 
 def packed(values: np.ndarray) -> bytes:
     """An array in few bytes: first bytes of all values together, then the second ones, and so on."""
-    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
@@ -105,12 +106,15 @@ def _subtree(runs: np.ndarray) -> np.ndarray:
     return runs >> np.uint64(8 * (DEPTH - TOP))
 
 
+def _buckets_of(subtrees: np.ndarray, buckets: int) -> np.ndarray:
+    return ((subtrees * MIX >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)).astype(np.uint16)
+
+
 def _buckets(runs: np.ndarray, buckets: int) -> np.ndarray:
     """The bucket of each of the sorted runs.  All runs of a subtree share one."""
     subtrees = _subtree(runs)
     first = _firsts(subtrees)
-    found = ((subtrees[first] * MIX >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16)
-    return np.repeat(found, np.diff(np.append(first, len(runs))))
+    return np.repeat(_buckets_of(subtrees[first], buckets), np.diff(np.append(first, len(runs))))
 
 
 def slice_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -154,34 +158,60 @@ def _rows_in(data: bytes) -> tuple[pa.Table, list[list[bytes]]]:
     """The rows of a slice, and their texts in parts small enough for a processor's cache."""
     table = pa.ipc.open_stream(data).read_all()
     texts = table.column("text").to_pylist()
-    part = np.cumsum([len(text) for text in texts]) >> 17
+    part = np.cumsum([len(text) for text in texts]) // CACHED
     cuts = [*_firsts(part).tolist(), len(texts)]
     return table, [texts[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-def _sorted_runs(parts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The different runs of a slice in order, and how often each comes."""
-    every, at = np.empty(sum(len(text) for part in parts for text in part), np.uint64), 0
+def _rounds(parts: list[list[bytes]], buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The run of each byte of a slice and the number of its text, in rounds of some buckets
+    each, in the order of the buckets.
+
+    Only the runs of one round are held at once, an eighth of the memory that all take.
+    """
+    def turns(runs: np.ndarray) -> np.ndarray:
+        return (_buckets_of(_subtree(runs), buckets).astype(np.uint32) * np.uint32(ROUNDS) // np.uint32(buckets)).astype(np.uint8)
+
+    read, texts = [], 0
     for part in parts:
-        runs = _runs(part)
-        every[at:at + len(runs)] = runs
-        at += len(runs)
-    every.sort()
-    first = _firsts(every)
-    return every[first], np.diff(np.append(first, len(every)))
+        data = b"".join([b"\n" * DEPTH + text for text in part])  # newlines stand before each text
+        begins = np.cumsum([0, *(DEPTH + len(text) for text in part)])
+        turn = np.concatenate([turns(_runs(data, slice(a, a + CACHED))) for a in range(0, len(data) - DEPTH, CACHED)])
+        turn[np.add.outer(begins[1:-1] - DEPTH, np.arange(DEPTH)).ravel()] = ROUNDS  # across two texts
+        read.append((data, begins, turn, np.arange(texts, texts + len(part), dtype=np.uint64)))
+        texts += len(part)
+    for k in range(ROUNDS):
+        runs, owners = [], []
+        for data, begins, turn, numbers in read:
+            places = np.flatnonzero(turn == k)
+            runs.append(_runs(data, places))
+            owners.append(np.repeat(numbers, np.diff(np.searchsorted(places, begins))))
+        if any(map(len, runs)):
+            yield np.concatenate(runs), np.concatenate(owners)
+
+
+def _different(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs in order, and how often each comes."""
+    runs = np.sort(runs)
+    first = _firsts(runs)
+    return runs[first], np.diff(np.append(first, len(runs)))
 
 
 def count_runs(texts: DataFrame, buckets: int, counted: bool = True) -> DataFrame:
-    """``slice, part, bucket, size, runs, n``: the different runs of each slice, packed, and
-    how often each comes in it (0 if the slice is held out; null unless ``counted``).  Parts
-    are in the order of bucket and run."""
+    """``slice, part, bucket, subtree, size, runs, n``: the different runs of each slice, packed,
+    and how often each comes in it (0 if the slice is held out; null unless ``counted``).  Parts
+    are in the order of bucket and run; ``subtree`` is that of the first run."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slice_id, held_out, rows in zip(*batch.columns, strict=True):
-                yield pieces(slice_id.as_py(), held_out.as_py(), _rows_in(rows.as_py())[1])
-
-    def pieces(slice_id: int, held_out: bool, parts: list[list[bytes]]) -> pa.RecordBatch:
-        runs, n = _sorted_runs(parts)
+                done = 0
+                for every, _ in _rounds(_rows_in(rows.as_py())[1], buckets):
+                    found = pieces(slice_id.as_py(), held_out.as_py(), done, every)
+                    done += len(found)
+                    yield found
+
+    def pieces(slice_id: int, held_out: bool, done: int, every: np.ndarray) -> pa.RecordBatch:
+        runs, n = _different(every)
         bucket = _buckets(runs, buckets)
         order = np.argsort(bucket, kind="stable")
         runs, bucket = runs[order], bucket[order]
@@ -189,19 +219,23 @@ def count_runs(texts: DataFrame, buckets: int, counted: bool = True) -> DataFram
         rows = [(a, min(a + PIECE, b)) for first in [_firsts(bucket)]
                 for start, b in zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True) for a in range(start, b, PIECE)]
         return pa.RecordBatch.from_arrays(
-            [pa.array([slice_id] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int32()),
-             pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), pa.array([b - a for a, b in rows], pa.int32()),
+            [pa.array([slice_id] * len(rows), pa.int64()), pa.array(range(done, done + len(rows)), pa.int32()),
+             pa.array([int(bucket[a]) for a, _ in rows], pa.int32()), pa.array([int(_subtree(runs[a])) for a, _ in rows], pa.int32()),
+             pa.array([b - a for a, b in rows], pa.int32()),
              pa.array([packed(runs[a:b]) for a, b in rows]),
              pa.array([packed(n[a:b]) if counted else None for a, b in rows], pa.binary())],
-            ["slice", "part", "bucket", "size", "runs", "n"])
+            ["slice", "part", "bucket", "subtree", "size", "runs", "n"])
 
-    return texts.select("slice", "held_out", "rows").mapInArrow(count, "slice long, part int, bucket int, size int, runs binary, n binary")
+    return texts.select("slice", "held_out", "rows").mapInArrow(count, "slice long, part int, bucket int, subtree int, size int, runs binary, n binary")
 
 
 def add_up(pieces: DataFrame) -> DataFrame:
-    """``bucket, size, runs, n`` over all slices, each row with whole subtrees."""
-    def rows_of(bucket: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        runs, n = _summed(parts)[0]
+    """``bucket, size, runs, n`` over all slices, each row with whole subtrees.
+
+    The pieces of a bucket come in the order of their subtrees, so a task holds only the
+    subtrees that further pieces may add to.
+    """
+    def rows_of(bucket: int, runs: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
         first = _firsts(_subtree(runs))
         cuts = [*first[_firsts(first // CHUNK)].tolist(), len(runs)]
         rows = list(zip(cuts[:-1], cuts[1:], strict=True))
@@ -211,22 +245,26 @@ def add_up(pieces: DataFrame) -> DataFrame:
             ["bucket", "size", "runs", "n"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, size = None, [], 0
+        current, parts, size, most = None, [], 0, GATHERED
         for batch in batches:
-            for bucket, k, runs, n in zip(*(batch.column(c).to_pylist() for c in ("bucket", "size", "runs", "n")), strict=True):
-                if bucket != current and parts:
-                    yield rows_of(current, parts)
-                    parts, size = [], 0
-                current = bucket
+            for bucket, subtree, k, runs, n in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if bucket != current:
+                    if parts:
+                        yield rows_of(current, *_summed(parts))
+                    current, parts, size, most = bucket, [], 0, GATHERED
+                elif size > most:
+                    every, times = _summed(parts)
+                    done = int(np.searchsorted(_subtree(every), np.uint64(subtree)))
+                    if done:
+                        yield rows_of(current, every[:done], times[:done])
+                    parts, size = [(every[done:], times[done:])], len(every) - done
+                    most = max(GATHERED, 2 * size)
                 parts.append((unpacked(runs, k, np.uint64), unpacked(n, k, np.int32).astype(np.int64)))
                 size += k
-                if size > GATHERED and len(parts) > 1 and size > 2 * len(parts[0][0]):
-                    parts = _summed(parts)
-                    size = len(parts[0][0])
         if parts:
-            yield rows_of(current, parts)
+            yield rows_of(current, *_summed(parts))
 
-    return (pieces.select("bucket", "size", "runs", "n").repartition("bucket").sortWithinPartitions("bucket")
+    return (pieces.select("bucket", "subtree", "size", "runs", "n").repartition("bucket").sortWithinPartitions("bucket", "subtree")
             .mapInArrow(add, "bucket int, size int, runs binary, n binary"))
 
 
@@ -497,29 +535,30 @@ def _order(values: np.ndarray) -> np.ndarray:
 def _text_scores(parts: list[list[bytes]], scores: np.ndarray, buckets: int) -> np.ndarray:
     """Per text of a slice, the sum of the scores of its runs.  ``scores`` has one for each
     different run of the slice, in the order of ``count_runs``."""
-    runs = _sorted_runs(parts)[0]
-    known = np.empty(len(runs), np.float32)
-    known[np.argsort(_buckets(runs, buckets), kind="stable")] = scores
-    sizes = [np.array([len(text) for text in part]) for part in parts]
-    first_text = np.cumsum([0, *map(len, sizes)])
-    owners = (np.repeat(np.arange(a, a + len(n), dtype=np.uint64), n) for a, n in zip(first_text[:-1], sizes, strict=True))
+    texts, at = sum(map(len, parts)), 0
+    sums = np.zeros(texts)
     # The high bits of a mixed run and the number of its text make one number.  In order,
     # these have the same groups as the mixed runs.
-    low = np.uint64((1 << int(first_text[-1]).bit_length()) - 1)
-    mixed = runs * MIX
-    order = _order(mixed)
-    mixed = mixed[order]
-    if ((mixed[1:] ^ mixed[:-1]) <= low).any():  # different runs agree in their high bits
-        return sum(np.bincount(owner.view(np.int64), known[np.searchsorted(runs, _runs(part))], first_text[-1])
-                   for part, owner in zip(parts, owners, strict=True))
-    every, at = np.empty(sum(int(n.sum()) for n in sizes), np.uint64), 0
-    for part, owner in zip(parts, owners, strict=True):
-        every[at:at + len(owner)] = _runs(part) * MIX & ~low | owner
-        at += len(owner)
-    every.sort()
-    first = np.flatnonzero(np.append(True, (every[1:] ^ every[:-1]) > low))
-    every &= low
-    return np.bincount(every.view(np.int64), np.repeat(known[order], np.diff(np.append(first, at))), first_text[-1])
+    low = np.uint64((1 << texts.bit_length()) - 1)
+    for every, owners in _rounds(parts, buckets):
+        runs = _different(every)[0]
+        known = np.empty(len(runs), np.float32)
+        known[np.argsort(_buckets(runs, buckets), kind="stable")] = scores[at:at + len(runs)]
+        at += len(runs)
+        mixed = runs * MIX
+        order = _order(mixed)
+        mixed = mixed[order]
+        if ((mixed[1:] ^ mixed[:-1]) <= low).any():  # different runs agree in their high bits
+            sums += np.bincount(owners.view(np.int64), known[np.searchsorted(runs, every)], texts)
+            continue
+        every *= MIX
+        every &= ~low
+        every |= owners
+        every.sort()
+        first = np.flatnonzero(np.append(True, (every[1:] ^ every[:-1]) > low))
+        every &= low
+        sums += np.bincount(every.view(np.int64), np.repeat(known[order], np.diff(np.append(first, len(every)))), texts)
+    return sums
 
 
 def _known_words(texts: pa.Array, known: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -321,6 +321,37 @@ def test_rare_words_of_a_large_batch_take_little_memory():
     assert peak < 60 << 20
 
 
+def test_scores_of_a_large_slice_take_little_memory():
+    """One made-up text of 8 MB."""
+    text = np.random.default_rng(1).integers(97, 117, 8 << 20, dtype=np.uint8).tobytes() + b"\n"
+    runs = np.ndarray((len(text),), "<u8", b"\n" * context_trees.DEPTH + text, strides=(1,))
+    scores = np.ones(len(np.unique(runs)), np.float32)
+    tracemalloc.start()
+    try:
+        found = context_trees._text_scores([[text]], scores, 128)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == [len(text)]
+    assert peak < 160 << 20
+
+
+def test_runs_are_added_up_a_few_subtrees_at_a_time(spark, docs, monkeypatch):
+    """Each subtree is in one row, however few runs a task gathers."""
+    texts = context_trees.slice_texts(docs.repartition(5), F.lit(False)).cache()
+    expected = {}
+    for gathered in (10**6, 40):
+        monkeypatch.setattr(context_trees, "GATHERED", gathered)
+        monkeypatch.setattr(context_trees, "PIECE", 7)
+        rows = context_trees.add_up(context_trees.count_runs(texts, 64)).collect()
+        runs = [context_trees.unpacked(r["runs"], r["size"], np.uint64) for r in rows]
+        n = [context_trees.unpacked(r["n"], r["size"], np.int64) for r in rows]
+        subtrees = [subtree for row in runs for subtree in np.unique(context_trees._subtree(row)).tolist()]
+        assert len(set(subtrees)) == len(subtrees)
+        expected[gathered] = sorted(zip(np.concatenate(runs).tolist(), np.concatenate(n).tolist(), strict=True)), len(rows)
+    assert expected[40][0] == expected[10**6][0] and expected[40][1] > expected[10**6][1]
+
+
 def context_tree_scores(training: list[bytes], texts: list[bytes]) -> list[float]:
     """Log10 probability of each text by plain recursion over all contexts."""
     depth, least = context_trees.DEPTH, context_trees.MIN_OCCURRENCES
@@ -405,6 +436,7 @@ def test_tree_scores_equal_plain_recursion(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(context_trees, "SLICE_BYTES", slice_bytes)
     monkeypatch.setattr(context_trees, "CHUNK", 50)
     monkeypatch.setattr(context_trees, "PIECE", 7)
+    monkeypatch.setattr(context_trees, "GATHERED", 60)
     rng = random.Random(7)
     rows = [(i, " ".join(story(rng, 12, 30)) + (" 的é zebra" if i % 5 == 0 else "")) for i in range(150)]
     table = spark.createDataFrame(rows, "doc_id int, text string").repartition(5)

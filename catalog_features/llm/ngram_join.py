@@ -10,8 +10,8 @@ similarity of at least 3/4.  The join is exact and size-aware:
    large sets put single shingles into inverted lists.  The boundary between
    the two is where the estimated rows and comparisons are fewest.
 3. In every list each set is first compared with the list's most typical set.
-   Links join lists into components, and only sets of different components are
-   compared further.  A large group of near copies costs about one comparison
+   Links join lists into components, and only the other sets of a list that are
+   in different components are compared further.  A large group of near copies costs about one comparison
    per copy, while no link between components is missed.
 4. Sketches with a proven bound discard most pairs; shingle sets decide the rest.
 """
@@ -235,6 +235,27 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
+def beside_hubs(ranked: DataFrame) -> DataFrame:
+    """``key, class_id, hub, alone`` for ``ranked(key, class_id, rank)``: the sets of each
+    list but the one with the highest rank, its hub.  ``alone`` marks the only one beside a hub."""
+    by_rank = Window.partitionBy("key").orderBy(F.desc("rank"), F.desc("class_id"))
+    hub = F.first("class_id").over(by_rank.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    place = F.row_number().over(by_rank)
+    return (ranked.withColumn("hub", hub).withColumn("place", place).withColumn("after", F.lead("class_id").over(by_rank))
+            .where("place > 1").select("key", "class_id", "hub", (F.col("after").isNull() & (F.col("place") == 2)).alias("alone")))
+
+
+def one_of_equal_lists(member: DataFrame) -> DataFrame:
+    """``key`` of the lists in ``member(key, class_id, component)`` that span components.
+
+    Near copies share many shingles, so many lists hold the same sets and thus the
+    same pairs; one of them is enough.
+    """
+    lists = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.count("*").alias("size"), F.bit_xor("class_id").alias("members"))
+    return lists.where("low < high").groupBy("size", "members").agg(F.min("key").alias("key")).select("key")
+
+
 def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``class_id, component`` of every class that links with another."""
     classes = written(profiles.where(F.col("class_id").isNotNull()).groupBy("class_id")
@@ -249,16 +270,17 @@ def link_classes(docs: DataFrame, profiles: DataFrame) -> DataFrame:
 
     # A set is typical if its prefix has few shingles of its own.
     typical = lists.groupBy("class_id").agg(F.count("*").alias("shared")).join(classes.drop("wide"), "class_id")
-    typical = written(typical.withColumn("rank", F.struct(F.col("shared") / F.col("n_shingles"), "class_id")), "typical")
-    hubs = lists.join(typical.select("class_id", "rank"), "class_id").groupBy("key").agg(F.max("rank").alias("hub"))
-    pairs = (lists.join(hubs, "key").select(F.col("hub.class_id").alias("a"), F.col("class_id").alias("b"))
-             .where("a != b").distinct())
+    typical = written(typical.withColumn("rank", F.col("shared") / F.col("n_shingles")), "typical")
+    others = written(beside_hubs(lists.join(typical.select("class_id", "rank"), "class_id")), "others")
+    pairs = others.select(F.col("hub").alias("a"), F.col("class_id").alias("b")).distinct()
     links = verified_links(_possible(pairs, typical), docs, classes)
     labels = connected(links)
 
-    member = (lists.join(labels, "class_id", "left").withColumn("component", F.coalesce("component", "class_id")))
-    open_lists = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = written(member.join(open_lists.select("key"), "key", "left_semi")
+    # Every pair with a hub is settled, so only the others of a list are left to compare.
+    member = (others.where(~F.col("alone")).select("key", "class_id").join(labels, "class_id", "left")
+              .withColumn("component", F.coalesce("component", "class_id")))
+    open_lists = one_of_equal_lists(member)
+    rest = written(member.join(open_lists, "key", "left_semi")
                    .join(typical.select("class_id", "n_shingles", "sketch"), "class_id"), "rest")
     crossing = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key"))
                                      & (F.col("a.class_id") < F.col("b.class_id"))

@@ -152,6 +152,29 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == brute_force_components(docs.collect())
 
 
+@pytest.mark.parametrize("n", [2, 3])
+def test_settled_pairs_are_not_compared_again(spark, monkeypatch, n):
+    """Texts that share two fifths of their words are in many lists together and don't link.  The
+    comparison with the hub settles two of them; of three, one list of the other two is left."""
+    rng, tables, write = random.Random(3), {}, ngram_join.written
+    monkeypatch.setattr(ngram_join, "FREQUENT_SHINGLES", 0)
+    monkeypatch.setattr(ngram_join, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    shared = story(rng, 200, 10**6)
+    rows = [(i, " ".join(shared + story(rng, 300, 10**6))) for i in range(n)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(i, i) for i in range(n)}
+    assert tables["lists"].count() > 10 * n
+    assert tables["rest"].count() == {2: 0, 3: 2}[n]
+
+
+def test_hubs_and_equal_lists(spark):
+    ranked = spark.createDataFrame([(1, 7, 0.5), (1, 8, 0.5), (2, 7, 0.9), (2, 8, 0.5), (2, 9, 0.1)], "key long, class_id long, rank double")
+    assert {tuple(r) for r in ngram_join.beside_hubs(ranked).collect()} == {(1, 7, 8, True), (2, 8, 7, False), (2, 9, 7, False)}
+    rows = [(key, c, c % 10) for key, members in {1: [11, 12], 2: [12, 11], 3: [11, 21], 4: [11, 12, 13], 5: [11, 13]}.items() for c in members]
+    member = spark.createDataFrame(rows, "key long, class_id long, component long")
+    assert sorted(r["key"] for r in ngram_join.one_of_equal_lists(member).collect()) == [1, 4, 5]
+
+
 def test_long_near_duplicates_equal_brute_force(spark):
     """Sizes on both sides of 1,024 and 2,048 shingles, similarities on both sides of 3/4."""
     rng, rows = random.Random(9), []

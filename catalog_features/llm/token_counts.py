Token counts: merge words by the model alone

Symptom: document_token_counts used 693 seconds of Python CPU for each GB of text.
Evidence: In a profile of one file, the tokenizer's calls for words that aren't single tokens took 18 of 43 seconds; most of that was not the merges but tracking where each byte came from.
Fix: Such words go straight to the tokenizer's model, which merges in the same way and keeps no such records.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 608 -> 534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 49 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5762 -> 4492 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 128 -> 108 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 260 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from catalog_features.llm.byte_bpe import ChunkMemory, byte_chars, slices
 
@@ -32,14 +31,16 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.merger = Tokenizer(self.tokenizer.model)
-        self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.merge = self.tokenizer.model.tokenize
+        self.char_of_byte = "".join(byte_chars())
         self.single = self._proved_single()
         self.costs = ChunkMemory(self._costs)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _merged(self, pre_tokens: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.merger.encode_batch_fast(pre_tokens, add_special_tokens=False)]
+        """Tokens of each pre-token, by the model alone: a whole tokenizer also keeps track
+        of where every byte came from, which takes longer than the merges."""
+        return [len(self.merge(text.encode().decode("latin-1").translate(self.char_of_byte))) for text in pre_tokens]
 
     def _proved_single(self) -> frozenset[str]:
         """Vocabulary entries that are whole text and encode alone as one token."""

@@ -118,6 +118,15 @@ def test_token_counts_equal_the_library(docs):
         assert row["n_bytes"] == len(texts[row["doc_id"]].encode())
 
 
+def test_token_counts_of_every_kind_of_character():
+    """Controls, each Latin letter and sign, and characters of two to four bytes, in words of their own and in long ones."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = token_counts.TokenCounter(file.read())
+    signs = [*map(chr, range(0x180)), *"бש中🙂\u2028\ufeff\U0010ffff"]
+    texts = ["", *signs, *(f"a{c}b {c}{c} x{c}" for c in signs), "".join(signs) * 3, "zq" * 5000]
+    assert list(counter.count(texts)) == [len(counter.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     parts = {"aa": ["tion", "the", "ing", "and"], "bb": ["sch", "ein", "ung", "über"], "cc": ["eau", "que", "les", "é"]}
